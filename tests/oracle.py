@@ -63,12 +63,9 @@ def rows_of_spark(df) -> list[tuple]:
 
 def rows_of_duck(con, sql: str, columns: list[str]) -> list[tuple]:
     rel = con.sql(sql)
-    got = rel.fetchdf()
-    got = got[columns]
-    out = []
-    for rec in got.itertuples(index=False):
-        out.append(tuple(_norm(None if (not isinstance(x, (list, tuple)) and not hasattr(x, "__len__") and pd.isna(x)) else x) for x in rec))
-    return sorted(out, key=repr)
+    names = [c.lower() for c in rel.columns]
+    idx = [names.index(c.lower()) for c in columns]
+    return sorted((tuple(_norm(r[i]) for i in idx) for r in rel.fetchall()), key=repr)
 
 
 def assert_matches(df, base_dir: str, sql: str):
@@ -78,7 +75,7 @@ def assert_matches(df, base_dir: str, sql: str):
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for g, w in zip(got, want):
         for c, a, b in zip(cols, g, w):
-            if isinstance(a, float) and isinstance(b, float):
+            if isinstance(a, float) and isinstance(b, float) and a != b:
                 assert abs(a - b) <= 1e-7 * max(1.0, abs(b)), (c, g, w)
             else:
                 assert a == b, (c, g, w)
