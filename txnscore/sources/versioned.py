@@ -50,7 +50,7 @@ def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
     return spark.read.parquet(f"{root.rstrip('/')}/version={versions[-1]}")
 
 
-def write_new_version(df: DataFrame, root: str) -> int:
+def write_new_version(df: DataFrame, root: str, partition_by: list[str] | None = None) -> int:
     """Writes ``df`` as the next version and returns its number."""
     spark = df.sparkSession
     versions = committed_versions(spark, root)
@@ -64,7 +64,10 @@ def write_new_version(df: DataFrame, root: str) -> int:
                     nxt = max(nxt, int(name.split("=", 1)[1]) + 1)
                 except ValueError:
                     pass
-    df.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/version={nxt}")
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{root.rstrip('/')}/version={nxt}")
     return nxt
 
 
