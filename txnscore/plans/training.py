@@ -347,3 +347,12 @@ def latest_run_for(spark: SparkSession, ws: Workspace, family: str, path: str) -
             .where((F.col("family") == family) & (F.col("status") == "finished") & (F.col("model_path") == path))
             .agg(F.max_by("run_id", "recorded_at").alias("r")).collect())
     return rows[0]["r"] if rows else None
+
+
+def saved_model_path(spark: SparkSession, base_dir: str, family: str) -> str:
+    """The family's saved pipeline folder for this dataset, training and saving it first if absent."""
+    ws = Workspace(spark, base_dir)
+    path = ws.model_path(family)
+    if not path_exists(spark, f"{path}/metadata/_SUCCESS"):
+        _one_family(spark, base_dir, family)
+    return path
