@@ -70,3 +70,15 @@ def test_metrics_json_export(spark, sf001, tmp_path):
         obj = json.loads(r.metrics_json)
         assert set(obj) == {"accuracy", "precision", "recall", "f1"}
         assert obj["f1"] == r.f1
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_compaction(spark, request, which, tmp_path):
+    from txnscore.operators.predictions import latest_scorings
+    base = request.getfixturevalue(which)
+    out = PL.prediction_log_compaction(spark, base, str(tmp_path / "log"))
+    assert_matches(out, base, SQL.PREDICTION_LOG_COMPACTION)
+    again = latest_scorings(out.drop("n_logged")).collect()
+    first = {(r.run_id, r.txn_id): (r.probability, r.prediction, r.scored_at) for r in out.collect()}
+    assert all(r.n_logged == 1 for r in again)
+    assert {(r.run_id, r.txn_id): (r.probability, r.prediction, r.scored_at) for r in again} == first

@@ -90,24 +90,29 @@ def feature_label_correlation(txns: DataFrame, features: Sequence[str] = FEATURE
 
 def feature_correlation_matrix(txns: DataFrame, features: Sequence[str] = FEATURES,
                                label: str = LABEL) -> DataFrame:
-    """Pairwise Pearson correlation of all features (both orders, diagonal included) in one pass."""
+    """Pairwise Pearson correlation of all features (both orders, diagonal included) in one pass.
+
+    MLlib's ``Correlation`` computes the k x k matrix with one distributed
+    tree-aggregation of the features' Gram matrix; only the k x k result
+    reaches the driver. Zero-variance features give NULL correlations.
+    """
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.stat import Correlation
     d = usable_distinct(txns, features, label)
+    vec = VectorAssembler(inputCols=list(features), outputCol="_v").transform(d).select("_v")
     k = len(features)
-    aggs = [F.var_samp(c).alias(f"var__{i}") for i, c in enumerate(features)]
-    aggs += [F.corr(features[i], features[j]).alias(f"corr__{i}__{j}")
-             for i in range(k) for j in range(i + 1, k)]
-    wide = d.agg(*aggs)
-    cells = []
+    rows = vec.take(1)
+    spark = txns.sparkSession
+    schema = "feature_a string, feature_b string, correlation double"
+    if not rows:
+        return spark.createDataFrame([(a, b, None) for a in features for b in features], schema)
+    m = Correlation.corr(vec, "_v", "pearson").head()[0].toArray()
+    out = []
     for i in range(k):
         for j in range(k):
-            if i == j:
-                val = F.when(F.col(f"var__{i}") > 0, F.lit(1.0))
-            else:
-                a, b = min(i, j), max(i, j)
-                val = F.col(f"corr__{a}__{b}")
-            cells.append(F.struct(F.lit(features[i]).alias("feature_a"), F.lit(features[j]).alias("feature_b"),
-                                  val.cast("double").alias("correlation")))
-    return wide.select(F.explode(F.array(*cells)).alias("s")).select("s.*")
+            v = float(m[i][j])
+            out.append((features[i], features[j], None if v != v else v))
+    return spark.createDataFrame(out, schema)
 
 
 def class_conditional_stats(txns: DataFrame, features: Sequence[str] = FEATURES,

@@ -119,7 +119,7 @@ def run_metrics_json_export(spark: SparkSession, base_dir: str, out_dir: str | N
     replaces only the runs being written). Returns the scores with the JSON
     text as written.
     """
-    metrics = run_weighted_metrics(spark, base_dir)
+    metrics = run_weighted_metrics(spark, base_dir).cache()
     js = F.to_json(F.struct("accuracy", "precision", "recall", "f1"))
     out = metrics.withColumn("metrics_json", js)
     target = out_dir or shared_path(spark, "scores", "by_run")
@@ -128,3 +128,18 @@ def run_metrics_json_export(spark: SparkSession, base_dir: str, out_dir: str | N
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_id").json(target))
     return out.select("run_id", "n", "accuracy", "precision", "recall", "f1", "metrics_json")
+
+
+def prediction_log_compaction(spark: SparkSession, base_dir: str, log_dir: str | None = None) -> DataFrame:
+    """Compacts the log to one row per (run_id, txn_id): the latest scoring and how many rows logged it.
+
+    The compacted log is written as a new version of the log table; readers
+    switch to it only once it is completely written, and the older version is
+    left untouched. Compacting the output again changes only n_logged (to 1).
+    """
+    from txnscore.sources.versioned import write_new_version
+    compacted = P.latest_scorings(read_table(spark, base_dir, "txn_scores"))
+    target = log_dir or shared_path(spark, "prediction_log", "compacted")
+    v = write_new_version(compacted, target)
+    return spark.read.parquet(f"{target.rstrip('/')}/version={v}").select(
+        "run_id", "txn_id", "probability", "prediction", "scored_at", "n_logged")

@@ -207,3 +207,7 @@ SELECT a.run_id AS run_a, b.run_id AS run_b,
 FROM p a JOIN p b ON a.txn_id = b.txn_id AND a.run_id < b.run_id
 GROUP BY 1, 2
 """
+
+PREDICTION_LOG_COMPACTION = LABELLED_PAIRS + """
+SELECT run_id, txn_id, probability, prediction, scored_at, CAST(n_logged AS BIGINT) AS n_logged FROM pairs
+"""
