@@ -45,7 +45,7 @@ def test_quarantine_matches_sql(spark, request, which, tmp_path):
     base = request.getfixturevalue(which)
     out = TX.unusable_txn_quarantine(spark, base, str(tmp_path / "screened"))
     assert_matches(out, base, SQL.UNUSABLE_TXN_QUARANTINE)
-    usable = spark.read.parquet(str(tmp_path / "screened")).where(F.col("status") == "usable")
+    usable = spark.read.parquet(str(tmp_path / "screened" / "version=0")).where(F.col("status") == "usable")
     total = spark.read.parquet(f"{base}/card_txns.parquet").count()
     assert usable.count() + out.count() == total
 

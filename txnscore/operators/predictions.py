@@ -100,51 +100,65 @@ def flagged_counts(pairs: DataFrame, group: list[str], label: str = LABEL,
     return pairs.groupBy(*group).agg(F.count(F.lit(1)).alias("n"), *flag_counts(label, flagged))
 
 
+def class_contributions(counts: DataFrame, group: list[str] | tuple[str, ...] = ("run_id",)) -> DataFrame:
+    """Per group and class: s (labelled), p (predicted, integer predictions only), tp.
+
+    Every confusion cell contributes its count once to its label's class and
+    once to its prediction's class, so one generate and one aggregation give
+    all per-class counts without joining the table with itself (which would
+    evaluate the whole upstream plan several times).
+    """
+    g = list(group)
+    n = F.col("n")
+    hit = F.when(F.col("label").cast("double") == F.col("prediction"), n).otherwise(F.lit(0))
+    integral = F.col("prediction") == F.floor("prediction")
+    by_label = F.struct(F.col("label").alias("k"), n.alias("s"), F.lit(0).cast("bigint").alias("p"),
+                        hit.cast("bigint").alias("tp"))
+    by_pred = F.struct(F.col("prediction").cast("int").alias("k"), F.lit(0).cast("bigint").alias("s"),
+                       n.alias("p"), F.lit(0).cast("bigint").alias("tp"))
+    parts = F.array(by_label, F.when(integral, by_pred))
+    exploded = (counts.select(*g, F.explode(parts).alias("c")).where(F.col("c").isNotNull())
+                .select(*g, "c.*"))
+    return (exploded.groupBy(*g, "k")
+            .agg(F.sum("s").alias("s"), F.sum("p").alias("p"), F.sum("tp").alias("tp")))
+
+
 def metrics_from_confusion(counts: DataFrame, group: list[str] | tuple[str, ...] = ("run_id",)) -> DataFrame:
     """Accuracy and class-weighted precision, recall and F1 from confusion counts.
 
     For each class k among the label values: tp_k, s_k (labelled k), p_k
     (predicted k), share_k = s_k / n. precision = sum share_k * tp_k / p_k
     (0 when p_k = 0), recall = sum share_k * tp_k / s_k (equals accuracy),
-    f1 = sum share_k * 2 tp_k / (s_k + p_k). The input is the small
-    (group x label x prediction) table, so every join here is over a few rows
-    per group and no pass over the data is repeated.
+    f1 = sum share_k * 2 tp_k / (s_k + p_k). Since share_k = s_k / n, every
+    score is a per-group sum divided by n, so one aggregation finishes it.
     """
     g = list(group)
-    c = counts.select(*g, "label", "prediction", "n")
-    support = c.groupBy(*g, F.col("label").alias("k")).agg(F.sum("n").alias("s"))
-    predicted = (c.where(F.col("prediction") == F.floor("prediction"))
-                 .groupBy(*g, F.col("prediction").cast("int").alias("k"))
-                 .agg(F.sum("n").alias("p")))
-    hits = (c.where(F.col("label").cast("double") == F.col("prediction"))
-            .groupBy(*g, F.col("label").alias("k")).agg(F.sum("n").alias("tp")))
-    per_class = (support.join(predicted, [*g, "k"], "left").join(hits, [*g, "k"], "left")
-                 .fillna(0, subset=["p", "tp"]))
-    from pyspark.sql import Window
-    total = F.sum("s").over(Window.partitionBy(*g)) if g else F.sum("s").over(Window.partitionBy())
-    per_class = per_class.withColumn("n_all", total)
-    share = F.col("s") / F.col("n_all")
-    return (per_class.groupBy(*g)
-            .agg(F.first("n_all").cast("bigint").alias("n"),
-                 (F.sum("tp") / F.first("n_all")).alias("accuracy"),
-                 F.sum(F.when(F.col("p") > 0, share * F.col("tp") / F.col("p")).otherwise(0.0)).alias("precision"),
-                 F.sum(share * F.col("tp") / F.col("s")).alias("recall"),
-                 F.sum(share * 2 * F.col("tp") / (F.col("s") + F.col("p"))).alias("f1")))
+    pc = class_contributions(counts, g).where(F.col("s") > 0)
+    s, p, tp = (F.col(c).cast("double") for c in ("s", "p", "tp"))
+    agg = pc.groupBy(*g).agg(
+        F.sum("s").alias("n"), F.sum(tp).alias("_acc"),
+        F.sum(F.when(p > 0, s * tp / p).otherwise(0.0)).alias("_prec"),
+        F.sum(tp).alias("_rec"),
+        F.sum(s * 2 * tp / (s + p)).alias("_f1"))
+    n = F.col("n").cast("double")
+    return agg.select(*g, F.col("n").cast("bigint").alias("n"), (F.col("_acc") / n).alias("accuracy"),
+                      (F.col("_prec") / n).alias("precision"), (F.col("_rec") / n).alias("recall"),
+                      (F.col("_f1") / n).alias("f1"))
 
 
 def class_metrics(counts: DataFrame, group: list[str] | tuple[str, ...] = ("run_id",)) -> DataFrame:
     """Per group and class (label values and integer prediction values): support, predicted, tp and scores."""
     g = list(group)
-    c = counts.select(*g, "label", "prediction", "n")
-    support = c.groupBy(*g, F.col("label").alias("class")).agg(F.sum("n").alias("support"))
-    predicted = (c.groupBy(*g, F.col("prediction").cast("int").alias("class"))
-                 .agg(F.sum("n").alias("predicted")))
-    hits = (c.where(F.col("label").cast("double") == F.col("prediction"))
-            .groupBy(*g, F.col("label").alias("class")).agg(F.sum("n").alias("tp")))
-    out = (support.join(predicted, [*g, "class"], "full").join(hits, [*g, "class"], "left")
-           .fillna(0, subset=["support", "predicted", "tp"]))
-    return out.select(
-        *g, F.col("class").cast("int").alias("class"),
+    hit = F.when(F.col("label").cast("double") == F.col("prediction"), F.col("n")).otherwise(F.lit(0))
+    by_label = F.struct(F.col("label").alias("k"), F.col("n").alias("s"), F.lit(0).cast("bigint").alias("p"),
+                        hit.cast("bigint").alias("tp"))
+    by_pred = F.struct(F.col("prediction").cast("int").alias("k"), F.lit(0).cast("bigint").alias("s"),
+                       F.col("n").alias("p"), F.lit(0).cast("bigint").alias("tp"))
+    per = (counts.select(*g, F.explode(F.array(by_label, by_pred)).alias("c")).select(*g, "c.*")
+           .groupBy(*g, "k").agg(F.sum("s").alias("support"), F.sum("p").alias("predicted"),
+                                 F.sum("tp").alias("tp")))
+    return per.select(
+        *g, F.col("k").cast("int").alias("class"),
         F.col("support").cast("bigint").alias("support"),
         F.col("predicted").cast("bigint").alias("predicted"),
         F.col("tp").cast("bigint").alias("tp"),

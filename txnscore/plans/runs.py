@@ -9,7 +9,7 @@ from txnscore.operators import artifacts as A
 from txnscore.operators import ledger as L
 from txnscore.plans.prediction_log import run_weighted_metrics
 from txnscore.sources.tables import read_table
-from txnscore.sources.versioned import path_exists, upsert
+from txnscore.sources.versioned import path_exists, upsert, write_new_version
 from txnscore.sources.workspace import shared_path
 
 
@@ -96,8 +96,8 @@ def artifact_manifest(spark: SparkSession, base_dir: str, out_dir: str | None =
     """Per saved model folder: content digest, total bytes and file count, stored as version pointers."""
     m = A.manifest(_files(spark, base_dir))
     target = out_dir or shared_path(spark, "versions", "artifact_manifest")
-    m.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    v = write_new_version(m, target)
+    return spark.read.parquet(f"{target.rstrip('/')}/version={v}")
 
 
 def artifact_run_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:

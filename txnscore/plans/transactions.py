@@ -14,6 +14,7 @@ from txnscore.operators import profile as PF
 from txnscore.operators import quality as Q
 from txnscore.operators import versions as V
 from txnscore.sources.tables import read_table
+from txnscore.sources.versioned import write_new_version
 from txnscore.sources.workspace import shared_path
 
 # The recorded state compared by ``input_changes``: rows landed before 2026-03-03 12:00:00 UTC.
@@ -141,9 +142,10 @@ def unusable_txn_quarantine(spark: SparkSession, base_dir: str, out_dir: str | N
     """
     target = out_dir or shared_path(spark, "curated", "txn_screened")
     classified = Q.classify_rows(_txns(spark, base_dir))
-    (classified.withColumn("status", F.when(F.col("reason").isNull(), "usable").otherwise("unusable"))
-     .write.mode("overwrite").partitionBy("status").parquet(target))
-    back = spark.read.parquet(target)
+    v = write_new_version(
+        classified.withColumn("status", F.when(F.col("reason").isNull(), "usable").otherwise("unusable")),
+        target, partition_by=["status"])
+    back = spark.read.parquet(f"{target.rstrip('/')}/version={v}")
     return back.where(F.col("status") == "unusable").select("txn_id", "reason", "bad_column")
 
 
@@ -171,7 +173,13 @@ def curated_txn_snapshot(spark: SparkSession, base_dir: str, out_dir: str | None
 
 
 def write_snapshot(rows: DataFrame, target: str) -> None:
-    (rows.repartition("load_date")
+    """Dynamic partition overwrite of the load_date partitions present in ``rows``.
+
+    No shuffle: each task sorts its rows by date and writes one file per date
+    it holds, so a date carrying a large share of the rows is still written
+    by many tasks in parallel.
+    """
+    (rows.sortWithinPartitions("load_date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("load_date").parquet(target))
 
@@ -198,7 +206,7 @@ def input_changes(spark: SparkSession, base_dir: str, out_dir: str | None = None
     recorded = F.unix_micros("loaded_at") < F.lit(RECORDED_STATE_CUTOFF_EPOCH * 1_000_000)
     ch = V.state_changes(t, event_hour("Time"), "event_hour", recorded).cache()
     target = out_dir or shared_path(spark, "versions", "hour_fingerprints")
-    (ch.select("event_hour", F.col("n_current").alias("n_rows"), F.col("current_digest").alias("digest"))
-     .write.mode("overwrite").parquet(target))
+    write_new_version(ch.select("event_hour", F.col("n_current").alias("n_rows"),
+                                F.col("current_digest").alias("digest")), target)
     return ch.select("event_hour", "n_recorded", "n_current", V.change_status().alias("status"))
 
