@@ -1,11 +1,12 @@
 """Content fingerprints of tables and change detection between recorded states.
 
-A fingerprint identifies the multiset of rows in a group: each row is encoded
-canonically (column names, type-tagged values, explicit NULL markers,
-length-prefixed text), hashed with MD5, and the hashes are summed as two
-60-bit pieces in ``decimal(38,0)``. Sums, unlike XOR, do not cancel copied
-rows, and they do not depend on row order or partitioning. The digest detects
-accidental change, not tampering.
+A fingerprint identifies the multiset of rows in a group: each row's column
+names, NULL flags and values are hashed twice with Spark's built-in xxHash64
+(two salts, 128 bits together), and the hashes are summed in
+``decimal(38,0)``. Sums, unlike XOR, do not cancel copied rows, and they do
+not depend on row order or partitioning; the hashing runs in generated code
+without building any text per row. The digest detects accidental change, not
+tampering.
 """
 
 from __future__ import annotations
@@ -19,42 +20,35 @@ from pyspark.sql import types as T
 from txnscore.functions.columns import count_if
 
 
-def _encode_value(name: str, dtype: T.DataType) -> Column:
-    """Canonical text of one value; NULL, NaN, 0 and '' all encode differently."""
+def _value_parts(name: str, dtype: T.DataType) -> list[Column]:
+    """Hash inputs of one value: its name, a NULL flag and the value (or a text form of it).
+
+    Spark's hash functions skip NULL inputs, so the explicit flag keeps NULL
+    apart from any value; doubles hash by their bits, so NaN, 0.0 and NULL all
+    differ, and strings hash with their length, so '' differs from NULL.
+    Maps and other nested values are hashed through their JSON text.
+    """
     c = F.col(f"`{name}`")
-    if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        body = F.concat(F.lit("d"), c.cast("double").cast("string"))
-    elif isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
-        body = F.concat(F.lit("i"), c.cast("string"))
-    elif isinstance(dtype, T.DecimalType):
-        body = F.concat(F.lit("n"), c.cast("string"))
-    elif isinstance(dtype, T.BooleanType):
-        body = F.concat(F.lit("b"), c.cast("string"))
-    elif isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        body = F.concat(F.lit("t"), F.unix_micros(c.cast("timestamp")).cast("string")) \
-            if isinstance(dtype, T.TimestampType) else F.concat(F.lit("u"), c.cast("string"))
-    elif isinstance(dtype, T.DateType):
-        body = F.concat(F.lit("D"), F.unix_date(c).cast("string"))
-    elif isinstance(dtype, T.StringType):
-        body = F.concat(F.lit("s"), F.length(c).cast("string"), F.lit(":"), c)
-    elif isinstance(dtype, T.BinaryType):
-        body = F.concat(F.lit("x"), F.hex(c))
+    if isinstance(dtype, (T.MapType, T.ArrayType, T.StructType)):
+        value = F.to_json(F.struct(c.alias("v")))
+    elif isinstance(dtype, T.TimestampType):
+        value = F.unix_micros(c)
     else:
-        body = F.concat(F.lit("j"), F.to_json(F.struct(c.alias("v"))))
-    return F.concat(F.lit(f"{len(name)}:{name}="), F.coalesce(body, F.lit("\\N")))
+        value = c
+    return [F.lit(name), c.isNull(), value]
 
 
-def row_hash(df: DataFrame, columns: Sequence[str] | None = None) -> Column:
-    """Hex MD5 of the canonical encoding of the given columns (default: all) of a row."""
+def row_hashes(df: DataFrame, columns: Sequence[str] | None = None) -> tuple[Column, Column]:
+    """Two independent 64-bit hashes of a row's named values (xxHash64 with two salts)."""
     fields = {f.name: f.dataType for f in df.schema.fields}
     cols = list(columns) if columns is not None else list(fields)
-    return F.md5(F.concat_ws("|", *[_encode_value(c, fields[c]) for c in cols]))
+    parts = [p for c in cols for p in _value_parts(c, fields[c])]
+    return F.xxhash64(F.lit("fingerprint-a"), *parts), F.xxhash64(F.lit("fingerprint-b"), *parts)
 
 
-def _pieces(h: Column) -> tuple[Column, Column]:
-    p1 = F.conv(F.substring(h, 1, 15), 16, 10).cast("decimal(38,0)")
-    p2 = F.conv(F.substring(h, 16, 15), 16, 10).cast("decimal(38,0)")
-    return p1, p2
+def _pieces(df: DataFrame, columns: Sequence[str] | None = None) -> tuple[Column, Column]:
+    h1, h2 = row_hashes(df, columns)
+    return h1.cast("decimal(38,0)"), h2.cast("decimal(38,0)")
 
 
 def _digest(n: Column, s1: Column, s2: Column) -> Column:
@@ -64,8 +58,7 @@ def _digest(n: Column, s1: Column, s2: Column) -> Column:
 def fingerprint(df: DataFrame, by: Sequence[str] | Column | None = None,
                 columns: Sequence[str] | None = None, by_name: str | None = None) -> DataFrame:
     """Per group (or for the whole table): n_rows and a content digest of the rows' multiset."""
-    h = row_hash(df, columns)
-    p1, p2 = _pieces(h)
+    p1, p2 = _pieces(df, columns)
     hashed = df.select("*", p1.alias("_p1"), p2.alias("_p2"))
     aggs = [F.count(F.lit(1)).alias("n_rows"), F.sum("_p1").alias("_s1"), F.sum("_p2").alias("_s2")]
     if by is None:
@@ -88,8 +81,7 @@ def state_changes(df: DataFrame, by: Column, by_name: str, in_recorded: Column,
     current has rows), removed (only recorded), changed (row multisets
     differ), unchanged.
     """
-    h = row_hash(df, columns)
-    p1, p2 = _pieces(h)
+    p1, p2 = _pieces(df, columns)
     rec = F.coalesce(in_recorded, F.lit(False))
     zero = F.lit(0).cast("decimal(38,0)")
     g = (df.select(by.alias(by_name), rec.alias("_rec"), p1.alias("_p1"), p2.alias("_p2"))
