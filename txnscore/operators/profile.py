@@ -25,25 +25,26 @@ def distinct_transactions(txns: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def feature_profile(txns: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """Per feature: rows, NULLs, NaNs, infinities, finite values and their range, mean, spread."""
-    aggs: list[Column] = []
-    for i, c in enumerate(features):
-        x = F.col(c)
-        fin = F.when(is_finite(c), x)
-        aggs += [count_if(x.isNull()).alias(f"n_null__{i}"),
-                 count_if(F.isnan(x)).alias(f"n_nan__{i}"),
-                 count_if(F.abs(x) == F.lit(float("inf"))).alias(f"n_inf__{i}"),
-                 F.count(fin).alias(f"n_finite__{i}"),
-                 F.min(fin).alias(f"min__{i}"), F.max(fin).alias(f"max__{i}"),
-                 F.avg(fin).alias(f"mean__{i}"), F.stddev_samp(fin).alias(f"stddev__{i}")]
-    wide = txns.select(*features).agg(F.count(F.lit(1)).alias("n_rows"), *aggs)
-    fields = {f: f for f in ["n_null", "n_nan", "n_inf", "n_finite", "min", "max", "mean", "stddev"]}
-    rows = wide.select("n_rows", F.explode(F.array(*[
-        F.struct(F.lit(n).alias("feature"), F.lit(i).alias("position"),
-                 *[F.col(f"{f}__{i}").alias(f) for f in fields]) for i, n in enumerate(features)])).alias("s"))
-    return rows.select("s.feature", "s.position", "n_rows", "s.n_null", "s.n_nan", "s.n_inf",
-                       F.col("s.n_finite").cast("bigint").alias("n_finite"),
-                       "s.min", "s.max", "s.mean", "s.stddev")
+    """Per feature: rows, NULLs, NaNs, infinities, finite values and their range, mean, spread.
+
+    Each row is turned into one (position, value) cell per feature and the
+    cells are aggregated per position: a small aggregate that compiles fast,
+    and partial aggregation leaves one row per feature per task to shuffle.
+    """
+    cells = F.explode(F.array(*[F.struct(F.lit(i).alias("position"), F.col(c).cast("double").alias("x"))
+                                for i, c in enumerate(features)]))
+    x = F.col("x")
+    fin = F.when(is_finite("x"), x)
+    per = (txns.select(cells.alias("s")).select("s.position", "s.x")
+           .groupBy("position")
+           .agg(F.count(F.lit(1)).alias("n_rows"), count_if(x.isNull()).alias("n_null"),
+                count_if(F.isnan(x)).alias("n_nan"), count_if(F.abs(x) == F.lit(float("inf"))).alias("n_inf"),
+                F.count(fin).alias("n_finite"), F.min(fin).alias("min"), F.max(fin).alias("max"),
+                F.avg(fin).alias("mean"), F.stddev_samp(fin).alias("stddev")))
+    names = F.array(*[F.lit(c) for c in features])
+    return per.select(F.element_at(names, F.col("position") + 1).alias("feature"),
+                      F.col("position").cast("int").alias("position"), "n_rows", "n_null", "n_nan", "n_inf",
+                      F.col("n_finite").cast("bigint").alias("n_finite"), "min", "max", "mean", "stddev")
 
 
 def class_balance(txns: DataFrame, label: str = LABEL) -> DataFrame:

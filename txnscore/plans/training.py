@@ -12,7 +12,9 @@ model folder per family, replacing the family's previous folder.
 from __future__ import annotations
 
 import hashlib
+import threading
 import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.ml import PipelineModel
@@ -94,9 +96,15 @@ def data_digest(txns: DataFrame) -> str:
     return fingerprint(txns).collect()[0]["digest"]
 
 
+# Appends to one folder from concurrent jobs would share the committer's
+# staging folder, so ledger appends are serialised.
+_LEDGER_LOCK = threading.Lock()
+
+
 def append_run_record(spark: SparkSession, ledger: str, **record) -> None:
     row = {f.name: record.get(f.name) for f in LEDGER_SCHEMA.fields}
-    spark.createDataFrame([row], LEDGER_SCHEMA).write.mode("append").parquet(ledger)
+    with _LEDGER_LOCK:
+        spark.createDataFrame([row], LEDGER_SCHEMA).write.mode("append").parquet(ledger)
 
 
 def _params(family: str, seed: int) -> dict[str, str]:
@@ -143,15 +151,15 @@ def write_scores_json(spark: SparkSession, root: str, run_id: int, result: dict,
     spark.createDataFrame(row, schema).coalesce(1).write.mode("overwrite").json(f"{root}/run_id={run_id}")
 
 
-def _start(spark: SparkSession, base_dir: str) -> tuple[Workspace, DataFrame, str]:
+def _start(spark: SparkSession, base_dir: str, with_digest: bool = False) -> tuple[Workspace, DataFrame, str | None]:
     ws = Workspace(spark, base_dir)
     txns = read_table(spark, base_dir, "card_txns")
     prepared = prepare(spark, txns, ws.prepared_path(new_run_id()))
-    return ws, prepared, data_digest(txns)
+    return ws, prepared, (data_digest(txns) if with_digest else None)
 
 
 def _one_family(spark: SparkSession, base_dir: str, family: str) -> DataFrame:
-    ws, prepared, digest = _start(spark, base_dir)
+    ws, prepared, digest = _start(spark, base_dir, with_digest=True)
     _, result = train_and_evaluate(spark, prepared, family, ws, digest)
     return spark.createDataFrame([result], RESULT_SCHEMA)
 
@@ -178,8 +186,10 @@ def logistic_train_evaluate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def four_family_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     """All four families fitted on one shared split, read and split once, one ledger record each."""
-    ws, prepared, digest = _start(spark, base_dir)
-    rows = [train_and_evaluate(spark, prepared, fam, ws, digest)[1] for fam in M.FAMILIES]
+    ws, prepared, digest = _start(spark, base_dir, with_digest=True)
+    with ThreadPoolExecutor(max_workers=len(M.FAMILIES)) as pool:
+        futures = [pool.submit(train_and_evaluate, spark, prepared, fam, ws, digest) for fam in M.FAMILIES]
+        rows = [f.result()[1] for f in futures]
     return spark.createDataFrame(rows, RESULT_SCHEMA)
 
 
@@ -205,8 +215,11 @@ def logistic_in_sample_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def fit_families(prepared: DataFrame, families=M.FAMILIES, seed: int = SPLIT_SEED) -> dict[str, PipelineModel]:
+    """Fits the families on the train side; the fits run as concurrent Spark jobs."""
     train = prepared.where(F.col("is_train"))
-    return {fam: M.fit_pipeline(fam, train, seed=seed) for fam in families}
+    with ThreadPoolExecutor(max_workers=max(len(families), 1)) as pool:
+        futures = {fam: pool.submit(M.fit_pipeline, fam, train, seed=seed) for fam in families}
+        return {fam: f.result() for fam, f in futures.items()}
 
 
 def fitted_model_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
