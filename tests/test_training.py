@@ -147,3 +147,16 @@ def test_logistic_coefficients_shape(spark, sf0001):
     rows = TR.logistic_coefficients(spark, sf0001).collect()
     assert len(rows) == 31 and rows[0].term == "intercept"
     assert [r.term for r in rows[1:]] == FEATURES
+
+
+def test_scored_test_preview(spark, sf0001):
+    rows = TR.scored_test_preview(spark, sf0001).collect()
+    assert 0 < len(rows) <= 5
+    ids = [r.txn_id for r in rows]
+    assert ids == sorted(ids)
+    assert all(len(r.features) == 30 and r.prediction in (0.0, 1.0) for r in rows)
+
+
+def test_training_summary_parity(spark, sf0001):
+    for r in TR.training_summary_parity(spark, sf0001).collect():
+        assert math.isclose(r.model_summary, r.one_pass, rel_tol=1e-12, abs_tol=1e-12), r

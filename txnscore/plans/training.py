@@ -369,3 +369,41 @@ def saved_model_path(spark: SparkSession, base_dir: str, family: str) -> str:
     if not path_exists(spark, f"{path}/metadata/_SUCCESS"):
         _one_family(spark, base_dir, family)
     return path
+
+
+def scored_test_preview(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
+    """The first scored hold-out rows by txn_id: prediction, Class and the feature values.
+
+    The boosted model is the saved one of the training stage; the ordered
+    limit is a distributed top-n, and the feature vector is returned as an
+    array so any engine can read it.
+    """
+    from pyspark.ml.functions import vector_to_array
+    from txnscore.operators.prepare import preview
+    model = PipelineModel.load(saved_model_path(spark, base_dir, "gbt"))
+    txns = read_table(spark, base_dir, "card_txns")
+    test = txns.where(is_usable() & ~hash_is_train("txn_id")).select("txn_id", *FEATURES, LABEL)
+    scored = model.transform(test)
+    out = scored.select("txn_id", "prediction", F.col(LABEL).cast("int").alias(LABEL),
+                        vector_to_array("features").alias("features"))
+    return preview(out, n, ["txn_id"])
+
+
+def training_summary_parity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Logistic regression's own training summary beside the one-pass scores of the same fitted rows.
+
+    The original logistic job read its scores from the model's training
+    summary, which is lost when a model is saved and loaded; the library
+    computes them from a scoring pass instead. Both are reported per score so
+    they can be compared (they must agree).
+    """
+    _, prepared, _ = _start(spark, base_dir)
+    rows = M.assembler().transform(prepared.where(~F.col("is_train")))
+    lr = M.classifier("lr").fit(rows)
+    summ = lr.summary
+    ours = binary_scores(M.score(lr, rows)).collect()[0]
+    data = [("accuracy", float(summ.accuracy), ours["accuracy"]),
+            ("precision", float(summ.weightedPrecision), ours["precision"]),
+            ("recall", float(summ.weightedRecall), ours["recall"]),
+            ("f1", float(summ.weightedFMeasure()), ours["f1"])]
+    return spark.createDataFrame(data, "score string, model_summary double, one_pass double")
