@@ -91,28 +91,37 @@ def feature_label_correlation(txns: DataFrame, features: Sequence[str] = FEATURE
 
 def feature_correlation_matrix(txns: DataFrame, features: Sequence[str] = FEATURES,
                                label: str = LABEL) -> DataFrame:
-    """Pairwise Pearson correlation of all features (both orders, diagonal included) in one pass.
+    """Pairwise Pearson correlation of all features (both orders, diagonal included).
 
-    MLlib's ``Correlation`` computes the k x k matrix with one distributed
-    tree-aggregation of the features' Gram matrix; only the k x k result
-    reaches the driver. Zero-variance features give NULL correlations.
+    The distinct usable rows are deduplicated once and kept (memory and
+    disk); one aggregate gives the features' variances, and MLlib's
+    ``Correlation`` computes the k x k matrix with a distributed
+    tree-aggregation of the Gram matrix. Only k x k numbers reach the driver.
+    A zero-variance feature has NULL correlations, its diagonal included.
     """
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.stat import Correlation
-    d = usable_distinct(txns, features, label)
-    vec = VectorAssembler(inputCols=list(features), outputCol="_v").transform(d).select("_v")
-    k = len(features)
-    rows = vec.take(1)
+    from pyspark import StorageLevel
+    d = usable_distinct(txns, features, label).persist(StorageLevel.MEMORY_AND_DISK)
     spark = txns.sparkSession
     schema = "feature_a string, feature_b string, correlation double"
-    if not rows:
-        return spark.createDataFrame([(a, b, None) for a in features for b in features], schema)
-    m = Correlation.corr(vec, "_v", "pearson").head()[0].toArray()
+    k = len(features)
+    try:
+        var = d.agg(F.count(F.lit(1)).alias("n"),
+                    *[F.var_samp(c).alias(f"v{i}") for i, c in enumerate(features)]).collect()[0]
+        if var["n"] == 0:
+            return spark.createDataFrame([(a, b, None) for a in features for b in features], schema)
+        varying = [bool(var[f"v{i}"]) and var[f"v{i}"] > 0 for i in range(k)]
+        vec = VectorAssembler(inputCols=list(features), outputCol="_v").transform(d).select("_v")
+        m = Correlation.corr(vec, "_v", "pearson").head()[0].toArray()
+    finally:
+        d.unpersist()
     out = []
     for i in range(k):
         for j in range(k):
             v = float(m[i][j])
-            out.append((features[i], features[j], None if v != v else v))
+            ok = varying[i] and varying[j] and v == v
+            out.append((features[i], features[j], (1.0 if i == j else v) if ok else None))
     return spark.createDataFrame(out, schema)
 
 

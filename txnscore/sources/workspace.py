@@ -8,6 +8,8 @@ executor and a restarted driver must see the same files.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 
@@ -26,6 +28,10 @@ def shared_root(spark: SparkSession) -> str:
             root = None
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session: driver and executors share this host's disk.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="txnscore-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise WorkspaceNotConfigured(
             "set spark.checkpoint.dir to a folder shared by driver and executors")
