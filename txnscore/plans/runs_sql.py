@@ -92,7 +92,7 @@ MODEL_METADATA_CATALOG = CURRENT_RECORDS + """
 , j AS (SELECT folder, CASE WHEN json_valid(t) AND json_type(t) = 'OBJECT' THEN CAST(t AS JSON) END AS o FROM m)
 SELECT folder, o ->> 'class' AS model_class, o ->> 'uid' AS uid, o ->> 'sparkVersion' AS spark_version,
        CASE WHEN json_type(o, '$.timestamp') IN ('UBIGINT', 'BIGINT')
-            THEN make_timestamp(CAST(o ->> 'timestamp' AS BIGINT) * 1000) END AS saved_at,
+            THEN timezone('UTC', make_timestamp(CAST(o ->> 'timestamp' AS BIGINT) * 1000)) END AS saved_at,
        CASE WHEN json_type(o, '$.paramMap') = 'OBJECT' THEN CAST(len(json_keys(o, '$.paramMap')) AS INTEGER) END
          AS n_params
 FROM j

@@ -143,7 +143,7 @@ FROM card_txns GROUP BY txn_id HAVING count(*) > 1
 """
 
 LATE_ARRIVAL_BY_HOUR = f"""
-SELECT date_trunc('hour', {_EVENT_TS}) AS event_hour, CAST(count(*) AS BIGINT) AS n_rows,
+SELECT timezone('UTC', date_trunc('hour', {_EVENT_TS})) AS event_hour, CAST(count(*) AS BIGINT) AS n_rows,
        CAST(count(*) FILTER (WHERE epoch_us(loaded_at) / 1000000.0 - (1772409600 + "Time") > 3600) AS BIGINT)
          AS n_late,
        max(epoch_us(loaded_at) / 1000000.0 - (1772409600 + "Time")) AS max_delay_s,
@@ -159,7 +159,7 @@ SELECT txn_id, CAST(timezone('UTC', loaded_at) AS DATE) AS load_date, {_REF} FRO
 # differ exactly when its counts differ.
 INPUT_CHANGES = f"""
 WITH h AS (
-  SELECT date_trunc('hour', {_EVENT_TS}) AS event_hour,
+  SELECT timezone('UTC', date_trunc('hour', {_EVENT_TS})) AS event_hour,
          CAST(count(*) FILTER (WHERE loaded_at < TIMESTAMPTZ '2026-03-03 12:00:00+00') AS BIGINT) AS n_recorded,
          CAST(count(*) AS BIGINT) AS n_current
   FROM card_txns GROUP BY 1
