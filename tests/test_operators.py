@@ -229,3 +229,12 @@ def test_correlation_zero_variance(spark):
     assert out[("V5", "V5")] is None and out[("V5", "V1")] is None and out[("V1", "V5")] is None
     assert math.isclose(out[("V1", "V1")], 1.0)
     assert math.isclose(out[("V1", "V2")], out[("V2", "V1")])
+
+
+def test_auc_approx_falls_back_when_buckets_are_coarse(spark):
+    # scores packed within a relative 1e-6 band, so every pair shares a bucket
+    rnd = random.Random(17)
+    rows = [(1, i, 0.5 + rnd.random() * 1e-7, 1 if rnd.random() < 0.3 else 0) for i in range(300)]
+    exact = R.roc_auc_exact(_pairs(spark, rows)).collect()[0].auc
+    approx = R.roc_auc_approx(_pairs(spark, rows)).collect()[0].auc
+    assert abs(approx - exact) <= 0.01

@@ -94,12 +94,16 @@ def lift_by_decile(spark: SparkSession, base_dir: str) -> DataFrame:
 def top_scored_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
     """The review queue: each run's 100 highest-scored pairs with amount, merchant and label.
 
-    Only the top rows per run are joined to the transactions, so the join with
-    the large table happens after the limit.
+    The limit comes first; the transactions are then semi-joined with the few
+    selected ids (a size-checked broadcast), so only matching rows are
+    deduplicated and joined instead of the whole table.
     """
+    from txnscore.operators.joins import join_small
     scores = P.latest_scorings(read_table(spark, base_dir, "txn_scores"))
-    top = R.top_per_run(scores, REVIEW_QUEUE_SIZE)
-    facts = P.transaction_facts(read_table(spark, base_dir, "card_txns"), (LABEL, "Amount", "merchant_id"))
+    top = R.top_per_run(scores, REVIEW_QUEUE_SIZE).cache()
+    txns = read_table(spark, base_dir, "card_txns").select("txn_id", LABEL, "Amount", "merchant_id")
+    wanted = join_small(txns, top.select("txn_id").distinct(), ["txn_id"], "left_semi")
+    facts = P.transaction_facts(wanted, (LABEL, "Amount", "merchant_id"))
     return (top.join(facts, "txn_id", "left")
             .select("run_id", F.col("rank").cast("int").alias("rank"), "txn_id", "probability",
                     LABEL, "Amount", "merchant_id"))

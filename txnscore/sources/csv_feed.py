@@ -32,7 +32,13 @@ from txnscore.functions.columns import LABEL, REFERENCE_COLUMNS
 from txnscore.operators.joins import join_small
 
 # A decimal number with optional sign, decimal point and exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+NUMBER_PATTERN = f"^{NUMBER}$"
+# A whole line whose every field is empty or a decimal number.
+NUMERIC_LINE_PATTERN = f"^({NUMBER})?(,({NUMBER})?)*$"
+# One pair of double quotes enclosing a whole field.
+QUOTED_FIELD = r'(^|,)"([^,]*)"(?=,|$)'
+SPACE_AROUND_COMMA = r"\s*,\s*"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 OUTER_SPACE = r"^\s+|\s+$"
 BYTE_ORDER_MARK = "\ufeff"
@@ -48,72 +54,96 @@ def clean_line(line: str | Column = "line") -> Column:
     return F.regexp_replace(c, OUTER_SPACE, "")
 
 
+def normalise_fields(clean: Column) -> Column:
+    """The cleaned line with every field trimmed and stripped of one pair of enclosing double quotes.
+
+    Done on the whole line with two regular expressions rather than per field
+    with a lambda, so the expression stays inside generated code.
+    """
+    trimmed = F.regexp_replace(clean, SPACE_AROUND_COMMA, ",")
+    return F.regexp_replace(trimmed, QUOTED_FIELD, "$1$2")
+
+
 def split_fields(clean: Column) -> Column:
     """Comma-split fields, trimmed, each losing one pair of enclosing double quotes."""
-    return F.transform(F.split(clean, ",", -1),
-                       lambda f: F.regexp_replace(F.regexp_replace(f, OUTER_SPACE, ""), r'^"(.*)"$', "$1"))
+    return F.split(normalise_fields(clean), ",", -1)
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
     clean = clean_line("line")
     return (lines.withColumn("_clean", clean)
-            .withColumn("fields", split_fields(F.col("_clean")))
+            .withColumn("_norm", normalise_fields(F.col("_clean")))
+            .withColumn("fields", F.split(F.col("_norm"), ",", -1))
             .withColumn("blank", F.col("_clean") == ""))
 
 
 def file_headers(lines: DataFrame, names: Sequence[str] = REFERENCE_COLUMNS) -> DataFrame:
-    """One row per file: whether line 1 is a header, its fields, order, BOM, and each name's position."""
+    """One row per file: whether line 1 is a header, its fields, order, BOM, and each name's position.
+
+    ``positions`` holds, for each reference name in order, its 1-based place in
+    the header. The fields expression is referenced only a few times, so the
+    optimizer never copies the string-splitting work into dozens of outputs.
+    """
     first = with_fields(lines.where(F.col("line_no") == 1))
     expected = F.array(*[F.lit(n) for n in sorted(names)])
-    is_header = (~F.col("blank")) & (F.size("fields") == len(names)) & (F.array_sort("fields") == expected)
-    standard = F.col("fields") == F.array(*[F.lit(n) for n in names])
-    out = first.select(
-        "file_name",
-        is_header.alias("has_header"),
-        F.when(is_header, F.col("fields")).alias("header_fields"),
-        (is_header & standard).alias("standard_order"),
+    wanted = F.array(*[F.lit(n) for n in names])
+    fields = F.col("fields")
+    is_header = (~F.col("blank")) & (F.size(fields) == len(names)) & (F.sort_array(fields) == expected)
+    marked = first.select("file_name", "line", fields.alias("fields"), is_header.alias("has_header"))
+    return marked.select(
+        "file_name", "has_header",
+        F.when(F.col("has_header"), F.col("fields")).alias("header_fields"),
+        (F.col("has_header") & (F.col("fields") == wanted)).alias("standard_order"),
         F.col("line").startswith(BYTE_ORDER_MARK).alias("has_bom"),
-        *[F.when(is_header, F.array_position("fields", n)).cast("int").alias(f"_pos_{i}")
-          for i, n in enumerate(names)])
-    return out
+        F.when(F.col("has_header"),
+               F.transform(wanted, lambda n: F.array_position(F.col("fields"), n).cast("int"))).alias("positions"))
 
 
 def _field(i: int) -> Column:
-    return F.element_at(F.col("fields"), F.col(f"_pos_{i}"))
+    return F.element_at(F.col("fields"), F.element_at(F.col("positions"), i + 1))
 
 
 def classify_lines(lines: DataFrame, names: Sequence[str] = REFERENCE_COLUMNS, label: str = LABEL) -> DataFrame:
-    """Every line with its outcome: blank, header, accepted or rejected (with reason) and typed values."""
+    """Every line with its outcome: blank, header, accepted or rejected (with reason) and typed values.
+
+    The reason and outcome are computed once per line in their own projection;
+    the 31 typed columns then refer to the outcome column instead of repeating
+    its expression.
+    """
     headers = file_headers(lines, names)
     f = join_small(with_fields(lines), headers, ["file_name"], "left")
     has_header = F.coalesce(F.col("has_header"), F.lit(False))
     is_header_line = has_header & (F.col("line_no") == 1)
     label_pos = list(names).index(label)
     cls = _field(label_pos)
-    bad_value = F.exists("fields", lambda v: (v != "") & ~v.rlike(NUMBER_PATTERN))
+    bad_value = ~F.col("_norm").rlike(NUMERIC_LINE_PATTERN)
     bad_class = (cls != "") & ~F.coalesce(cls.try_cast("double").isin(0.0, 1.0), F.lit(False))
     reason = (F.when(~has_header, F.lit("no_header"))
               .when(F.col("fields") == F.col("header_fields"), F.lit("repeated_header"))
               .when(F.size("fields") != len(names), F.lit("field_count"))
               .when(bad_value, F.lit("bad_value"))
               .when(bad_class, F.lit("bad_class")))
+    staged = f.select("file_name", "line_no", "line", "fields", "positions", "blank", "_norm",
+                      has_header.alias("has_header"), is_header_line.alias("_header_line"),
+                      reason.alias("_reason"),
+                      F.coalesce("standard_order", F.lit(False)).alias("standard_order"),
+                      F.coalesce("has_bom", F.lit(False)).alias("has_bom"))
     outcome = (F.when(F.col("blank"), F.lit("blank"))
-               .when(is_header_line, F.lit("header"))
-               .when(reason.isNotNull(), F.lit("rejected"))
+               .when(F.col("_header_line"), F.lit("header"))
+               .when(F.col("_reason").isNotNull(), F.lit("rejected"))
                .otherwise(F.lit("accepted")))
-    accepted = outcome == "accepted"
+    staged = staged.withColumn("outcome", outcome)
+    accepted = F.col("outcome") == "accepted"
     typed = []
     for i, n in enumerate(names):
         v = _field(i)
         val = F.when(v == "", F.lit(None)).otherwise(v.try_cast("double"))
         val = val.cast("int") if n == label else val
         typed.append(F.when(accepted, val).alias(n))
-    return f.select(
-        "file_name", "line_no", "line", outcome.alias("outcome"),
-        F.when(outcome == "rejected", reason).alias("reason"),
-        *typed,
-        has_header.alias("has_header"), F.coalesce("standard_order", F.lit(False)).alias("standard_order"),
-        F.coalesce("has_bom", F.lit(False)).alias("has_bom"))
+    return staged.select(
+        "file_name", "line_no", "line", "outcome",
+        F.when(F.col("outcome") == "rejected", F.col("_reason")).alias("reason"),
+        *typed, "has_header", "standard_order", "has_bom")
 
 
 def typed_rows(classified: DataFrame, names: Sequence[str] = REFERENCE_COLUMNS) -> DataFrame:
@@ -148,7 +178,7 @@ def inferred_types(lines: DataFrame, names: Sequence[str] = REFERENCE_COLUMNS) -
     bits, bigint within 64 bits, double when all are decimal numbers, else
     string (also when there are no values).
     """
-    headers = file_headers(lines, names).where(F.col("has_header"))
+    headers = file_headers(lines, names).where(F.col("has_header")).cache()
     f = with_fields(lines.where(F.col("line_no") != 1)).where(~F.col("blank") & (F.size("fields") == len(names)))
     f = join_small(f, headers.select("file_name", "header_fields"), ["file_name"])
     f = f.where(F.col("fields") != F.col("header_fields"))
