@@ -19,7 +19,7 @@ from txnscore.functions.columns import LABEL
 def run_agreement(pairs: DataFrame) -> DataFrame:
     """Per run pair a < b sharing a transaction: common, agreeing, and frauds flagged by one run alone."""
     sig = (pairs.groupBy("txn_id")
-           .agg(F.array_sort(F.collect_list(F.struct("run_id", "prediction"))).alias("sig"),
+           .agg(F.sort_array(F.collect_list(F.struct("run_id", "prediction"))).alias("sig"),
                 F.coalesce(F.max(F.col(LABEL) == 1), F.lit(False)).alias("fraud")))
     groups = (sig.where(F.size("sig") > 1)
               .groupBy("sig", "fraud").agg(F.count(F.lit(1)).alias("w")))

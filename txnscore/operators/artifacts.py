@@ -61,8 +61,8 @@ def manifest(files: DataFrame) -> DataFrame:
     g = f.groupBy("folder").agg(
         F.count(F.lit(1)).alias("n_files"), F.sum("length").cast("bigint").alias("n_bytes"),
         F.max("modified_at").alias("latest_modified"),
-        F.array_sort(F.collect_list(F.struct(F.col("rel").cast("binary").alias("k"), line.alias("v")))).alias("_l"))
-    digest = F.concat(F.md5(F.array_join(F.transform("_l", lambda s: s["v"]), "")), F.lit(".dir"))
+        F.sort_array(F.collect_list(F.struct(F.col("rel").cast("binary").alias("k"), line.alias("v")))).alias("_l"))
+    digest = F.concat(F.md5(F.array_join(F.col("_l.v"), "")), F.lit(".dir"))
     return g.select("folder", "n_files", "n_bytes", "latest_modified", digest.alias("digest"))
 
 

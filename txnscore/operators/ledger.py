@@ -97,7 +97,7 @@ def runs_by_data_version(runs: DataFrame) -> DataFrame:
                .join(cur, "run_id", "left"))
     return (per_run.groupBy("data_digest")
             .agg(F.count(F.lit(1)).alias("n_runs"),
-                 F.array_sort(F.collect_set("cur_family")).alias("families"),
+                 F.sort_array(F.collect_set("cur_family")).alias("families"),
                  F.count(F.when(F.col("cur_status") == "finished", 1)).alias("n_finished"),
                  F.min("first_started").alias("first_started"),
                  F.max("last_finished").alias("last_finished")))
