@@ -238,3 +238,48 @@ def test_auc_approx_falls_back_when_buckets_are_coarse(spark):
     exact = R.roc_auc_exact(_pairs(spark, rows)).collect()[0].auc
     approx = R.roc_auc_approx(_pairs(spark, rows)).collect()[0].auc
     assert abs(approx - exact) <= 0.01
+
+
+def test_rename_label_refuses_missing_column(spark):
+    import pytest
+    from txnscore.operators.prepare import rename_label
+    df = spark.createDataFrame([(1.0, 1)], "x double, Class int")
+    assert rename_label(df).columns == ["x", "label"]
+    with pytest.raises(ValueError):
+        rename_label(df.drop("Class"))
+
+
+def test_feature_pipeline_fits_on_one_table_applies_to_another(spark):
+    from txnscore.operators.prepare import feature_pipeline
+    a = spark.createDataFrame([(1.0, 2.0)], "p double, q double")
+    b = spark.createDataFrame([(3.0, 4.0), (5.0, 6.0)], "p double, q double")
+    out = feature_pipeline(a, b, ["q", "p"]).collect()
+    assert [list(r.features) for r in out] == [[4.0, 3.0], [6.0, 5.0]]
+
+
+def test_compare_fingerprints_statuses(spark):
+    from txnscore.operators.versions import compare_fingerprints, fingerprint
+    old = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (3, "d")], "g int, v string")
+    new = spark.createDataFrame([(1, "b"), (1, "a"), (2, "x"), (4, "e")], "g int, v string")
+    got = {r.g: r.status for r in compare_fingerprints(fingerprint(old, ["g"]), fingerprint(new, ["g"]), ["g"])
+           .collect()}
+    assert got == {1: "unchanged", 2: "changed", 3: "removed", 4: "added"}
+
+
+def test_declared_csv_read_checks_header_names(spark, tmp_path):
+    import pytest
+    from pyspark.sql import types as T
+    from txnscore.sources.csv_feed import read_csv_files
+    # made-up CSV files for the test: one in declared order, one with two columns swapped
+    names = ["a", "b", "Class"]
+    good = tmp_path / "good.csv"
+    good.write_text("a,b,Class\n1.5,2,0\n")
+    bad = tmp_path / "bad.csv"
+    bad.write_text("b,a,Class\n1.5,2,0\n")
+    schema = T.StructType([T.StructField("a", T.DoubleType()), T.StructField("b", T.DoubleType()),
+                           T.StructField("Class", T.IntegerType())])
+    assert read_csv_files(spark, str(good), schema, names).collect()[0].a == 1.5
+    with pytest.raises(Exception):
+        read_csv_files(spark, str(bad), schema, names).collect()
+    inferred = read_csv_files(spark, str(good), None, names)
+    assert dict(inferred.dtypes) == {"a": "double", "b": "int", "Class": "int"}

@@ -199,8 +199,9 @@ def logistic_in_sample_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     The features are assembled first and the classifier is saved alone,
     without its assembler; the scores are written labelled ``fit_rows``.
     """
+    from txnscore.operators.prepare import feature_pipeline
     ws, prepared, _ = _start(spark, base_dir)
-    rows = M.assembler().transform(prepared.where(~F.col("is_train")))
+    rows = feature_pipeline(prepared.where(F.col("is_train")), prepared.where(~F.col("is_train")))
     lr = M.classifier("lr").fit(rows)
     lr.write().overwrite().save(f"{ws.root}/models/lr_bare")
     scored = M.score(lr, rows)

@@ -216,4 +216,7 @@ def read_csv_files(spark, paths: str | list[str], schema: T.StructType | None =
         reader = reader.option("inferSchema", True)
     else:
         reader = reader.schema(schema).option("enforceSchema", False).option("mode", "FAILFAST")
-    return reader.csv(paths).select(*[F.col(f"`{n}`") for n in names])
+    df = reader.csv(paths)
+    # header names as written may carry a byte-order mark, spaces or quotes
+    df = df.toDF(*[c.replace(BYTE_ORDER_MARK, "").strip().strip('"') for c in df.columns])
+    return df.select(*[F.col(f"`{n}`") for n in names])
