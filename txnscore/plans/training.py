@@ -82,11 +82,16 @@ def prepare(spark: SparkSession, txns: DataFrame, target: str, seed: int = SPLIT
 
     The usability filter is applied before anything else so it reaches the
     Parquet scan; writing the table cuts the lineage, so a lost executor
-    re-reads files instead of recomputing the scan and hash.
+    re-reads files instead of recomputing the scan and hash. The table has at
+    least one file per task slot, so each fit uses every core.
     """
     rows = (txns.where(is_usable())
             .select("txn_id", *FEATURES, F.col(LABEL).cast("int").alias(LABEL),
                     hash_is_train("txn_id", seed, train_share).alias("is_train")))
+    slots = spark.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < slots:
+        # a small input read as few files would leave most cores idle in every fit
+        rows = rows.repartition(slots)
     rows.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
