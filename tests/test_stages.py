@@ -14,7 +14,9 @@ def test_resumed_fit_equals_uninterrupted_and_mllib(spark, sf0001, tmp_path):
     txns = spark.read.parquet(f"{sf0001}/card_txns.parquet")
     prep = TR.prepare(spark, txns, str(tmp_path / "prep"))
     rows = M.assembler().transform(prep)
-    train = rows.where("is_train")
+    # one partition: split statistics are then summed in a fixed order, the only
+    # layout in which boosted trees (MLlib's included) are bit-for-bit repeatable
+    train = rows.where("is_train").coalesce(1)
     _, n1 = B.fit_resumable(train, str(tmp_path / "a"), stop_after=3)
     assert n1 == 3
     resumed, n2 = B.fit_resumable(train, str(tmp_path / "a"))

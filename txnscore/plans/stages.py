@@ -51,7 +51,7 @@ def stage_retrain_on_change(spark: SparkSession, base_dir: str) -> DataFrame:
         row = ("gbt", "reused", last["run_id"], digest, last["model_path"],
                last["accuracy"], last["precision"], last["recall"], last["f1"])
         return spark.createDataFrame([row], STAGE_SCHEMA)
-    prepared = TR.prepare(spark, txns, ws.prepared_path(TR.new_run_id()))
+    prepared = TR.prepare(spark, txns, None)
     _, result = TR.train_and_evaluate(spark, prepared, "gbt", ws, digest)
     run = last_finished(spark, [spark.read.parquet(ws.ledger)], "gbt")
     row = ("gbt", "retrained", run["run_id"], digest, ws.model_path("gbt"),
@@ -68,7 +68,7 @@ def gbt_resume_after_stop(spark: SparkSession, base_dir: str, stop_after: int =
     """
     ws = TR.Workspace(spark, base_dir)
     txns = read_table(spark, base_dir, "card_txns")
-    prepared = TR.prepare(spark, txns, ws.prepared_path(TR.new_run_id()))
+    prepared = TR.prepare(spark, txns, None)
     assembled = M.assembler().transform(prepared)
     root = f"{ws.root}/resumable_gbt/fit={TR.new_run_id()}"
     train = assembled.where(F.col("is_train"))

@@ -76,22 +76,22 @@ def _now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
-def prepare(spark: SparkSession, txns: DataFrame, target: str, seed: int = SPLIT_SEED,
+def prepare(spark: SparkSession, txns: DataFrame, target: str | None, seed: int = SPLIT_SEED,
             train_share: float = TRAIN_SHARE) -> DataFrame:
-    """Usable rows with their split side, written once as the table every fit of the run reads.
+    """Usable rows with their split side; written once when several fits of a run read them.
+
+    Without a ``target`` the rows stay a lazy scan (a job with a single fit
+    reads them directly; MLlib persists its own binned or instance data).
 
     The usability filter is applied before anything else so it reaches the
     Parquet scan; writing the table cuts the lineage, so a lost executor
-    re-reads files instead of recomputing the scan and hash. The table has at
-    least one file per task slot, so each fit uses every core.
+    re-reads files instead of recomputing the scan and hash.
     """
     rows = (txns.where(is_usable())
             .select("txn_id", *FEATURES, F.col(LABEL).cast("int").alias(LABEL),
                     hash_is_train("txn_id", seed, train_share).alias("is_train")))
-    slots = spark.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < slots:
-        # a small input read as few files would leave most cores idle in every fit
-        rows = rows.repartition(slots)
+    if target is None:
+        return rows
     rows.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
@@ -156,10 +156,12 @@ def write_scores_json(spark: SparkSession, root: str, run_id: int, result: dict,
     spark.createDataFrame(row, schema).coalesce(1).write.mode("overwrite").json(f"{root}/run_id={run_id}")
 
 
-def _start(spark: SparkSession, base_dir: str, with_digest: bool = False) -> tuple[Workspace, DataFrame, str | None]:
+def _start(spark: SparkSession, base_dir: str, with_digest: bool = False,
+           shared_by_fits: bool = False) -> tuple[Workspace, DataFrame, str | None]:
     ws = Workspace(spark, base_dir)
     txns = read_table(spark, base_dir, "card_txns")
-    prepared = prepare(spark, txns, ws.prepared_path(new_run_id()))
+    target = ws.prepared_path(new_run_id()) if shared_by_fits else None
+    prepared = prepare(spark, txns, target)
     return ws, prepared, (data_digest(txns) if with_digest else None)
 
 
@@ -191,7 +193,7 @@ def logistic_train_evaluate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def four_family_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     """All four families fitted on one shared split, read and split once, one ledger record each."""
-    ws, prepared, digest = _start(spark, base_dir, with_digest=True)
+    ws, prepared, digest = _start(spark, base_dir, with_digest=True, shared_by_fits=True)
     with ThreadPoolExecutor(max_workers=len(M.FAMILIES)) as pool:
         futures = [pool.submit(train_and_evaluate, spark, prepared, fam, ws, digest) for fam in M.FAMILIES]
         rows = [f.result()[1] for f in futures]
@@ -234,7 +236,7 @@ def fitted_model_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     Both models score the same rows in one pass: the loaded model is applied
     to the output of the saved one, so no join is needed to pair the scores.
     """
-    ws, prepared, _ = _start(spark, base_dir)
+    ws, prepared, _ = _start(spark, base_dir, shared_by_fits=True)
     out = []
     for fam, model in fit_families(prepared).items():
         path = f"{ws.root}/roundtrip/{fam}"
@@ -267,7 +269,7 @@ def bare_model_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def tree_feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each tree family's share of total impurity decrease per feature (averaged over trees)."""
-    _, prepared, _ = _start(spark, base_dir)
+    _, prepared, _ = _start(spark, base_dir, shared_by_fits=True)
     rows = []
     for fam, model in fit_families(prepared, ("dt", "rf", "gbt")).items():
         imp = model.stages[-1].featureImportances.toArray()
@@ -292,7 +294,7 @@ def logistic_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
 def family_holdout_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out ROC AUC of the four families, ties counting one half."""
     from txnscore.operators.ranking import roc_auc_exact
-    _, prepared, _ = _start(spark, base_dir)
+    _, prepared, _ = _start(spark, base_dir, shared_by_fits=True)
     test = prepared.where(~F.col("is_train"))
     scored = None
     for fam, model in fit_families(prepared).items():
