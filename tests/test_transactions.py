@@ -12,7 +12,7 @@ from txnscore.plans import transactions as TX
 from txnscore.plans import transactions_sql as SQL
 
 CASES = [
-    (TX.project_reference_columns, SQL.PROJECT_REFERENCE_COLUMNS),
+    (TX.project_card_columns, SQL.PROJECT_CARD_COLUMNS),
     (TX.feature_column_order, SQL.FEATURE_COLUMN_ORDER),
     (TX.labeled_feature_vectors, SQL.LABELED_FEATURE_VECTORS),
     (TX.hash_train_test_split, SQL.HASH_TRAIN_TEST_SPLIT),
@@ -57,8 +57,8 @@ def test_snapshot_rerun_replaces_only_its_dates(spark, odd_dir, tmp_path):
     rows = first.collect()
     dates = sorted({r.load_date for r in rows})
     one = spark.read.parquet(f"{odd_dir}/card_txns.parquet")
-    from txnscore.functions.columns import REFERENCE_COLUMNS, utc_date
-    day = one.select("txn_id", utc_date("loaded_at").alias("load_date"), *REFERENCE_COLUMNS) \
+    from txnscore.functions.columns import CARD_COLUMNS, utc_date
+    day = one.select("txn_id", utc_date("loaded_at").alias("load_date"), *CARD_COLUMNS) \
              .where(F.col("load_date") == F.lit(dates[0]))
     TX.write_snapshot(day, target)
     again = spark.read.parquet(target).select(*first.columns)

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 # The label column and the 30 feature columns of the card-fraud layout, in
 # table order; feature vectors use this order (position 0 is Time, 29 Amount).
+# CARD_COLUMNS is the 31-column layout every training job starts from.
 LABEL = "Class"
 FEATURES: list[str] = ["Time", *[f"V{i}" for i in range(1, 29)], "Amount"]
-REFERENCE_COLUMNS: list[str] = [*FEATURES, LABEL]
+CARD_COLUMNS: list[str] = [*FEATURES, LABEL]
 
 # Start of the transaction window, 2026-03-02 00:00:00 UTC, as Unix seconds.
 # The ``Time`` column counts seconds from this instant.

@@ -9,13 +9,13 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnscore.functions.columns import (FEATURES, LABEL, REFERENCE_COLUMNS, SPLIT_SEED, TRAIN_SHARE,
+from txnscore.functions.columns import (FEATURES, LABEL, CARD_COLUMNS, SPLIT_SEED, TRAIN_SHARE,
                                         hash_is_train, is_usable)
 
 BOOKKEEPING_COLUMNS = ("txn_id", "merchant_id", "loaded_at", "src_file")
 
 
-def project_columns(df: DataFrame, names: Sequence[str] = REFERENCE_COLUMNS) -> DataFrame:
+def project_columns(df: DataFrame, names: Sequence[str] = CARD_COLUMNS) -> DataFrame:
     """Keeps the named columns in the given order; a missing column is an analysis error."""
     return df.select(*[F.col(f"`{n}`") for n in names])
 

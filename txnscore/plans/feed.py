@@ -50,5 +50,10 @@ def feed_file_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def csv_ingest_inferred(spark: SparkSession, csv_dir: str) -> DataFrame:
-    """The original read of export files: header, inferred types, then the 31 named columns."""
+    """Spark's header-and-infer read of export files, narrowed to the 31 named columns.
+
+    Fields bind by position to the names of the first header Spark reads, so
+    files with another column order come out misaligned; the declared ingest
+    binds by name instead.
+    """
     return C.read_csv_files(spark, csv_dir)

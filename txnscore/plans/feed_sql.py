@@ -1,10 +1,10 @@
 """Reference SQL (DuckDB dialect) for the CSV export-line jobs."""
 
-from txnscore.functions.columns import LABEL, REFERENCE_COLUMNS
+from txnscore.functions.columns import LABEL, CARD_COLUMNS
 
 _NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_SORTED = "[" + ", ".join(f"'{n}'" for n in sorted(REFERENCE_COLUMNS)) + "]"
-_STANDARD = "[" + ", ".join(f"'{n}'" for n in REFERENCE_COLUMNS) + "]"
+_SORTED = "[" + ", ".join(f"'{n}'" for n in sorted(CARD_COLUMNS)) + "]"
+_STANDARD = "[" + ", ".join(f"'{n}'" for n in CARD_COLUMNS) + "]"
 
 # Lines with cleaned text and fields, each joined to its file's line-1 header.
 CLASSIFIED = rf"""
@@ -54,7 +54,7 @@ def _typed(n: str) -> str:
 
 
 CSV_INGEST_DECLARED = CLASSIFIED + f"""
-SELECT file_name, line_no, {", ".join(_typed(n) for n in REFERENCE_COLUMNS)}
+SELECT file_name, line_no, {", ".join(_typed(n) for n in CARD_COLUMNS)}
 FROM classified WHERE outcome = 'accepted'
 """
 

@@ -201,7 +201,7 @@ def four_family_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def logistic_in_sample_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The original logistic job: fit on the test split itself and score those same rows.
+    """In-sample logistic scores: fit on the test split itself and score those same rows.
 
     The features are assembled first and the classifier is saved alone,
     without its assembler; the scores are written labelled ``fit_rows``.
@@ -400,9 +400,9 @@ def scored_test_preview(spark: SparkSession, base_dir: str, n: int = 5) -> DataF
 def training_summary_parity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Logistic regression's own training summary beside the one-pass scores of the same fitted rows.
 
-    The original logistic job read its scores from the model's training
-    summary, which is lost when a model is saved and loaded; the library
-    computes them from a scoring pass instead. Both are reported per score so
+    A model's training summary holds these scores but is lost when the model
+    is saved and loaded; the library computes them from a scoring pass
+    instead. Both are reported per score so
     they can be compared (they must agree).
     """
     _, prepared, _ = _start(spark, base_dir)

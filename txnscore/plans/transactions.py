@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnscore.functions.columns import (LABEL, REFERENCE_COLUMNS, count_if, event_date, event_hour,
+from txnscore.functions.columns import (LABEL, CARD_COLUMNS, count_if, event_date, event_hour,
                                         hash_is_train, is_usable, utc_date)
 from txnscore.operators import prepare as PR
 from txnscore.operators import profile as PF
@@ -25,7 +25,7 @@ def _txns(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "card_txns")
 
 
-def project_reference_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+def project_card_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every row, copies kept, narrowed to Time, V1..V28, Amount, Class in that order."""
     return PR.project_columns(_txns(spark, base_dir))
 
@@ -64,15 +64,15 @@ def split_class_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def random_split_membership(spark: SparkSession, base_dir: str) -> DataFrame:
     """The seeded random 80/20 split of every row, for tables without a key."""
-    rows = _txns(spark, base_dir).select("txn_id", *REFERENCE_COLUMNS)
+    rows = _txns(spark, base_dir).select("txn_id", *CARD_COLUMNS)
     train, test = PR.random_split(rows)
     return (train.select("txn_id", F.lit("train").alias("part"))
             .unionByName(test.select("txn_id", F.lit("test").alias("part"))))
 
 
 def preview_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The first five rows by txn_id, in the reference layout."""
-    return PR.preview(_txns(spark, base_dir).select("txn_id", *REFERENCE_COLUMNS), 5, ["txn_id"])
+    """The first five rows by txn_id, in the card layout."""
+    return PR.preview(_txns(spark, base_dir).select("txn_id", *CARD_COLUMNS), 5, ["txn_id"])
 
 
 def feature_profile(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -166,10 +166,10 @@ def curated_txn_snapshot(spark: SparkSession, base_dir: str, out_dir: str | None
     present in the written rows and leaves other dates untouched.
     """
     target = out_dir or shared_path(spark, "curated", "txn_snapshot")
-    rows = _txns(spark, base_dir).select("txn_id", utc_date("loaded_at").alias("load_date"), *REFERENCE_COLUMNS)
+    rows = _txns(spark, base_dir).select("txn_id", utc_date("loaded_at").alias("load_date"), *CARD_COLUMNS)
     write_snapshot(rows, target)
     back = spark.read.parquet(target)
-    return back.select("txn_id", "load_date", *REFERENCE_COLUMNS)
+    return back.select("txn_id", "load_date", *CARD_COLUMNS)
 
 
 def write_snapshot(rows: DataFrame, target: str) -> None:

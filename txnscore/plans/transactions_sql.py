@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the transaction jobs, over tables named as stored."""
 
-from txnscore.functions.columns import FEATURES, REFERENCE_COLUMNS
+from txnscore.functions.columns import FEATURES, CARD_COLUMNS
 
 _Q = [f'"{c}"' for c in FEATURES]
 _ALL_FINITE = " AND ".join(f"coalesce(isfinite({c}), false)" for c in _Q)
@@ -8,9 +8,9 @@ _USABLE = f'"Class" IN (0, 1) AND {_ALL_FINITE}'
 _EVENT_TS = """(TIMESTAMP '2026-03-02 00:00:00' + to_microseconds(CAST(round("Time" * 1000000) AS BIGINT)))"""
 _IS_TRAIN = "(CAST('0x' || substr(md5('7:' || CAST(txn_id AS VARCHAR)), 1, 8) AS BIGINT) % 10000 < 8000)"
 _DISTINCT = "(SELECT * FROM card_txns QUALIFY row_number() OVER (PARTITION BY txn_id) = 1)"
-_REF = ", ".join(f'"{c}"' for c in REFERENCE_COLUMNS)
+_REF = ", ".join(f'"{c}"' for c in CARD_COLUMNS)
 
-PROJECT_REFERENCE_COLUMNS = f"SELECT {_REF} FROM card_txns"
+PROJECT_CARD_COLUMNS = f"SELECT {_REF} FROM card_txns"
 
 FEATURE_COLUMN_ORDER = " UNION ALL ".join(
     f"SELECT CAST({i} AS INTEGER) AS position, '{c}' AS name" for i, c in enumerate(FEATURES))

@@ -7,7 +7,7 @@ file. Cleaning and validation rules:
   outer white space; a line then empty is blank and skipped;
 * fields split on commas, are trimmed and lose one pair of enclosing double
   quotes;
-* line 1 is the header when its fields are exactly the 31 reference column
+* line 1 is the header when its fields are exactly the 31 card-layout column
   names in some order (case-sensitive); data fields bind by header position,
   so column order in a file never matters;
 * a non-blank line is rejected with the first reason that applies:
@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from txnscore.functions.columns import LABEL, REFERENCE_COLUMNS
+from txnscore.functions.columns import LABEL, CARD_COLUMNS
 from txnscore.operators.joins import join_small
 
 # A decimal number with optional sign, decimal point and exponent.
@@ -44,7 +44,7 @@ OUTER_SPACE = r"^\s+|\s+$"
 BYTE_ORDER_MARK = "\ufeff"
 
 DECLARED_SCHEMA = T.StructType(
-    [T.StructField(c, T.DoubleType()) for c in REFERENCE_COLUMNS[:-1]] + [T.StructField(LABEL, T.IntegerType())])
+    [T.StructField(c, T.DoubleType()) for c in CARD_COLUMNS[:-1]] + [T.StructField(LABEL, T.IntegerType())])
 
 
 def clean_line(line: str | Column = "line") -> Column:
@@ -77,10 +77,10 @@ def with_fields(lines: DataFrame) -> DataFrame:
             .withColumn("blank", F.col("_clean") == ""))
 
 
-def file_headers(lines: DataFrame, names: Sequence[str] = REFERENCE_COLUMNS) -> DataFrame:
+def file_headers(lines: DataFrame, names: Sequence[str] = CARD_COLUMNS) -> DataFrame:
     """One row per file: whether line 1 is a header, its fields, order, BOM, and each name's position.
 
-    ``positions`` holds, for each reference name in order, its 1-based place in
+    ``positions`` holds, for each layout name in order, its 1-based place in
     the header. The fields expression is referenced only a few times, so the
     optimizer never copies the string-splitting work into dozens of outputs.
     """
@@ -103,7 +103,7 @@ def _field(i: int) -> Column:
     return F.element_at(F.col("fields"), F.element_at(F.col("positions"), i + 1))
 
 
-def classify_lines(lines: DataFrame, names: Sequence[str] = REFERENCE_COLUMNS, label: str = LABEL) -> DataFrame:
+def classify_lines(lines: DataFrame, names: Sequence[str] = CARD_COLUMNS, label: str = LABEL) -> DataFrame:
     """Every line with its outcome: blank, header, accepted or rejected (with reason) and typed values.
 
     The reason and outcome are computed once per line in their own projection;
@@ -146,7 +146,7 @@ def classify_lines(lines: DataFrame, names: Sequence[str] = REFERENCE_COLUMNS, l
         *typed, "has_header", "standard_order", "has_bom")
 
 
-def typed_rows(classified: DataFrame, names: Sequence[str] = REFERENCE_COLUMNS) -> DataFrame:
+def typed_rows(classified: DataFrame, names: Sequence[str] = CARD_COLUMNS) -> DataFrame:
     """Accepted lines as typed rows (file_name, line_no, declared columns)."""
     return (classified.where(F.col("outcome") == "accepted")
             .select("file_name", "line_no", *[F.col(n).cast(DECLARED_SCHEMA[n].dataType) for n in names]))
@@ -170,7 +170,7 @@ def file_inventory(classified: DataFrame) -> DataFrame:
                  F.max("has_bom").alias("has_bom")))
 
 
-def inferred_types(lines: DataFrame, names: Sequence[str] = REFERENCE_COLUMNS) -> DataFrame:
+def inferred_types(lines: DataFrame, names: Sequence[str] = CARD_COLUMNS) -> DataFrame:
     """Per file with a header and per header column: the type header-based inference assigns.
 
     Values are the non-empty fields of data lines with exactly 31 fields
@@ -204,7 +204,7 @@ def inferred_types(lines: DataFrame, names: Sequence[str] = REFERENCE_COLUMNS) -
 
 
 def read_csv_files(spark, paths: str | list[str], schema: T.StructType | None = None,
-                   names: Sequence[str] = REFERENCE_COLUMNS) -> DataFrame:
+                   names: Sequence[str] = CARD_COLUMNS) -> DataFrame:
     """Spark's own CSV reader with a header: inferred types, or a declared schema checked against it.
 
     With a declared schema ``enforceSchema=False`` makes Spark check each
