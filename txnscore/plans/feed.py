@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from txnscore.sources import csv_feed as C
 from txnscore.sources.tables import read_table
 from txnscore.sources.versioned import write_new_version
-from txnscore.sources.workspace import shared_path
+from txnscore.sources.workspace import dataset_path
 
 
 def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def ingest_lines(lines: DataFrame, target: str) -> str:
 
 def csv_ingest_declared(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed rows of every accepted line, bound by header name; bad lines go to the quarantine table."""
-    folder = ingest_lines(_lines(spark, base_dir), out_dir or shared_path(spark, "feed", "ingested"))
+    folder = ingest_lines(_lines(spark, base_dir), out_dir or dataset_path(spark, base_dir, "feed", "ingested"))
     return C.typed_rows(spark.read.parquet(folder))
 
 

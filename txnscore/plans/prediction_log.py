@@ -13,7 +13,7 @@ from txnscore.functions.columns import LABEL, event_date
 from txnscore.operators import predictions as P
 from txnscore.operators import ranking as R
 from txnscore.sources.tables import read_table
-from txnscore.sources.workspace import shared_path
+from txnscore.sources.workspace import dataset_path
 
 REVIEW_QUEUE_SIZE = 100
 
@@ -126,7 +126,7 @@ def run_metrics_json_export(spark: SparkSession, base_dir: str, out_dir: str | N
     metrics = run_weighted_metrics(spark, base_dir).cache()
     js = F.to_json(F.struct("accuracy", "precision", "recall", "f1"))
     out = metrics.withColumn("metrics_json", js)
-    target = out_dir or shared_path(spark, "scores", "by_run")
+    target = out_dir or dataset_path(spark, base_dir, "scores", "by_run")
     (out.select("run_id", "accuracy", "precision", "recall", "f1")
      .repartition("run_id")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -143,7 +143,7 @@ def prediction_log_compaction(spark: SparkSession, base_dir: str, log_dir: str |
     """
     from txnscore.sources.versioned import write_new_version
     compacted = P.latest_scorings(read_table(spark, base_dir, "txn_scores"))
-    target = log_dir or shared_path(spark, "prediction_log", "compacted")
+    target = log_dir or dataset_path(spark, base_dir, "prediction_log", "compacted")
     v = write_new_version(compacted, target)
     return spark.read.parquet(f"{target.rstrip('/')}/version={v}").select(
         "run_id", "txn_id", "probability", "prediction", "scored_at", "n_logged")

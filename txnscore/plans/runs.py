@@ -10,7 +10,7 @@ from txnscore.operators import ledger as L
 from txnscore.plans.prediction_log import run_weighted_metrics
 from txnscore.sources.tables import read_table
 from txnscore.sources.versioned import path_exists, upsert, write_new_version
-from txnscore.sources.workspace import shared_path
+from txnscore.sources.workspace import dataset_path
 
 
 def _runs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ def score_history(spark: SparkSession, base_dir: str, history_dir: str | None =
     it (by run_id) are never rewritten.
     """
     hist = score_history_rows(spark, base_dir)
-    target = history_dir or shared_path(spark, "ledger", "score_history")
+    target = history_dir or dataset_path(spark, base_dir, "ledger", "score_history")
     new = hist
     if path_exists(spark, target):
         new = hist.join(spark.read.parquet(target).select("run_id"), "run_id", "left_anti")
@@ -71,7 +71,7 @@ def backfill_run_scores(spark: SparkSession, base_dir: str, ledger_dir: str | No
     """
     computed = run_weighted_metrics(spark, base_dir).where(F.col("n") > 0)
     rows = L.backfill_scores(_runs(spark, base_dir), computed)
-    target = ledger_dir or shared_path(spark, "ledger", "runs_current")
+    target = ledger_dir or dataset_path(spark, base_dir, "ledger", "runs_current")
     upsert(rows, target, ["run_id"])
     return rows
 
@@ -95,7 +95,7 @@ def model_registry_view(spark: SparkSession, base_dir: str) -> DataFrame:
 def artifact_manifest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per saved model folder: content digest, total bytes and file count, stored as version pointers."""
     m = A.manifest(_files(spark, base_dir))
-    target = out_dir or shared_path(spark, "versions", "artifact_manifest")
+    target = out_dir or dataset_path(spark, base_dir, "versions", "artifact_manifest")
     v = write_new_version(m, target)
     return spark.read.parquet(f"{target.rstrip('/')}/version={v}")
 

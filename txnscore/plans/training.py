@@ -11,7 +11,6 @@ model folder per family, replacing the family's previous folder.
 
 from __future__ import annotations
 
-import hashlib
 import threading
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -28,7 +27,7 @@ from txnscore.operators.evaluation import binary_scores
 from txnscore.operators.versions import fingerprint
 from txnscore.sources.tables import read_table
 from txnscore.sources.versioned import path_exists
-from txnscore.sources.workspace import shared_path
+from txnscore.sources.workspace import dataset_path
 
 RESULT_SCHEMA = T.StructType([
     T.StructField("family", T.StringType()), T.StructField("n_train", T.LongType()),
@@ -54,9 +53,8 @@ class Workspace:
     """Where one dataset's training outputs live under the shared folder."""
 
     def __init__(self, spark: SparkSession, base_dir: str):
-        key = hashlib.md5(base_dir.rstrip("/").encode()).hexdigest()[:12]
         self.spark = spark
-        self.root = shared_path(spark, "training", key)
+        self.root = dataset_path(spark, base_dir, "training")
         self.ledger = f"{self.root}/ledger"
         self.scores = f"{self.root}/scores"
         self.prediction_log = f"{self.root}/prediction_log"

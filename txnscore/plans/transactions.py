@@ -15,7 +15,7 @@ from txnscore.operators import quality as Q
 from txnscore.operators import versions as V
 from txnscore.sources.tables import read_table
 from txnscore.sources.versioned import write_new_version
-from txnscore.sources.workspace import shared_path
+from txnscore.sources.workspace import dataset_path
 
 # The recorded state compared by ``input_changes``: rows landed before 2026-03-03 12:00:00 UTC.
 RECORDED_STATE_CUTOFF_EPOCH = 1772539200
@@ -140,7 +140,7 @@ def unusable_txn_quarantine(spark: SparkSession, base_dir: str, out_dir: str | N
     ``status=usable`` the table training reads. Returns the quarantined
     rows' (txn_id, reason, bad_column) read back from the written table.
     """
-    target = out_dir or shared_path(spark, "curated", "txn_screened")
+    target = out_dir or dataset_path(spark, base_dir, "curated", "txn_screened")
     classified = Q.classify_rows(_txns(spark, base_dir))
     v = write_new_version(
         classified.withColumn("status", F.when(F.col("reason").isNull(), "usable").otherwise("unusable")),
@@ -165,7 +165,7 @@ def curated_txn_snapshot(spark: SparkSession, base_dir: str, out_dir: str | None
     Dynamic partition overwrite replaces exactly the load_date partitions
     present in the written rows and leaves other dates untouched.
     """
-    target = out_dir or shared_path(spark, "curated", "txn_snapshot")
+    target = out_dir or dataset_path(spark, base_dir, "curated", "txn_snapshot")
     rows = _txns(spark, base_dir).select("txn_id", utc_date("loaded_at").alias("load_date"), *CARD_COLUMNS)
     write_snapshot(rows, target)
     back = spark.read.parquet(target)
@@ -188,7 +188,7 @@ def dataset_fingerprint(spark: SparkSession, base_dir: str, out_dir: str | None
     """Row count and content digest per UTC load date, stored with the time they were taken."""
     t = _txns(spark, base_dir)
     fp = V.fingerprint(t, by=utc_date("loaded_at"), by_name="load_date")
-    target = out_dir or shared_path(spark, "versions", "fingerprints")
+    target = out_dir or dataset_path(spark, base_dir, "versions", "fingerprints")
     taken = datetime.now(timezone.utc).replace(tzinfo=None)
     (fp.withColumn("table", F.lit("card_txns")).withColumn("taken_at", F.lit(taken).cast("timestamp"))
      .write.mode("append").parquet(target))
@@ -205,7 +205,7 @@ def input_changes(spark: SparkSession, base_dir: str, out_dir: str | None = None
     t = _txns(spark, base_dir)
     recorded = F.unix_micros("loaded_at") < F.lit(RECORDED_STATE_CUTOFF_EPOCH * 1_000_000)
     ch = V.state_changes(t, event_hour("Time"), "event_hour", recorded).cache()
-    target = out_dir or shared_path(spark, "versions", "hour_fingerprints")
+    target = out_dir or dataset_path(spark, base_dir, "versions", "hour_fingerprints")
     write_new_version(ch.select("event_hour", F.col("n_current").alias("n_rows"),
                                 F.col("current_digest").alias("digest")), target)
     return ch.select("event_hour", "n_recorded", "n_current", V.change_status().alias("status"))

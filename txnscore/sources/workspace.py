@@ -8,6 +8,7 @@ executor and a restarted driver must see the same files.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -47,3 +48,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def shared_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared folder, e.g. ``shared_path(spark, "ledger", "runs")``."""
     return "/".join([shared_root(spark), "txnscore", *[p.strip("/") for p in parts]])
+
+
+def dataset_key(base_dir: str) -> str:
+    """A short stable key of an input folder, so each dataset's outputs live apart."""
+    return hashlib.md5(base_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
+def dataset_path(spark: SparkSession, base_dir: str, *parts: str) -> str:
+    """A path below the shared folder that belongs to the dataset in ``base_dir``."""
+    return shared_path(spark, "datasets", dataset_key(base_dir), *parts)
