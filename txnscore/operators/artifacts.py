@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnscore.operators.joins import join_small
+
 SUCCESS_MARKER = "metadata/_SUCCESS"
 METADATA_PART = "metadata/part-00000"
 
@@ -37,12 +39,14 @@ def path_prefixes(path: str | Column = "path") -> Column:
 def files_under(files: DataFrame, folders: DataFrame, folder_col: str = "model_path") -> DataFrame:
     """Files whose path starts with ``<folder>/``, as an equi-join on the paths' prefixes.
 
-    Each file is expanded to its few path prefixes, so matching a folder is a
-    hash join rather than a comparison of every file with every folder.
+    Each file is expanded to its few path prefixes, so matching a folder is an
+    equi-join rather than a comparison of every file with every folder.
     """
     expanded = files.select("*", F.explode(path_prefixes("path")).alias("_prefix"))
     f = folders.withColumnRenamed(folder_col, "_prefix")
-    j = expanded.join(f, "_prefix")
+    # a short prefix such as "models" is shared by every file: broadcasting the
+    # (size-checked) folder list keeps that hot key out of a shuffle
+    j = join_small(expanded, f, ["_prefix"])
     return (j.withColumn(folder_col, F.col("_prefix"))
             .withColumn("rel", F.expr("substring(path, length(_prefix) + 2)"))
             .drop("_prefix"))
