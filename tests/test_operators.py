@@ -7,7 +7,6 @@ import random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from txnscore.functions.columns import FEATURES
 from txnscore.operators import ranking as R

@@ -91,11 +91,6 @@ def utc_date(ts: str | Column) -> Column:
         F.floor(F.unix_micros(col(ts)) / F.lit(SECONDS_PER_DAY * 1_000_000)).cast("int"))
 
 
-def seconds_between(later: str | Column, earlier: str | Column) -> Column:
-    """``later - earlier`` in seconds, with microsecond fraction."""
-    return (F.unix_micros(col(later)) - F.unix_micros(col(earlier))) / F.lit(1_000_000.0)
-
-
 def flag_counts(label: str | Column, flagged: Column) -> list[Column]:
     """tp, fp, fn, tn sums with class 1 positive and ``flagged`` the prediction."""
     pos = col(label) == 1

@@ -19,10 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnscore.functions.columns import LABEL, count_if, event_date, flag_counts
-
-PAIR_KEYS = ["run_id", "txn_id"]
-
+from txnscore.functions.columns import LABEL, count_if, flag_counts
 
 def latest_scorings(scores: DataFrame) -> DataFrame:
     """One row per (run_id, txn_id): its latest scoring and how many rows logged it.
@@ -165,7 +162,3 @@ def class_metrics(counts: DataFrame, group: list[str] | tuple[str, ...] = ("run_
         F.when(F.col("predicted") > 0, F.col("tp") / F.col("predicted")).otherwise(0.0).alias("precision"),
         F.when(F.col("support") > 0, F.col("tp") / F.col("support")).alias("recall"),
         (2 * F.col("tp") / (F.col("support") + F.col("predicted"))).alias("f1"))
-
-
-def with_event_date(pairs: DataFrame) -> DataFrame:
-    return pairs.withColumn("event_date", event_date("Time"))
