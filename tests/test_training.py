@@ -160,3 +160,11 @@ def test_scored_test_preview(spark, sf0001):
 def test_training_summary_parity(spark, sf0001):
     for r in TR.training_summary_parity(spark, sf0001).collect():
         assert math.isclose(r.model_summary, r.one_pass, rel_tol=1e-12, abs_tol=1e-12), r
+
+
+def test_quality_floors_on_ranking_and_fraud_recall(spark, sf001):
+    """Floors on what matters under class imbalance: ranking quality and fraud recall, not accuracy."""
+    auc = {r.family: r.auc for r in TR.family_holdout_ranking(spark, sf001).collect()}
+    assert auc["gbt"] >= 0.9 and auc["lr"] >= 0.9
+    r = TR.gbt_train_evaluate(spark, sf001).collect()[0]
+    assert r.tp / (r.tp + r.fn) >= 0.5

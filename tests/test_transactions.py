@@ -139,3 +139,13 @@ def test_fingerprint_laws(spark, odd_dir, tmp_path):
     assert len(s) == 2
     stored = spark.read.parquet(str(tmp_path / "fp"))
     assert {"load_date", "n_rows", "digest", "taken_at"} <= set(stored.columns)
+
+
+def test_hash_split_ignores_partitioning(spark, sf001):
+    from txnscore.functions.columns import hash_is_train
+    t = spark.read.parquet(f"{sf001}/card_txns.parquet")
+    a = {r.txn_id: r.s for r in t.select("txn_id", hash_is_train("txn_id").alias("s")).collect()}
+    b = {r.txn_id: r.s for r in t.repartition(7).sortWithinPartitions("V2")
+         .select("txn_id", hash_is_train("txn_id").alias("s")).collect()}
+    assert a == b
+    assert abs(sum(a.values()) / len(a) - 0.8) < 0.05
