@@ -109,9 +109,15 @@ def reconcile(files: DataFrame, current: DataFrame, named: DataFrame) -> DataFra
 
 
 def folder_diff(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
-    """File-by-file comparison of two folder listings (keys + rel + content): added, removed, changed, same."""
-    o = old.select(*keys, "rel", F.col("content").alias("_old"))
-    n = new.select(*keys, "rel", F.col("content").alias("_new"))
+    """File-by-file comparison of two folder listings (keys + rel + content): added, removed, changed, same.
+
+    Each file is reduced to its length and MD5 before the join, so only a few
+    bytes per file are shuffled, not the file contents.
+    """
+    def digest(c):
+        return F.concat_ws(":", F.length(c).cast("string"), F.md5(c))
+    o = old.select(*keys, "rel", digest(F.col("content")).alias("_old"))
+    n = new.select(*keys, "rel", digest(F.col("content")).alias("_new"))
     j = o.join(n, [*keys, "rel"], "full_outer")
     change = (F.when(F.col("_old").isNull(), F.lit("added"))
               .when(F.col("_new").isNull(), F.lit("removed"))
