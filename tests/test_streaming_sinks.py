@@ -33,3 +33,24 @@ def test_feed_stream_any_stop_point(spark, sf0001, tmp_path):
             S.ingest_feed_stream(spark, src, out, ckpt, files_per_batch=1)
         got = sorted(tuple(r) for r in S.ingested_rows(spark, out).collect())
         assert got == want
+
+
+def test_confusion_stream_replaces_rescored_pairs(spark, tmp_path):
+    from datetime import datetime
+    # made-up prediction-log rows for the test
+    schema = "run_id bigint, txn_id bigint, probability double, prediction double, scored_at timestamp"
+    t1, t2 = datetime(2026, 3, 5, 1), datetime(2026, 3, 5, 2)
+    wave1 = [(1, 1, 0.2, 0.0, t1), (1, 2, None, 1.0, t1), (1, 2, 0.3, 0.0, t1), (1, 3, 0.9, 1.0, t1),
+             (1, 4, 0.7, 1.0, t1), (2, 1, 0.6, 1.0, t1)]
+    wave2 = [(1, 1, 0.8, 1.0, t2), (1, 4, 0.1, None, t2), (2, 1, 0.6, 1.0, t1)]
+    labels = spark.createDataFrame([(1, 1), (2, 0), (4, 0)], "txn_id bigint, Class int")
+    src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    expected = [
+        {(1, 0, 0.0): 1, (1, 1, 0.0): 1, (1, 0, 1.0): 1, (2, 1, 1.0): 1},
+        {(1, 0, 0.0): 1, (1, 1, 1.0): 1, (2, 1, 1.0): 1},
+    ]
+    for rows, want in zip((wave1, wave2), expected):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(src)
+        S.confusion_counts_stream(spark, src, spark.read.parquet(src).schema, labels, out, ckpt)
+        got = {(r.run_id, r.label, r.prediction): r.n for r in S.current_counts(spark, out).collect()}
+        assert got == want

@@ -22,7 +22,6 @@ from pyspark.sql import types as T
 
 from txnscore.functions.columns import FEATURES, LABEL, event_hour, is_finite, is_usable
 from txnscore.operators import models as M
-from txnscore.operators.predictions import confusion_counts
 from txnscore.sources import csv_feed as C
 from txnscore.sources.versioned import path_exists
 
@@ -124,33 +123,95 @@ def latest_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
     return snaps.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
 
 
-def pair_updates_stream(spark: SparkSession, source_dir: str, schema: T.StructType, out_dir: str,
-                        checkpoint_dir: str, files_per_batch: int = 1) -> None:
-    """Keeps the latest scoring of every (run, transaction) pair as prediction-log rows stream in.
+PAIR_CHANGE_SCHEMA = ("run_id long, txn_id long, old_prediction double, new_prediction double, "
+                      "had_old boolean")
+PAIR_STATE_SCHEMA = "scored_at long, probability double, prediction double"
 
-    The streaming aggregation's state holds each pair's latest scoring (ties:
-    higher probability, then higher prediction); every batch writes the pairs
-    it changed, so re-scored pairs replace their earlier rows.
+
+def _rank(value):
+    """Sort key of a nullable double: NULL lowest, NaN highest (Spark's ordering)."""
+    if value is None:
+        return (0, 0.0)
+    return (1, float("inf")) if value != value else (1, value)
+
+
+def _latest_scoring(key, frames, state):
+    """Per (run_id, txn_id): keep the latest scoring in state; emit (old, new) prediction when it changes.
+
+    Pandas turns NULL doubles into NaN, so the null flags travel as their own
+    columns and NULL is restored before comparing.
     """
+    import pandas as pd
+
+    best = tuple(state.get) if state.exists else None
+    old = best
+    for pdf in frames:
+        cols = zip(pdf["ts"], pdf["probability"], pdf["p_null"], pdf["prediction"], pdf["y_null"])
+        for ts, prob, p_null, pred, y_null in cols:
+            cand = (int(ts), None if p_null else float(prob), None if y_null else float(pred))
+            if best is None or (cand[0], _rank(cand[1]), _rank(cand[2])) > (best[0], _rank(best[1]), _rank(best[2])):
+                best = cand
+    if best is not None and best != old:
+        state.update(best)
+        yield pd.DataFrame({"run_id": [key[0]], "txn_id": [key[1]],
+                            "old_prediction": [None if old is None else old[2]],
+                            "new_prediction": [best[2]], "had_old": [old is not None]})
+
+
+def confusion_counts_stream(spark: SparkSession, source_dir: str, schema: T.StructType, labels: DataFrame,
+                            out_dir: str, checkpoint_dir: str, files_per_batch: int = 1) -> None:
+    """Keeps each run's confusion counts current as prediction-log rows stream in.
+
+    A stateful operator keyed by (run_id, txn_id) holds each pair's latest
+    scoring (ties: higher probability, then higher prediction) and emits the
+    old and new prediction whenever a row replaces it. Every micro-batch turns
+    those changes into -1/+1 deltas of (run, label, prediction) cells, using
+    the fixed label table (txn_id, Class), and writes the previous counts
+    plus its deltas as the batch's snapshot, so the work per batch grows with
+    the batch, not with the log.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
               .parquet(source_dir))
-    latest = (stream.groupBy("run_id", "txn_id")
-              .agg(F.max(F.struct("scored_at", "probability", "prediction")).alias("s"))
-              .select("run_id", "txn_id", "s.scored_at", "s.probability", "s.prediction"))
-    _run(latest.writeStream.outputMode("update").foreachBatch(_batch_writer(out_dir, lambda b: b)),
-         checkpoint_dir)
+    rows = stream.select("run_id", "txn_id", F.unix_micros("scored_at").alias("ts"),
+                         "probability", F.col("probability").isNull().alias("p_null"),
+                         "prediction", F.col("prediction").isNull().alias("y_null"))
+    changes = (rows.groupBy("run_id", "txn_id")
+               .applyInPandasWithState(_latest_scoring, PAIR_CHANGE_SCHEMA, PAIR_STATE_SCHEMA, "append",
+                                       GroupStateTimeout.NoTimeout))
+    root = out_dir.rstrip("/")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        target = f"{root}/batch_id={batch_id}"
+        if path_exists(batch.sparkSession, f"{target}/_SUCCESS"):
+            return
+        labelled = batch.join(labels, "txn_id").where(F.col(LABEL).isNotNull())
+
+        def cell(pred, dn):
+            return F.struct(F.col(LABEL).cast("int").alias("label"), pred.alias("prediction"),
+                            F.lit(dn).cast("long").alias("dn"))
+
+        parts = F.array(F.when(F.col("had_old") & F.col("old_prediction").isNotNull(), cell(F.col("old_prediction"), -1)),
+                        F.when(F.col("new_prediction").isNotNull(), cell(F.col("new_prediction"), 1)))
+        deltas = (labelled.select("run_id", F.explode(parts).alias("c")).where(F.col("c").isNotNull())
+                  .select("run_id", "c.label", "c.prediction", F.col("c.dn").alias("n")))
+        prev = _previous_snapshot(batch.sparkSession, root, batch_id)
+        merged = deltas if prev is None else prev.select("run_id", "label", "prediction", "n").unionByName(deltas)
+        counts = (merged.groupBy("run_id", "label", "prediction").agg(F.sum("n").alias("n"))
+                  .where(F.col("n") != 0))
+        counts.write.mode("overwrite").parquet(target)
+
+    _run(changes.writeStream.outputMode("append").foreachBatch(write), checkpoint_dir)
 
 
-def current_pairs(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Each pair's value from the newest batch that changed it."""
-    u = spark.read.parquet(out_dir)
-    return (u.groupBy("run_id", "txn_id")
-            .agg(F.max_by(F.struct("probability", "prediction"), "batch_id").alias("v"))
-            .select("run_id", "txn_id", "v.probability", "v.prediction"))
+def _previous_snapshot(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
+    for b in range(batch_id - 1, -1, -1):
+        path = f"{root}/batch_id={b}"
+        if path_exists(spark, f"{path}/_SUCCESS"):
+            return spark.read.parquet(path)
+    return None
 
 
-def current_confusion_counts(spark: SparkSession, out_dir: str, labels: DataFrame) -> DataFrame:
-    """Confusion counts over the current pairs, labelled from a fixed label table (txn_id, Class)."""
-    pairs = current_pairs(spark, out_dir).join(labels, "txn_id")
-    ev = pairs.where(F.col(LABEL).isNotNull() & F.col("prediction").isNotNull())
-    return confusion_counts(ev)
+def current_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The confusion counts as of the newest committed batch."""
+    return latest_snapshot(spark, out_dir).select("run_id", "label", "prediction", "n")
