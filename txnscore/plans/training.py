@@ -17,6 +17,8 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +26,8 @@ from pyspark.sql import types as T
 from txnscore.functions.columns import FEATURES, LABEL, SPLIT_SEED, TRAIN_SHARE, count_if, hash_is_train, is_usable
 from txnscore.operators import models as M
 from txnscore.operators.evaluation import binary_scores
+from txnscore.operators.prepare import feature_pipeline, preview
+from txnscore.operators.ranking import roc_auc_exact
 from txnscore.operators.versions import fingerprint
 from txnscore.sources.tables import read_table
 from txnscore.sources.versioned import path_exists
@@ -204,7 +208,6 @@ def logistic_in_sample_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     The features are assembled first and the classifier is saved alone,
     without its assembler; the scores are written labelled ``fit_rows``.
     """
-    from txnscore.operators.prepare import feature_pipeline
     ws, prepared, _ = _start(spark, base_dir)
     rows = feature_pipeline(prepared.where(F.col("is_train")), prepared.where(~F.col("is_train")))
     lr = M.classifier("lr").fit(rows)
@@ -250,7 +253,6 @@ def fitted_model_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def bare_model_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fits logistic regression on assembled test rows, saves it alone and reloads it as a bare model."""
-    from pyspark.ml.classification import LogisticRegressionModel
     ws, prepared, _ = _start(spark, base_dir)
     rows = M.assembler().transform(prepared.where(~F.col("is_train")))
     lr = M.classifier("lr").fit(rows)
@@ -291,7 +293,6 @@ def logistic_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def family_holdout_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out ROC AUC of the four families, ties counting one half."""
-    from txnscore.operators.ranking import roc_auc_exact
     _, prepared, _ = _start(spark, base_dir, shared_by_fits=True)
     test = prepared.where(~F.col("is_train"))
     scored = None
@@ -384,8 +385,6 @@ def scored_test_preview(spark: SparkSession, base_dir: str, n: int = 5) -> DataF
     limit is a distributed top-n, and the feature vector is returned as an
     array so any engine can read it.
     """
-    from pyspark.ml.functions import vector_to_array
-    from txnscore.operators.prepare import preview
     model = PipelineModel.load(saved_model_path(spark, base_dir, "gbt"))
     txns = read_table(spark, base_dir, "card_txns")
     test = txns.where(is_usable() & ~hash_is_train("txn_id")).select("txn_id", *FEATURES, LABEL)
