@@ -34,9 +34,11 @@ def spark(scratch_dir):
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.driver.memory", "8g")
-               .config("spark.checkpoint.dir", f"{scratch_dir}/shared")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
+    if not session.sparkContext.getConf().get("spark.checkpoint.dir", None):
+        # only when the installation names no shared folder
+        session.sparkContext.setCheckpointDir(f"{scratch_dir}/shared")
     yield session
     session.stop()
 
