@@ -282,3 +282,12 @@ def test_declared_csv_read_checks_header_names(spark, tmp_path):
         read_csv_files(spark, str(bad), schema, names).collect()
     inferred = read_csv_files(spark, str(good), None, names)
     assert dict(inferred.dtypes) == {"a": "double", "b": "int", "Class": "int"}
+
+
+def test_correlation_with_one_varying_feature(spark):
+    rows = [(i, *[float(i) if c == "V1" else 3.0 for c in FEATURES], i % 2) for i in range(10)]
+    schema = "txn_id bigint, " + ", ".join(f"{c} double" for c in FEATURES) + ", Class int"
+    out = {(r.feature_a, r.feature_b): r.correlation
+           for r in feature_correlation_matrix(spark.createDataFrame(rows, schema)).collect()}
+    assert out[("V1", "V1")] == 1.0
+    assert all(v is None for k, v in out.items() if k != ("V1", "V1"))

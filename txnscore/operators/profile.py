@@ -97,23 +97,29 @@ def feature_correlation_matrix(txns: DataFrame, features: Sequence[str] = FEATUR
     """Pairwise Pearson correlation of all features (both orders, diagonal included).
 
     The distinct usable rows are deduplicated once and kept (memory and
-    disk); one aggregate gives the features' variances, and MLlib's
-    ``Correlation`` computes the k x k matrix with a distributed
-    tree-aggregation of the Gram matrix. Only k x k numbers reach the driver.
-    A zero-variance feature has NULL correlations, its diagonal included.
+    disk); MLlib's ``Correlation`` computes the k x k matrix with a
+    distributed tree-aggregation of the Gram matrix, and only k x k numbers
+    reach the driver. A zero-variance feature has NULL correlations, its
+    diagonal included; variances are computed separately only when fewer
+    than two features vary.
     """
     d = usable_distinct(txns, features, label).persist(StorageLevel.MEMORY_AND_DISK)
     spark = txns.sparkSession
     schema = "feature_a string, feature_b string, correlation double"
     k = len(features)
     try:
-        var = d.agg(F.count(F.lit(1)).alias("n"),
-                    *[F.var_samp(c).alias(f"v{i}") for i, c in enumerate(features)]).collect()[0]
-        if var["n"] == 0:
+        if not d.take(1):
             return spark.createDataFrame([(a, b, None) for a in features for b in features], schema)
-        varying = [bool(var[f"v{i}"]) and var[f"v{i}"] > 0 for i in range(k)]
         vec = VectorAssembler(inputCols=list(features), outputCol="_v").transform(d).select("_v")
         m = Correlation.corr(vec, "_v", "pearson").head()[0].toArray()
+        # with two or more varying features, a feature varies exactly when it has
+        # a defined correlation with some other feature; otherwise ask directly
+        defined = [any(m[i][j] == m[i][j] for j in range(k) if j != i) for i in range(k)]
+        if sum(defined) >= 2:
+            varying = defined
+        else:
+            var = d.agg(*[F.var_samp(c).alias(f"v{i}") for i, c in enumerate(features)]).collect()[0]
+            varying = [var[f"v{i}"] is not None and var[f"v{i}"] > 0 for i in range(k)]
     finally:
         d.unpersist()
     out = []
