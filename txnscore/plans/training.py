@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import threading
 import time
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
@@ -123,18 +124,23 @@ def _params(family: str, seed: int) -> dict[str, str]:
 
 
 def train_and_evaluate(spark: SparkSession, prepared: DataFrame, family: str, ws: Workspace,
-                       digest: str, seed: int = SPLIT_SEED) -> tuple[PipelineModel, dict]:
+                       digest: str | Callable[[], str], seed: int = SPLIT_SEED) -> tuple[PipelineModel, dict]:
     """Fits one family on the train side, scores the test side and records everything.
 
-    Returns the fitted model and the result row (as a dict).
+    The fit starts first, as its own Spark jobs; the data digest (when given
+    as a function) and the ``started`` ledger record are produced while it
+    runs. Returns the fitted model and the result row (as a dict).
     """
     run_id = new_run_id()
     params = _params(family, seed)
-    append_run_record(spark, ws.ledger, run_id=run_id, family=family, status="started", recorded_at=_now(),
-                      params=params, data_digest=digest, scored_on="holdout")
     train = prepared.where(F.col("is_train"))
     test = prepared.where(~F.col("is_train"))
-    model = M.fit_pipeline(family, train, seed=seed)
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        fitting = pool.submit(M.fit_pipeline, family, train, seed=seed)
+        digest = digest() if callable(digest) else digest
+        append_run_record(spark, ws.ledger, run_id=run_id, family=family, status="started", recorded_at=_now(),
+                          params=params, data_digest=digest, scored_on="holdout")
+        model = fitting.result()
     path = ws.model_path(family)
     model.write().overwrite().save(path)
     scored = M.score(model, test)
@@ -158,18 +164,17 @@ def write_scores_json(spark: SparkSession, root: str, run_id: int, result: dict,
     spark.createDataFrame(row, schema).coalesce(1).write.mode("overwrite").json(f"{root}/run_id={run_id}")
 
 
-def _start(spark: SparkSession, base_dir: str, with_digest: bool = False,
-           shared_by_fits: bool = False) -> tuple[Workspace, DataFrame, str | None]:
+def _start(spark: SparkSession, base_dir: str, shared_by_fits: bool = False) -> tuple[Workspace, DataFrame]:
     ws = Workspace(spark, base_dir)
     txns = read_table(spark, base_dir, "card_txns")
     target = ws.prepared_path(new_run_id()) if shared_by_fits else None
-    prepared = prepare(spark, txns, target)
-    return ws, prepared, (data_digest(txns) if with_digest else None)
+    return ws, prepare(spark, txns, target)
 
 
 def _one_family(spark: SparkSession, base_dir: str, family: str) -> DataFrame:
-    ws, prepared, digest = _start(spark, base_dir, with_digest=True)
-    _, result = train_and_evaluate(spark, prepared, family, ws, digest)
+    ws, prepared = _start(spark, base_dir)
+    txns = read_table(spark, base_dir, "card_txns")
+    _, result = train_and_evaluate(spark, prepared, family, ws, lambda: data_digest(txns))
     return spark.createDataFrame([result], RESULT_SCHEMA)
 
 
@@ -195,9 +200,12 @@ def logistic_train_evaluate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def four_family_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     """All four families fitted on one shared split, read and split once, one ledger record each."""
-    ws, prepared, digest = _start(spark, base_dir, with_digest=True, shared_by_fits=True)
-    with ThreadPoolExecutor(max_workers=len(M.FAMILIES)) as pool:
-        futures = [pool.submit(train_and_evaluate, spark, prepared, fam, ws, digest) for fam in M.FAMILIES]
+    ws, prepared = _start(spark, base_dir, shared_by_fits=True)
+    txns = read_table(spark, base_dir, "card_txns")
+    with ThreadPoolExecutor(max_workers=len(M.FAMILIES) + 1) as pool:
+        digest = pool.submit(data_digest, txns)
+        futures = [pool.submit(train_and_evaluate, spark, prepared, fam, ws, digest.result)
+                   for fam in M.FAMILIES]
         rows = [f.result()[1] for f in futures]
     return spark.createDataFrame(rows, RESULT_SCHEMA)
 
@@ -208,7 +216,7 @@ def logistic_in_sample_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     The features are assembled first and the classifier is saved alone,
     without its assembler; the scores are written labelled ``fit_rows``.
     """
-    ws, prepared, _ = _start(spark, base_dir)
+    ws, prepared = _start(spark, base_dir)
     rows = feature_pipeline(prepared.where(F.col("is_train")), prepared.where(~F.col("is_train")))
     lr = M.classifier("lr").fit(rows)
     lr.write().overwrite().save(f"{ws.root}/models/lr_bare")
@@ -237,7 +245,7 @@ def fitted_model_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     Both models score the same rows in one pass: the loaded model is applied
     to the output of the saved one, so no join is needed to pair the scores.
     """
-    ws, prepared, _ = _start(spark, base_dir, shared_by_fits=True)
+    ws, prepared = _start(spark, base_dir, shared_by_fits=True)
     out = []
     for fam, model in fit_families(prepared).items():
         path = f"{ws.root}/roundtrip/{fam}"
@@ -253,7 +261,7 @@ def fitted_model_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def bare_model_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fits logistic regression on assembled test rows, saves it alone and reloads it as a bare model."""
-    ws, prepared, _ = _start(spark, base_dir)
+    ws, prepared = _start(spark, base_dir)
     rows = M.assembler().transform(prepared.where(~F.col("is_train")))
     lr = M.classifier("lr").fit(rows)
     path = f"{ws.root}/models/lr_bare_roundtrip"
@@ -269,7 +277,7 @@ def bare_model_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def tree_feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each tree family's share of total impurity decrease per feature (averaged over trees)."""
-    _, prepared, _ = _start(spark, base_dir, shared_by_fits=True)
+    _, prepared = _start(spark, base_dir, shared_by_fits=True)
     rows = []
     for fam, model in fit_families(prepared, ("dt", "rf", "gbt")).items():
         imp = model.stages[-1].featureImportances.toArray()
@@ -284,7 +292,7 @@ def logistic_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
     position (NULL for the intercept). Coefficients are on the original,
     unscaled feature units.
     """
-    _, prepared, _ = _start(spark, base_dir)
+    _, prepared = _start(spark, base_dir)
     lr = fit_families(prepared, ("lr",))["lr"].stages[-1]
     rows = [("intercept", None, float(lr.intercept))]
     rows += [(f, i, float(c)) for i, (f, c) in enumerate(zip(FEATURES, lr.coefficients.toArray()))]
@@ -293,7 +301,7 @@ def logistic_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def family_holdout_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out ROC AUC of the four families, ties counting one half."""
-    _, prepared, _ = _start(spark, base_dir, shared_by_fits=True)
+    _, prepared = _start(spark, base_dir, shared_by_fits=True)
     test = prepared.where(~F.col("is_train"))
     scored = None
     for fam, model in fit_families(prepared).items():
@@ -309,7 +317,7 @@ def gbt_rounds_holdout_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     the margins of the first r trees are running sums, and all rounds are
     aggregated in one pass.
     """
-    _, prepared, _ = _start(spark, base_dir)
+    _, prepared = _start(spark, base_dir)
     model = fit_families(prepared, ("gbt",))["gbt"]
     gbt = model.stages[-1]
     rows = model.stages[0].transform(prepared.where(~F.col("is_train")))
@@ -402,7 +410,7 @@ def training_summary_parity(spark: SparkSession, base_dir: str) -> DataFrame:
     instead. Both are reported per score so
     they can be compared (they must agree).
     """
-    _, prepared, _ = _start(spark, base_dir)
+    _, prepared = _start(spark, base_dir)
     rows = M.assembler().transform(prepared.where(~F.col("is_train")))
     lr = M.classifier("lr").fit(rows)
     summ = lr.summary
