@@ -1,9 +1,11 @@
 """Training jobs: fit, score the hold-out split, evaluate, save the model, record the run.
 
-The input is read and split once: usable rows of ``card_txns`` (label 0/1,
-all 30 features finite) with ``is_train`` from the seeded hash of txn_id are
-written to a table in the shared folder, and every fit reads that table. The
-fits themselves are MLlib's distributed learners. Each run appends a
+The input is the usable rows of ``card_txns`` (label 0/1, all 30 features
+finite) with ``is_train`` from the seeded hash of txn_id. A job with one fit
+reads them straight from the scan (MLlib persists its own binned or instance
+data); a job with several fits writes them once to a table in the shared
+folder, and every fit reads that table. The fits are MLlib's distributed
+learners, and several fits run as concurrent Spark jobs. Each run appends a
 ``started`` and a ``finished`` record to the run ledger, writes its scores as
 one JSON object, and saves the assembler and classifier together as one
 model folder per family, replacing the family's previous folder.
