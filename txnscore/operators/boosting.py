@@ -8,15 +8,19 @@ the negative gradient of the logistic loss, 4y' / (1 + exp(2y'F)), with
 weight ``step``; the fraud probability is 1 / (1 + exp(-2F)) where F is the
 weighted sum of the trees' outputs.
 
-After each round the tree is saved and the training rows with their updated
-margin F are written as a table; both live under ``<root>/round=<k>``, and
-the round counts as done once its ``_DONE`` marker exists. A restarted fit
-loads the last done round's margins and continues from there, so no round
-is fitted twice. Writing the margin table each round also cuts the lineage.
+Every round's tree is saved under ``<root>/round=<k>`` (in a folder of its
+own attempt) and the round counts as done once its ``_DONE`` marker, which
+names the attempt's folders, exists. Every ``margins_every`` rounds the
+training rows with their margin F are also written there, which cuts the
+lineage; trees are small, margin tables are as large as the training data,
+so they are written only periodically. A restarted fit loads the latest
+margin table and replays the saved trees after it (no refit), then
+continues, so no round is fitted twice.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
@@ -51,29 +55,43 @@ def _round_dir(root: str, k: int) -> str:
     return f"{root.rstrip('/')}/round={k}"
 
 
-def done_rounds(spark: SparkSession, root: str, max_rounds: int) -> int:
-    """Number of consecutive rounds, from the first, whose results are complete."""
-    k = 0
-    while k < max_rounds and path_exists(spark, f"{_round_dir(root, k + 1)}/_DONE/_SUCCESS"):
+def done_rounds(spark: SparkSession, root: str, max_rounds: int) -> list[dict]:
+    """The completed rounds, from the first, each with its tree and (maybe) margins folder."""
+    out = []
+    k = 1
+    while k <= max_rounds and path_exists(spark, f"{_round_dir(root, k)}/_DONE/_SUCCESS"):
+        out.append(spark.read.parquet(f"{_round_dir(root, k)}/_DONE").collect()[0].asDict())
         k += 1
-    return k
+    return out
+
+
+def _apply(state: DataFrame, tree: DecisionTreeRegressionModel, weight: float, features: str) -> DataFrame:
+    return (tree.copy().setFeaturesCol(features).setPredictionCol("_p").transform(state)
+            .select(features, "_y", (F.col("_f") + F.lit(weight) * F.col("_p")).alias("_f")))
 
 
 def fit_resumable(train: DataFrame, root: str, label: str = "Class", features: str = "features",
                   rounds: int = BOOST_ROUNDS, step: float = BOOST_STEP, depth: int = TREE_DEPTH,
-                  bins: int = TREE_BINS, seed: int = 7, stop_after: int | None = None) -> tuple[BoostedModel, int]:
+                  bins: int = TREE_BINS, seed: int = 7, stop_after: int | None = None,
+                  margins_every: int = 5) -> tuple[BoostedModel, int]:
     """Fits (or continues) the boosted model under ``root``; returns it and the rounds fitted by this call.
 
     ``stop_after`` ends the call after that many new rounds, as an interruption would.
     """
     spark = train.sparkSession
-    have = done_rounds(spark, root, rounds)
-    trees = [DecisionTreeRegressionModel.load(f"{_round_dir(root, k)}/tree") for k in range(1, have + 1)]
+    done = done_rounds(spark, root, rounds)
+    have = len(done)
+    trees = [DecisionTreeRegressionModel.load(r["tree"]) for r in done]
     weights = [1.0] + [step] * (rounds - 1)
-    if have == 0:
-        state = train.select(features, (2 * F.col(label).cast("double") - 1).alias("_y"), F.lit(0.0).alias("_f"))
+    saved = [r for r in done if r["margins"]]
+    if saved:
+        base = saved[-1]["round"]
+        state = spark.read.parquet(saved[-1]["margins"])
     else:
-        state = spark.read.parquet(f"{_round_dir(root, have)}/margins")
+        base = 0
+        state = train.select(features, (2 * F.col(label).cast("double") - 1).alias("_y"), F.lit(0.0).alias("_f"))
+    for k in range(base + 1, have + 1):
+        state = _apply(state, trees[k - 1], weights[k - 1], features)
     fitted = 0
     for k in range(have + 1, rounds + 1):
         if stop_after is not None and fitted >= stop_after:
@@ -86,13 +104,18 @@ def fit_resumable(train: DataFrame, root: str, label: str = "Class", features: s
         learner = DecisionTreeRegressor(featuresCol=features, labelCol="_target", maxDepth=depth, maxBins=bins,
                                         impurity="variance", seed=seed, minInstancesPerNode=1, minInfoGain=0.0)
         tree = learner.fit(data)
-        d = _round_dir(root, k)
-        tree.write().overwrite().save(f"{d}/tree")
-        nxt = (tree.copy().setFeaturesCol(features).setPredictionCol("_p").transform(state)
-               .select(features, "_y", (F.col("_f") + F.lit(weights[k - 1]) * F.col("_p")).alias("_f")))
-        nxt.write.mode("overwrite").parquet(f"{d}/margins")
-        spark.createDataFrame([(k,)], "round int").write.mode("overwrite").parquet(f"{d}/_DONE")
-        state = spark.read.parquet(f"{d}/margins")
+        # each attempt writes into its own folder, so a resumed fit never
+        # touches what an interrupted one left behind
+        d = f"{_round_dir(root, k)}/attempt={uuid.uuid4().hex}"
+        tree.save(f"{d}/tree")
+        state = _apply(state, tree, weights[k - 1], features)
+        margins = None
+        if k % margins_every == 0:
+            margins = f"{d}/margins"
+            state.write.mode("errorifexists").parquet(margins)
+            state = spark.read.parquet(margins)
+        spark.createDataFrame([(k, f"{d}/tree", margins)], "round int, tree string, margins string") \
+            .write.mode("errorifexists").parquet(f"{_round_dir(root, k)}/_DONE")
         trees.append(tree)
         fitted += 1
     return BoostedModel(trees, weights[:len(trees)]), fitted

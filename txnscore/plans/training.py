@@ -160,10 +160,10 @@ def train_and_evaluate(spark: SparkSession, prepared: DataFrame, family: str, ws
 
 
 def write_scores_json(spark: SparkSession, root: str, run_id: int, result: dict, scored_on: str) -> None:
-    """The run's four scores as one JSON object file under ``<root>/run_id=<id>``, replacing an earlier one."""
+    """The run's four scores as one JSON object file under ``<root>/run_id=<id>`` (a new folder per run)."""
     schema = "accuracy double, precision double, recall double, f1 double, scored_on string"
     row = [(result["accuracy"], result["precision"], result["recall"], result["f1"], scored_on)]
-    spark.createDataFrame(row, schema).coalesce(1).write.mode("overwrite").json(f"{root}/run_id={run_id}")
+    spark.createDataFrame(row, schema).coalesce(1).write.mode("errorifexists").json(f"{root}/run_id={run_id}")
 
 
 def _start(spark: SparkSession, base_dir: str, shared_by_fits: bool = False) -> tuple[Workspace, DataFrame]:

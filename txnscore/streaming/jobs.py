@@ -7,8 +7,8 @@ committed are read on restart.
 
 Sinks written with ``foreachBatch`` are idempotent per micro-batch: each batch
 writes its own ``batch_id=<n>`` folder, and a batch that is replayed after a
-failure finds its committed folder (``_SUCCESS``) and skips it, or replaces
-its own incomplete attempt.
+failure finds its committed folder (``_SUCCESS``) and skips it; an attempt
+that failed before committing left no visible files.
 """
 
 from __future__ import annotations
@@ -37,7 +37,9 @@ def _batch_writer(out_dir: str, build: Callable[[DataFrame], DataFrame],
         target = f"{out_dir.rstrip('/')}/batch_id={batch_id}"
         if path_exists(batch.sparkSession, f"{target}/_SUCCESS"):
             return
-        w = build(batch).write.mode("overwrite")
+        # a failed earlier attempt leaves only Spark's hidden staging folder,
+        # so appending adds this attempt's files without deleting anything
+        w = build(batch).write.mode("append")
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.parquet(target)
@@ -199,7 +201,7 @@ def confusion_counts_stream(spark: SparkSession, source_dir: str, schema: T.Stru
         merged = deltas if prev is None else prev.select("run_id", "label", "prediction", "n").unionByName(deltas)
         counts = (merged.groupBy("run_id", "label", "prediction").agg(F.sum("n").alias("n"))
                   .where(F.col("n") != 0))
-        counts.write.mode("overwrite").parquet(target)
+        counts.write.mode("append").parquet(target)
 
     _run(changes.writeStream.outputMode("append").foreachBatch(write), checkpoint_dir)
 
