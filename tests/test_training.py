@@ -104,8 +104,10 @@ def test_bare_model_roundtrip_and_refusal(spark, sf0001):
     assert r.n_differ == 0 and r.n_coefficients == 30
     assert r.n_scored == _usable_split_counts(sf0001)[False][0]
     ws = TR.Workspace(spark, sf0001)
+    root = f"{ws.root}/models/lr_bare_roundtrip"
+    latest = sorted(os.listdir(root))[-1]
     with pytest.raises(Exception):
-        PipelineModel.load(f"{ws.root}/models/lr_bare_roundtrip")
+        PipelineModel.load(f"{root}/{latest}")
 
 
 def test_rounds_curve_ends_at_the_model(spark, sf0001):

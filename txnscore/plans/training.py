@@ -266,8 +266,8 @@ def bare_model_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     ws, prepared = _start(spark, base_dir)
     rows = M.assembler().transform(prepared.where(~F.col("is_train")))
     lr = M.classifier("lr").fit(rows)
-    path = f"{ws.root}/models/lr_bare_roundtrip"
-    lr.write().overwrite().save(path)
+    path = f"{ws.root}/models/lr_bare_roundtrip/run_id={new_run_id()}"
+    lr.save(path)
     loaded = LogisticRegressionModel.load(path)
     first = M.score(lr, rows, keep=["features"], prob_col="p_a", pred_col="y_a")
     both = M.score(loaded, first, keep=["p_a", "y_a"], prob_col="p_b", pred_col="y_b")
