@@ -4,10 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnscore.llm import decontamination
+from txnscore.llm import decontamination, ngram_join
 from txnscore.sources.tables import read_table
 
 
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which documents repeat passages of the evaluation benchmark, and how much of them."""
     return decontamination.leak_report(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+
+
+def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The group of near-duplicates each document belongs to: 5-word shingles, Jaccard similarity of 0.8 or more."""
+    return ngram_join.similar_groups(read_table(spark, base_dir, "documents"))
