@@ -39,11 +39,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(edges.sparkSession)
     a, b = (F.col(f"`{c}`") for c in edges.columns)
     edges = edges.where(a.isNotNull() & b.isNotNull() & (a != b)).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct()
-    before = None
     while True:
         edges = _star(_star(edges, larger=True), larger=False).checkpoint()
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
-        if now == before:
-            break
-        before = now
+        above = edges.groupBy("high").agg(F.count("*").alias("n"))
+        if above.where("n > 1").isEmpty() and edges.join(above.select(F.col("high").alias("low")), "low", "left_semi").isEmpty():
+            break  # every node hangs on one other, which hangs on none
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component")).unionAll(edges.select("low", "low").distinct().toDF("node", "component"))

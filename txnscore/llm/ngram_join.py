@@ -121,10 +121,12 @@ def similar_groups(docs: DataFrame, size: int = 5, similarity: Fraction = Fracti
     index = _index(docs, size, similarity).checkpoint()
     entries = index.where("short is not null").select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n"), F.posexplode("short").alias("pos", "gram"))
     # left: n-grams from the shared one on. A pair's smaller member has its first shared n-gram so early that it can lead the list.
-    entries = entries.select("gram", F.struct("doc", "n", (F.col("n") - F.col("pos")).alias("left")).alias("e"))
-    leads = F.col("e.left") * share.denominator >= 2 * share.numerator * F.col("e.n")
-    lists = entries.groupBy("gram").agg(F.count("*").alias("length"), F.min(F.when(leads, F.col("e"))).alias("low"), F.max(F.when(leads, F.col("e"))).alias("high"))
-    members = entries.join(lists.where("length > 1 and low is not null").drop("length"), "gram").checkpoint()
+    entries = entries.select("gram", "doc", "n", (F.col("n") - F.col("pos")).alias("left"))
+    leads = F.col("left") * share.denominator >= 2 * share.numerator * F.col("n")
+    shared = entries.groupBy("gram").agg(F.count("*").alias("length"), F.max(leads).alias("led")).where("length > 1 and led").select("gram")
+    members = entries.join(shared, "gram").checkpoint()
+    members = members.select("gram", F.struct("doc", "n", "left").alias("e"), leads.alias("leads"))
+    ends = members.where("leads").groupBy("gram").agg(F.min("e").alias("low"), F.max("e").alias("high"))
 
     def possible(a: str, b: str) -> F.Column:
         both = share.numerator * (F.col(f"{a}.n") + F.col(f"{b}.n"))
@@ -139,13 +141,20 @@ def similar_groups(docs: DataFrame, size: int = 5, similarity: Fraction = Fracti
         with_texts = candidates.distinct().join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
         return with_texts.select("a", "b", "text_a", "text_b").mapInArrow(_probe(size, similarity), "a long, b long").checkpoint()
 
+    tested = members.join(ends, "gram")
     copies = index.where("copy_of is not null").select(F.col("doc_id").alias("a"), F.col("copy_of").alias("b"))
-    found = copies.unionAll(links(pairs(members, "e", "low").unionAll(pairs(members, "e", "high"))))
+    found = copies.unionAll(links(pairs(tested, "e", "low").unionAll(pairs(tested, "e", "high"))))
     groups = connected_components(found)
-    placed = members.select("gram", "e", F.col("e.doc").alias("node")).join(groups, "node", "left").select("gram", "e", F.coalesce("component", "node").alias("component"))
+    placed = members.withColumn("node", F.col("e.doc")).join(groups, "node", "left").select("gram", "e", "leads", F.coalesce("component", "node").alias("component"))
     split = placed.groupBy("gram").agg(F.min("component").alias("c1"), F.max("component").alias("c2")).where("c1 < c2").select("gram")
     placed = placed.join(split, "gram")
-    apart = placed.where(leads).select("gram", F.col("e").alias("f"), F.col("component").alias("other")).join(placed, "gram").where("component != other")
+    apart = placed.where("leads").select("gram", F.col("e").alias("f"), F.col("component").alias("other")).join(placed, "gram").where("component != other")
     found = found.unionAll(links(pairs(apart, "e", "f")))
     groups = connected_components(found).withColumnRenamed("node", "doc_id")
     return index.select("doc_id", "n_shingles").join(groups, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+
+
+def one_per_group(docs: DataFrame) -> DataFrame:
+    """The document with the smallest id of every group of similar ones, with its columns; rows without an id all stay."""
+    first = similar_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
+    return docs.where("doc_id is not null").join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionAll(docs.where("doc_id is null"))
