@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnscore.llm import decontamination, mixing, ngram_join, page_text, quality_neighbours, quality_rules, secret_scan, token_counts, url_rules
+from txnscore.llm import decontamination, mixing, ngram_join, page_text, quality_neighbours, quality_rules, secret_scan, suffix_dedup, token_counts, url_rules
 from txnscore.sources.tables import read_table
 
 
@@ -53,3 +53,8 @@ def page_url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which documents repeat passages of the evaluation benchmark, and how much of them."""
     return decontamination.leak_report(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of each document repeats passages of 50 bytes of documents with smaller ids, and a digest of the rest."""
+    return suffix_dedup.without_repeats(read_table(spark, base_dir, "documents")).drop("kept")

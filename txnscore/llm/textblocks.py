@@ -84,6 +84,14 @@ def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
     return _POWERS[0], _POWERS[1]
 
 
+def rolling_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """A hash of each run of `size` successive bytes."""
+    power, inverse = _powers(len(data))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_VALUES[data] * power[: len(data)], out=sums[1:])
+    return mix((sums[size:] - sums[:-size]) * inverse[: max(0, len(data) - size + 1)])
+
+
 def hashed_words(texts: pa.Array, word_byte: np.ndarray, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """(bounds, hashes): row i has the words hashes[bounds[i]:bounds[i + 1]], in order; lower folds A-Z."""
     data, offsets = text_bytes(texts)
