@@ -24,7 +24,9 @@ from txnscore.llm.textblocks import slices
 #: How byte-level BPE tokenizers of this family cut text into pre-tokens.
 PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Bytes of text whose distinct pre-tokens are counted together.
-BLOCK_BYTES = 1 << 23
+BLOCK_BYTES = 1 << 22
+#: Distinct pre-tokens encoded at once; their encodings take far more memory than the counts.
+ENCODED_AT_ONCE = 20_000
 
 
 def _cutter(tokenizer):
@@ -61,8 +63,10 @@ def token_counts(docs: DataFrame, tokenizer_file: str, limit: int = 512) -> Data
         for batch in slices(batches, 2, BLOCK_BYTES):
             found = [cut(text) if text else [] for text in batch.column(2).to_pylist()]
             codes, distinct = pd.factorize(np.fromiter(chain.from_iterable(found), object))
-            pieces = np.array([len(e) for e in tokenizer.encode_batch_fast(list(distinct), add_special_tokens=False)], np.int64)
             ends = np.cumsum([len(own) for own in found])
+            del found
+            parts = (list(distinct[at : at + ENCODED_AT_ONCE]) for at in range(0, len(distinct), ENCODED_AT_ONCE))
+            pieces = np.fromiter((len(e) for part in parts for e in tokenizer.encode_batch_fast(part, add_special_tokens=False)), np.int64)
             sums = np.concatenate(([0], np.cumsum(pieces[codes]) if len(codes) else []))
             totals = np.diff(sums[np.concatenate(([0], ends))]).astype(np.int64)
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(totals), pa.array(totals > limit)], ["doc_id", "n_bytes", "n_tokens", "over_limit"])
