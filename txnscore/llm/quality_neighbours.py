@@ -46,7 +46,7 @@ def features(texts: pa.Array) -> np.ndarray:
         out[row, :-_HABITS] = np.bincount(pairs[low : max(low, high - 1)], minlength=64 * 64)
         out[row, -_HABITS:] = (own[1:] == own[:-1]).sum(), len(own) - len(np.unique(own)), len(own)
         out[row] *= 1000 / (high - low)
-    return np.log1p(out)
+    return np.log1p(out, out=out)
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
@@ -59,9 +59,13 @@ class Neighbours:
     def __init__(self, texts: pa.Array, labels: np.ndarray) -> None:
         rows = features(texts)
         self.mean, self.spread = rows.mean(axis=0), rows.std(axis=0) + 0.1
-        _, _, axes = np.linalg.svd(((rows - self.mean) / self.spread), full_matrices=False)
-        self.axes = axes[:DIMENSIONS].T.astype(np.float32)
-        self.vectors, self.labels = self.place(rows), labels.astype(np.float32)
+        rows -= self.mean
+        rows /= self.spread
+        axes = np.random.default_rng(20).normal(size=(FEATURES, DIMENSIONS)).astype(np.float32)
+        for _ in range(12):  # subspace iteration: the leading singular vectors, without a full decomposition
+            axes, _ = np.linalg.qr(rows.T @ (rows @ axes))
+        self.axes = axes
+        self.vectors, self.labels = _unit(rows @ axes), labels.astype(np.float32)
 
     def place(self, rows: np.ndarray) -> np.ndarray:
         return _unit(((rows - self.mean) / self.spread) @ self.axes)
