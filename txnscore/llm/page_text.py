@@ -25,6 +25,8 @@ LABELLED_PAGES = 2000
 ASIDE = frozenset("head title nav menu header footer aside form button select option dialog ad ads advert advertisement banner cookie cookies notice consent sidebar comment comments respond newsletter promo popup breadcrumb breadcrumbs share social related".split())
 #: Elements that do not end a word or a block.
 INLINE = frozenset("a abbr b bdi bdo cite code data dfn em font i ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
+#: Elements that say nothing about their content once they have a class or an id.
+PLAIN = frozenset(["div", "section", "span", "p"])
 #: Elements without content, which are never closed.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
@@ -46,7 +48,7 @@ def _items(page: str) -> Iterator[tuple[str, tuple[str, ...], str]]:
             continue
         if not tag[2]:
             own = " ".join(filter(None, (x for m in _NAMES.findall(tag[4]) for x in m))).lower().split() if tag[4] else []
-            open_elements.append((element, (element, *own)))
+            open_elements.append((element, tuple(own) if own and element in PLAIN else (element, *own)))
         elif any(element == name for name, _ in open_elements):
             while open_elements.pop()[0] != element:
                 pass
