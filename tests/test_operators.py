@@ -9,8 +9,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from txnscore.functions.columns import FEATURES
+from txnscore.operators import profile as PF
 from txnscore.operators import ranking as R
 from txnscore.operators.artifacts import manifest, metadata_catalog
+from txnscore.operators.joins import join_small
 from txnscore.operators.profile import approx_distinct_by, feature_correlation_matrix
 from txnscore.operators.quality import classify_rows
 from txnscore.sources import csv_feed as C
@@ -291,3 +293,33 @@ def test_correlation_with_one_varying_feature(spark):
            for r in feature_correlation_matrix(spark.createDataFrame(rows, schema)).collect()}
     assert out[("V1", "V1")] == 1.0
     assert all(v is None for k, v in out.items() if k != ("V1", "V1"))
+
+
+def test_thin_data_gives_nulls_not_errors(spark):
+    features = ["V1", "V2"]
+    schema = "txn_id bigint, V1 double, V2 double, Class int"
+    for rows in ([], [(1, 1.0, 2.0, 0)], [(1, 1.0, 2.0, 0), (2, 1.0, 3.0, 0)]):
+        txns = spark.createDataFrame(rows, schema)
+        assert {r.correlation for r in PF.feature_label_correlation(txns, features).collect()} == {None}
+        matrix = {(r.feature_a, r.feature_b): r.correlation for r in PF.feature_correlation_matrix(txns, features).collect()}
+        assert matrix[("V1", "V2")] is None and len(matrix) == 4
+        assert {r.n_rows for r in PF.feature_profile(txns, features).collect()} == {len(rows)}
+
+
+def test_approximate_auc_without_fraud_and_with_ties(spark):
+    rows = [(1, i, 0.5, 0) for i in range(5)] + [(2, i, [0.2, 0.9][i % 2], int(i % 3 == 0)) for i in range(60)]
+    pairs = spark.createDataFrame(rows, "run_id bigint, txn_id bigint, probability double, Class int")
+    got = {r.run_id: r.auc for r in R.roc_auc_approx(pairs).collect()}
+    want = {r.run_id: r.auc for r in R.roc_auc_exact(pairs).collect()}
+    assert got[1] is None and abs(got[2] - want[2]) < 1e-12
+
+
+def test_small_join_is_the_same_with_and_without_broadcast(spark):
+    big = spark.range(1000).selectExpr("id % 10 k", "id")
+    small = spark.createDataFrame([(i, f"v{i}") for i in range(5)], "k bigint, v string")
+    results = []
+    for limit in (10_000, 0):
+        joined = join_small(big, small, ["k"], max_bytes=limit)
+        assert ("BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()) == bool(limit)
+        results.append(sorted(map(tuple, joined.collect())))
+    assert results[0] == results[1] and len(results[0]) == 500

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from txnscore.sources.versioned import read_batches
 from txnscore.streaming import jobs as S
 
 
@@ -14,11 +15,20 @@ def test_replayed_batch_is_skipped(spark, tmp_path):
     write(batch, 0)
     write(batch, 0)
     write(batch.where("k = 1"), 1)
-    got = spark.read.parquet(out)
+    got = read_batches(spark, out)
     assert got.count() == 3
     assert sorted(r.batch_id for r in got.select("batch_id").collect()) == [0, 0, 1]
 
 
+def test_files_of_a_stopped_attempt_are_not_read(spark, tmp_path):
+    out = str(tmp_path / "out")
+    batch = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    batch.write.parquet(f"{out}/batch_id=0/attempt=stopped")  # visible files, but the attempt never ended
+    S._batch_writer(out, lambda b: b)(batch, 0)
+    assert sorted(r.k for r in read_batches(spark, out).collect()) == [1, 2]
+    assert sorted(r.k for r in S.latest_snapshot(spark, out).collect()) == [1, 2]
+
+
 def test_feed_stream_any_stop_point(spark, sf0001, tmp_path):
     lines = spark.read.parquet(f"{sf0001}/feed_lines.parquet")
     names = sorted(r.file_name for r in lines.select("file_name").distinct().collect())

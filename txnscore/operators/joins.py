@@ -4,21 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest small side, in rows, that is broadcast to every task.
-BROADCAST_MAX_ROWS = 1_000_000
+# Largest small side, in bytes of its rows as JSON text, that is broadcast to every task.
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
 def join_small(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner",
-               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+               max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """Join ``big`` with a table expected to be small.
 
-    The small side is counted first; it is broadcast only when it has at most
-    ``max_rows`` rows, otherwise the join is left to Spark's shuffle join so a
-    small table that grew with the data never floods executor memory.
+    The small side is computed once, kept and measured; it is broadcast only
+    when its rows take at most ``max_bytes``. Otherwise Spark shuffles both
+    sides and splits skewed partitions, so a small table that grew with the
+    data never floods executor memory.
     """
-    n = small.count()
-    side = F.broadcast(small) if n <= max_rows else small
+    small = small.persist(StorageLevel.MEMORY_AND_DISK)
+    size = small.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    side = F.broadcast(small) if size <= max_bytes else small.hint("merge")
     return big.join(side, list(on), how)

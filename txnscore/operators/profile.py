@@ -44,10 +44,10 @@ def feature_profile(txns: DataFrame, features: Sequence[str] = FEATURES) -> Data
                 count_if(F.isnan(x)).alias("n_nan"), count_if(F.abs(x) == F.lit(float("inf"))).alias("n_inf"),
                 F.count(fin).alias("n_finite"), F.min(fin).alias("min"), F.max(fin).alias("max"),
                 F.avg(fin).alias("mean"), F.stddev_samp(fin).alias("stddev")))
-    names = F.array(*[F.lit(c) for c in features])
-    return per.select(F.element_at(names, F.col("position") + 1).alias("feature"),
-                      F.col("position").cast("int").alias("position"), "n_rows", "n_null", "n_nan", "n_inf",
-                      F.col("n_finite").cast("bigint").alias("n_finite"), "min", "max", "mean", "stddev")
+    names = txns.sparkSession.createDataFrame(list(enumerate(features)), "position int, feature string")
+    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_rows", "n_null", "n_nan", "n_inf", "n_finite")]
+    return (names.join(per, "position", "left")
+            .select("feature", "position", *counts, "min", "max", "mean", "stddev"))
 
 
 def class_balance(txns: DataFrame, label: str = LABEL) -> DataFrame:
@@ -81,11 +81,15 @@ def usable_distinct(txns: DataFrame, features: Sequence[str] = FEATURES, label:
 
 def feature_label_correlation(txns: DataFrame, features: Sequence[str] = FEATURES,
                               label: str = LABEL) -> DataFrame:
-    """Pearson correlation of each feature with the label over usable distinct transactions."""
+    """Pearson correlation of each feature with the label over usable distinct transactions.
+
+    NULL when the feature or the label does not vary.
+    """
     d = usable_distinct(txns, features, label)
     y = F.col(label).cast("double")
     wide = d.agg(F.count(F.lit(1)).alias("n"),
-                 *[F.corr(F.col(c), y).alias(f"corr__{i}") for i, c in enumerate(features)])
+                 *[F.try_divide(F.covar_pop(F.col(c), y), F.stddev_pop(c) * F.stddev_pop(y)).alias(f"corr__{i}")
+                   for i, c in enumerate(features)])
     rows = wide.select("n", F.explode(F.array(*[
         F.struct(F.lit(c).alias("feature"), F.lit(i).alias("position"), F.col(f"corr__{i}").alias("correlation"))
         for i, c in enumerate(features)])).alias("s"))
@@ -108,7 +112,7 @@ def feature_correlation_matrix(txns: DataFrame, features: Sequence[str] = FEATUR
     schema = "feature_a string, feature_b string, correlation double"
     k = len(features)
     try:
-        if not d.take(1):
+        if len(d.take(2)) < 2:  # nothing varies
             return spark.createDataFrame([(a, b, None) for a in features for b in features], schema)
         vec = VectorAssembler(inputCols=list(features), outputCol="_v").transform(d).select("_v")
         m = Correlation.corr(vec, "_v", "pearson").head()[0].toArray()
@@ -192,7 +196,7 @@ def merchant_fraud_rates(txns: DataFrame, label: str = LABEL) -> DataFrame:
                       "fraud_amount")
 
 
-def approx_distinct_by(df: DataFrame, group: Sequence[str], value: str, rsd: float = 0.02,
+def approx_distinct_by(df: DataFrame, group: Sequence[str], value: str, rsd: float = 0.01,
                        exact_below: int = 100) -> DataFrame:
     """Per group: rows and an approximate distinct count of non-null ``value`` (HyperLogLog++).
 

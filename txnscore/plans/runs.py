@@ -70,7 +70,7 @@ def backfill_run_scores(spark: SparkSession, base_dir: str, ledger_dir: str | No
     rows.
     """
     computed = run_weighted_metrics(spark, base_dir).where(F.col("n") > 0)
-    rows = L.backfill_scores(_runs(spark, base_dir), computed)
+    rows = L.backfill_scores(_runs(spark, base_dir), computed).cache()  # a row per run, read twice
     target = ledger_dir or dataset_path(spark, base_dir, "ledger", "runs_current")
     upsert(rows, target, ["run_id"])
     return rows

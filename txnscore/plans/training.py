@@ -78,7 +78,7 @@ def new_run_id() -> int:
 
 
 def _now() -> datetime:
-    return datetime.now(timezone.utc).replace(tzinfo=None)
+    return datetime.now(timezone.utc)
 
 
 def prepare(spark: SparkSession, txns: DataFrame, target: str | None, seed: int = SPLIT_SEED,
@@ -88,8 +88,8 @@ def prepare(spark: SparkSession, txns: DataFrame, target: str | None, seed: int
     Without a ``target`` the rows stay a lazy scan (a job with a single fit
     reads them directly; MLlib persists its own binned or instance data).
 
-    The usability filter is applied before anything else so it reaches the
-    Parquet scan; writing the table cuts the lineage, so a lost executor
+    The usability filter is applied right after the scan, before anything
+    else; writing the table cuts the lineage, so a lost executor
     re-reads files instead of recomputing the scan and hash.
     """
     rows = (txns.where(is_usable())
@@ -216,9 +216,14 @@ def logistic_in_sample_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """In-sample logistic scores: fit on the test split itself and score those same rows.
 
     The features are assembled first and the classifier is saved alone,
-    without its assembler; the scores are written labelled ``fit_rows``.
+    without its assembler; the scores are written labelled ``fit_rows``. A test
+    split without usable rows fits nothing and has NULL scores.
     """
     ws, prepared = _start(spark, base_dir)
+    schema = ("family string, scored_on string, n_fit bigint, n_fit_fraud bigint, tp bigint, fp bigint, "
+              "fn bigint, tn bigint, accuracy double, precision double, recall double, f1 double")
+    if prepared.where(~F.col("is_train")).isEmpty():
+        return spark.createDataFrame([("lr", "fit_rows", *[0] * 6, *[None] * 4)], schema)
     rows = feature_pipeline(prepared.where(F.col("is_train")), prepared.where(~F.col("is_train")))
     lr = M.classifier("lr").fit(rows)
     lr.write().overwrite().save(f"{ws.root}/models/lr_bare")
@@ -228,8 +233,6 @@ def logistic_in_sample_summary(spark: SparkSession, base_dir: str) -> DataFrame:
                   tp=ev["tp"], fp=ev["fp"], fn=ev["fn"], tn=ev["tn"], accuracy=ev["accuracy"],
                   precision=ev["precision"], recall=ev["recall"], f1=ev["f1"])
     write_scores_json(spark, ws.scores, new_run_id(), result, scored_on="fit_rows")
-    schema = ("family string, scored_on string, n_fit bigint, n_fit_fraud bigint, tp bigint, fp bigint, "
-              "fn bigint, tn bigint, accuracy double, precision double, recall double, f1 double")
     return spark.createDataFrame([result], schema)
 
 

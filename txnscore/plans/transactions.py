@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -184,13 +183,17 @@ def write_snapshot(rows: DataFrame, target: str) -> None:
      .partitionBy("load_date").parquet(target))
 
 
-def dataset_fingerprint(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Row count and content digest per UTC load date, stored with the time they were taken."""
+def dataset_fingerprint(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                        run_id: int | None = None) -> DataFrame:
+    """Row count and content digest per UTC load date, stored with the time they were taken.
+
+    ``run_id`` names the run that read the data, if there is one.
+    """
     t = _txns(spark, base_dir)
-    fp = V.fingerprint(t, by=utc_date("loaded_at"), by_name="load_date")
+    fp = V.fingerprint(t, by=utc_date("loaded_at"), by_name="load_date").cache()  # a row per day, read twice
     target = out_dir or dataset_path(spark, base_dir, "versions", "fingerprints")
-    taken = datetime.now(timezone.utc).replace(tzinfo=None)
-    (fp.withColumn("table", F.lit("card_txns")).withColumn("taken_at", F.lit(taken).cast("timestamp"))
+    (fp.withColumn("table", F.lit("card_txns")).withColumn("taken_at", F.current_timestamp())
+     .withColumn("run_id", F.lit(run_id).cast("bigint"))
      .write.mode("append").parquet(target))
     return fp
 

@@ -9,6 +9,8 @@ never sees a half-written table and an interrupted write changes nothing.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -83,3 +85,36 @@ def upsert(df: DataFrame, root: str, key: list[str]) -> DataFrame:
         current.select(*df.columns).join(df.select(*key), key, "left_anti").unionByName(df))
     v = write_new_version(merged, root)
     return spark.read.parquet(f"{root.rstrip('/')}/version={v}")
+
+
+def published_batches(spark: SparkSession, root: str) -> dict[int, str]:
+    """The folder of each micro-batch that was written completely, by batch id."""
+    fs, p = _fs_and_path(spark, f"{root.rstrip('/')}/_published")
+    names = [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
+    found = (name.split(".") for name in names if not name.startswith((".", "_")))
+    return {int(batch): f"{root.rstrip('/')}/batch_id={batch}/attempt={attempt}" for batch, attempt in found}
+
+
+def publish_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None) -> None:
+    """Writes a micro-batch once, however often it is replayed.
+
+    Every attempt has a folder of its own. It counts from the moment an empty
+    file named after it exists, which the file system makes in one step, so
+    files of an attempt that stopped before are never read.
+    """
+    spark, root = df.sparkSession, root.rstrip("/")
+    if batch_id in published_batches(spark, root):
+        return
+    attempt = uuid.uuid4().hex
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+    writer.parquet(f"{root}/batch_id={batch_id}/attempt={attempt}")
+    fs, marker = _fs_and_path(spark, f"{root}/_published/{batch_id}.{attempt}")
+    fs.mkdirs(marker.getParent())
+    fs.createNewFile(marker)
+
+
+def read_batches(spark: SparkSession, root: str, batch_ids: list[int] | None = None) -> DataFrame:
+    """The rows of the published batches (or the given ones of them), with their ``batch_id``."""
+    folders = published_batches(spark, root)
+    paths = [path for batch, path in folders.items() if batch_ids is None or batch in batch_ids]
+    return spark.read.option("basePath", root).parquet(*paths).drop("attempt")

@@ -24,7 +24,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from txnscore.functions.columns import FEATURES, LABEL, event_hour, is_finite, is_usable
 from txnscore.operators import models as M
 from txnscore.sources import csv_feed as C
-from txnscore.sources.versioned import path_exists
+from txnscore.sources.versioned import publish_batch, published_batches, read_batches
 
 FEED_LINE_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()),
@@ -34,15 +34,7 @@ FEED_LINE_SCHEMA = T.StructType([
 def _batch_writer(out_dir: str, build: Callable[[DataFrame], DataFrame],
                   partition_by: list[str] | None = None):
     def write(batch: DataFrame, batch_id: int) -> None:
-        target = f"{out_dir.rstrip('/')}/batch_id={batch_id}"
-        if path_exists(batch.sparkSession, f"{target}/_SUCCESS"):
-            return
-        # a failed earlier attempt leaves only Spark's hidden staging folder,
-        # so appending adds this attempt's files without deleting anything
-        w = build(batch).write.mode("append")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(target)
+        publish_batch(build(batch), out_dir, batch_id, partition_by)
     return write
 
 
@@ -80,7 +72,7 @@ def ingest_feed_stream(spark: SparkSession, source_dir: str, out_dir: str, check
 
 def ingested_rows(spark: SparkSession, out_dir: str) -> DataFrame:
     """The accepted-row table of the streaming ingest."""
-    return C.typed_rows(spark.read.parquet(out_dir).where(F.col("outcome") == "accepted"))
+    return C.typed_rows(read_batches(spark, out_dir).where(F.col("outcome") == "accepted"))
 
 
 def score_stream(spark: SparkSession, source_dir: str, schema: T.StructType, model_path: str, out_dir: str,
@@ -121,9 +113,7 @@ def event_hour_totals_stream(spark: SparkSession, source_dir: str, schema: T.Str
 
 def latest_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
     """The snapshot written by the newest committed batch."""
-    snaps = spark.read.parquet(out_dir)
-    last = snaps.agg(F.max("batch_id").alias("b")).collect()[0]["b"]
-    return snaps.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
+    return read_batches(spark, out_dir, [max(published_batches(spark, out_dir))]).drop("batch_id")
 
 
 PAIR_CHANGE_SCHEMA = ("run_id long, txn_id long, old_prediction double, new_prediction double, "
@@ -184,8 +174,7 @@ def confusion_counts_stream(spark: SparkSession, source_dir: str, schema: T.Stru
     root = out_dir.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        target = f"{root}/batch_id={batch_id}"
-        if path_exists(batch.sparkSession, f"{target}/_SUCCESS"):
+        if batch_id in published_batches(batch.sparkSession, root):
             return
         labelled = batch.join(labels, "txn_id").where(F.col(LABEL).isNotNull())
 
@@ -201,17 +190,14 @@ def confusion_counts_stream(spark: SparkSession, source_dir: str, schema: T.Stru
         merged = deltas if prev is None else prev.select("run_id", "label", "prediction", "n").unionByName(deltas)
         counts = (merged.groupBy("run_id", "label", "prediction").agg(F.sum("n").alias("n"))
                   .where(F.col("n") != 0))
-        counts.write.mode("append").parquet(target)
+        publish_batch(counts, root, batch_id)
 
     _run(changes.writeStream.outputMode("append").foreachBatch(write), checkpoint_dir)
 
 
 def _previous_snapshot(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
-    for b in range(batch_id - 1, -1, -1):
-        path = f"{root}/batch_id={b}"
-        if path_exists(spark, f"{path}/_SUCCESS"):
-            return spark.read.parquet(path)
-    return None
+    earlier = [b for b in published_batches(spark, root) if b < batch_id]
+    return read_batches(spark, root, [max(earlier)]) if earlier else None
 
 
 def current_counts(spark: SparkSession, out_dir: str) -> DataFrame:
