@@ -17,7 +17,6 @@ from txnscore.sources.workspace import ensure_checkpoint_dir
 
 SPACES = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
-CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 #: Share of good documents that all rules together may reject in a language, and the probability that it is more.
 FALSE_REJECTIONS, ERROR_LEVEL = 0.01, 0.05
@@ -30,8 +29,9 @@ def _bind(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _without(text: Column, characters: str) -> Column:
-    return F.length(F.translate(text, characters, ""))
+def _count(text: Column, characters: str) -> Column:
+    """How often characters of this regular-expression class occur; faster than translate() on long texts."""
+    return (F.length(text) - F.length(F.regexp_replace(text, f"[{characters}]+", ""))).cast("long")
 
 
 def repeated_words(words: Column, size: int = 5) -> Column:
@@ -64,14 +64,14 @@ def measures(text: Column) -> Column:
     """
 
     def of(words: Column) -> Column:
-        lines = F.filter(F.split(text, "\n"), lambda line: _without(line, SPACES) > 0)
+        lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{SPACES}]"))
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
-            _without(text, SPACES).cast("long").alias("word_chars"),
-            (F.length(text) - _without(text, SYMBOLS)).cast("long").alias("n_symbols"),
+            F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
+            _count(text, SYMBOLS).alias("n_symbols"),
             _bind(lines, lambda own: F.size(own) - F.size(F.array_distinct(own))).cast("long").alias("n_dup_lines"),
             repeated_words(words).alias("n_repeat_words"),
-            (F.length(text) - _without(text, CAPITALS)).cast("long").alias("n_capitals"),
+            _count(text, "A-Z").alias("n_capitals"),
         )
 
     text = F.coalesce(text, F.lit(""))
