@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from txnscore.llm.components import connected_components
 from txnscore.llm.textblocks import NOT_SPACE, hashed_words, mix, slices, windows
+from txnscore.operators.joins import join_small
 from txnscore.sources.workspace import ensure_checkpoint_dir
 
 #: N-grams are counted together by the leading bits of their hash. The counts only
@@ -138,7 +139,10 @@ def similar_groups(docs: DataFrame, size: int = 5, similarity: Fraction = Fracti
     texts = docs.selectExpr("cast(doc_id as long) doc_id", "text")
 
     def links(candidates: DataFrame) -> DataFrame:
-        with_texts = candidates.distinct().join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+        candidates = candidates.distinct().checkpoint()
+        asked = candidates.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+        own = join_small(texts, asked, ["doc_id"], "left_semi")  # other texts need not be shuffled
+        with_texts = candidates.join(own.toDF("a", "text_a"), "a").join(own.toDF("b", "text_b"), "b")
         return with_texts.select("a", "b", "text_a", "text_b").mapInArrow(_probe(size, similarity), "a long, b long").checkpoint()
 
     tested = members.join(ends, "gram")
