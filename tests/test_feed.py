@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.oracle import assert_matches
 from txnscore.plans import feed as FD
 from txnscore.plans import feed_sql as SQL
+from txnscore.sources.csv_feed import read_csv_files
 
 CASES = [
     (FD.csv_feed_quarantine, SQL.CSV_FEED_QUARANTINE),
@@ -35,3 +36,17 @@ def test_declared_ingest(spark, request, which, tmp_path):
 def test_inventory_adds_up(spark, sf001):
     for r in FD.feed_file_inventory(spark, sf001).collect():
         assert r.n_lines == r.n_blank + r.n_accepted + r.n_rejected + (1 if r.has_header else 0)
+
+
+def test_csv_files_bind_by_their_own_header(spark, tmp_path):
+    # made-up CSV files: three column orders, with a byte-order mark and quotes, and one without a header
+    (tmp_path / "a.csv").write_text("a,b,Class\n1.5,2,0\n,3,1\n")
+    (tmp_path / "b.csv").write_text("\ufeff\"Class\",a,b\r\n\"1\",2.5,4\r\n")
+    (tmp_path / "c.csv").write_text("b,Class,a\n5,0,3.5\n\n6,1\n")
+    whole = read_csv_files(spark, str(tmp_path), None, ["a", "b", "Class"])
+    assert whole.dtypes == [("a", "double"), ("b", "int"), ("Class", "int")]
+    want = [(None, 3, 1), (None, 6, 1), (1.5, 2, 0), (2.5, 4, 1), (3.5, 5, 0)]
+    assert sorted(map(tuple, whole.collect()), key=lambda r: (r[0] or 0, r[1])) == want
+    (tmp_path / "d.csv").write_text("9,9,9\n")
+    with pytest.warns(UserWarning, match="d.csv"):
+        assert read_csv_files(spark, str(tmp_path), None, ["a", "b", "Class"]).count() == len(want)

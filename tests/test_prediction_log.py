@@ -16,6 +16,7 @@ CASES = [
     (PL.run_metrics_by_event_day, SQL.RUN_METRICS_BY_EVENT_DAY),
     (PL.run_metrics_by_merchant, SQL.RUN_METRICS_BY_MERCHANT),
     (PL.threshold_sweep, SQL.THRESHOLD_SWEEP),
+    (PL.run_cost_curve, SQL.RUN_COST_CURVE),
     (PL.roc_auc_exact, SQL.ROC_AUC_EXACT),
     (PL.average_precision, SQL.AVERAGE_PRECISION),
     (PL.calibration_bins, SQL.CALIBRATION_BINS),

@@ -11,10 +11,11 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
 
 from tests.oracle import duck
-from txnscore.functions.columns import FEATURES
+from txnscore.functions.columns import FEATURES, is_usable
 from txnscore.operators import models as M
 from txnscore.operators.evaluation import binary_scores
 from txnscore.plans import training as TR
+from txnscore.plans.feed import csv_ingest_declared
 from txnscore.plans import transactions_sql as TSQL
 
 
@@ -170,3 +171,18 @@ def test_quality_floors_on_ranking_and_fraud_recall(spark, sf001):
     assert auc["gbt"] >= 0.9 and auc["lr"] >= 0.9
     r = TR.gbt_train_evaluate(spark, sf001).collect()[0]
     assert r.tp / (r.tp + r.fn) >= 0.5
+
+
+def test_training_from_csv_rows_without_a_key(spark, sf001):
+    r = TR.csv_feed_train_evaluate(spark, sf001).first()
+    rows = csv_ingest_declared(spark, sf001)
+    usable = rows.where(is_usable())
+    assert (r.n_rows, r.n_usable, r.n_fraud) == (rows.count(), usable.count(), usable.where("Class = 1").count())
+    assert r.n_train + r.n_test == r.n_usable and r.tp + r.fp + r.fn + r.tn == r.n_test
+    assert abs(r.n_train - 0.8 * r.n_usable) <= 4 * math.sqrt(0.16 * r.n_usable)
+    assert r.n_differ == 0 and math.isclose(r.accuracy, (r.tp + r.tn) / r.n_test)
+
+
+def test_rows_without_a_key_are_written_before_they_are_split(spark, sf0001):
+    with pytest.raises(ValueError, match="target"):
+        TR.prepare(spark, spark.read.parquet(f"{sf0001}/card_txns.parquet"), None, key=None)

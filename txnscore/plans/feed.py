@@ -50,10 +50,9 @@ def feed_file_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def csv_ingest_inferred(spark: SparkSession, csv_dir: str) -> DataFrame:
-    """Spark's header-and-infer read of export files, narrowed to the 31 named columns.
+    """All export files of a folder with inferred types, narrowed to the 31 named columns.
 
-    Fields bind by position to the names of the first header Spark reads, so
-    files with another column order come out misaligned; the declared ingest
-    binds by name instead.
+    Fields bind by the names in each file's own header, so files with another
+    column order mix freely.
     """
     return C.read_csv_files(spark, csv_dir)

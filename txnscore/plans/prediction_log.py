@@ -69,6 +69,11 @@ def threshold_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.threshold_sweep(P.evaluable_pairs(_pairs(spark, base_dir), need="probability"))
 
 
+def run_cost_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per run and cut-off 0.05..0.95: reviews triggered against frauds missed and their amount."""
+    return R.cost_curve(_pairs(spark, base_dir, (LABEL, "Amount")))
+
+
 def roc_auc_exact(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact ROC AUC per run with ties counting one half."""
     return R.roc_auc_exact(P.evaluable_pairs(_pairs(spark, base_dir), need="probability"))

@@ -121,6 +121,16 @@ SELECT run_id, threshold, tp, fp, fn, tn,
 FROM c
 """
 
+RUN_COST_CURVE = LABELLED_PAIRS + """
+, grid AS (SELECT j / 20.0 AS threshold FROM range(1, 20) t(j))
+SELECT run_id, threshold,
+       CAST(count(*) FILTER (WHERE probability > threshold) AS BIGINT) AS n_reviews,
+       CAST(count(*) FILTER (WHERE "Class" = 1 AND NOT probability > threshold) AS BIGINT) AS n_missed,
+       coalesce(sum("Amount") FILTER (WHERE "Class" = 1 AND NOT probability > threshold AND isfinite("Amount")), 0)
+         AS missed_amount
+FROM pairs, grid WHERE probability IS NOT NULL AND NOT isnan(probability) GROUP BY 1, 2
+"""
+
 ROC_AUC_EXACT = LABELLED_PAIRS + """
 , pos AS (SELECT run_id, probability FROM scored WHERE "Class" = 1)
 , neg AS (SELECT run_id, probability FROM scored WHERE "Class" = 0)

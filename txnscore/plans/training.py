@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import threading
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
@@ -32,6 +32,7 @@ from txnscore.operators.evaluation import binary_scores
 from txnscore.operators.prepare import feature_pipeline, preview
 from txnscore.operators.ranking import roc_auc_exact
 from txnscore.operators.versions import fingerprint
+from txnscore.plans.feed import csv_ingest_declared
 from txnscore.sources.tables import read_table
 from txnscore.sources.versioned import path_exists
 from txnscore.sources.workspace import dataset_path
@@ -59,9 +60,9 @@ LEDGER_SCHEMA = T.StructType([
 class Workspace:
     """Where one dataset's training outputs live under the shared folder."""
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    def __init__(self, spark: SparkSession, base_dir: str, name: str = "training"):
         self.spark = spark
-        self.root = dataset_path(spark, base_dir, "training")
+        self.root = dataset_path(spark, base_dir, name)
         self.ledger = f"{self.root}/ledger"
         self.scores = f"{self.root}/scores"
         self.prediction_log = f"{self.root}/prediction_log"
@@ -82,7 +83,8 @@ def _now() -> datetime:
 
 
 def prepare(spark: SparkSession, txns: DataFrame, target: str | None, seed: int = SPLIT_SEED,
-            train_share: float = TRAIN_SHARE) -> DataFrame:
+            train_share: float = TRAIN_SHARE, features: Sequence[str] = FEATURES, label: str = LABEL,
+            key: str | None = "txn_id") -> DataFrame:
     """Usable rows with their split side; written once when several fits of a run read them.
 
     Without a ``target`` the rows stay a lazy scan (a job with a single fit
@@ -91,11 +93,17 @@ def prepare(spark: SparkSession, txns: DataFrame, target: str | None, seed: int
     The usability filter is applied right after the scan, before anything
     else; writing the table cuts the lineage, so a lost executor
     re-reads files instead of recomputing the scan and hash.
+
+    The side follows from a hash of the key. Rows of a table without a key are
+    dealt at random, and then have to be written, so that every pass over
+    them sees the same sides.
     """
-    rows = (txns.where(is_usable())
-            .select("txn_id", *FEATURES, F.col(LABEL).cast("int").alias(LABEL),
-                    hash_is_train("txn_id", seed, train_share).alias("is_train")))
+    side = hash_is_train(key, seed, train_share) if key else F.rand(seed) < train_share
+    rows = (txns.where(is_usable(features, label))
+            .select(*([key] if key else []), *features, F.col(label).cast("int").alias(label), side.alias("is_train")))
     if target is None:
+        if not key:
+            raise ValueError("rows without a key need a target folder")
         return rows
     rows.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
@@ -117,36 +125,40 @@ def append_run_record(spark: SparkSession, ledger: str, **record) -> None:
         spark.createDataFrame([row], LEDGER_SCHEMA).write.mode("append").parquet(ledger)
 
 
-def _params(family: str, seed: int) -> dict[str, str]:
-    est = M.classifier(family, seed)
+def _params(family: str, seed: int, label: str = LABEL, key: str | None = "txn_id") -> dict[str, str]:
+    est = M.classifier(family, seed, label)
     out = {p.name: str(v) for p, v in est.extractParamMap().items()
            if p.name not in ("featuresCol", "labelCol", "predictionCol", "probabilityCol", "rawPredictionCol")}
-    out.update(featuresCol="features", labelCol=LABEL, splitSeed=str(seed), trainRatio=str(TRAIN_SHARE))
+    out.update(featuresCol="features", labelCol=label, splitSeed=str(seed), trainRatio=str(TRAIN_SHARE),
+               split=f"hash of {key}" if key else "random")
     return out
 
 
 def train_and_evaluate(spark: SparkSession, prepared: DataFrame, family: str, ws: Workspace,
-                       digest: str | Callable[[], str], seed: int = SPLIT_SEED) -> tuple[PipelineModel, dict]:
+                       digest: str | Callable[[], str], seed: int = SPLIT_SEED,
+                       features: Sequence[str] = FEATURES, label: str = LABEL,
+                       key: str | None = "txn_id") -> tuple[PipelineModel, dict]:
     """Fits one family on the train side, scores the test side and records everything.
 
+    ``prepared`` comes from ``prepare`` with the same features, label and key.
+
     The fit starts first, as its own Spark jobs; the data digest (when given
     as a function) and the ``started`` ledger record are produced while it
     runs. Returns the fitted model and the result row (as a dict).
     """
     run_id = new_run_id()
-    params = _params(family, seed)
+    params = _params(family, seed, label, key)
     train = prepared.where(F.col("is_train"))
     test = prepared.where(~F.col("is_train"))
     with ThreadPoolExecutor(max_workers=1) as pool:
-        fitting = pool.submit(M.fit_pipeline, family, train, seed=seed)
+        fitting = pool.submit(M.fit_pipeline, family, train, features=features, seed=seed, label=label)
         digest = digest() if callable(digest) else digest
         append_run_record(spark, ws.ledger, run_id=run_id, family=family, status="started", recorded_at=_now(),
                           params=params, data_digest=digest, scored_on="holdout")
         model = fitting.result()
     path = ws.model_path(family)
     model.write().overwrite().save(path)
-    scored = M.score(model, test)
-    ev = binary_scores(scored).collect()[0].asDict()
+    ev = binary_scores(M.score(model, test, keep=[label]), label).collect()[0].asDict()
     n_train = prepared.agg(count_if(F.col("is_train")).alias("n")).collect()[0]["n"]
     result = dict(family=family, n_train=n_train, n_test=ev["n"], n_test_fraud=ev["n_fraud"],
                   tp=ev["tp"], fp=ev["fp"], fn=ev["fn"], tn=ev["tn"], accuracy=ev["accuracy"],
@@ -244,23 +256,52 @@ def fit_families(prepared: DataFrame, families=M.FAMILIES, seed: int = SPLIT_SEE
         return {fam: f.result() for fam, f in futures.items()}
 
 
-def fitted_model_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Saves each family's fitted pipeline, loads it back and counts rows scored differently.
+def scored_differently(one: PipelineModel, other: PipelineModel, rows: DataFrame,
+                       columns: Sequence[str] = ("txn_id", *FEATURES, LABEL)) -> tuple[int, int]:
+    """(rows, rows to which the two models give another probability or class).
+
+    The second model is applied to the output of the first, so no join is
+    needed to pair the scores.
+    """
+    first = M.score(one, rows, keep=list(columns), prob_col="p_a", pred_col="y_a")
+    both = M.score(other, first, keep=["p_a", "y_a"], prob_col="p_b", pred_col="y_b")
+    differ = ~(F.col("p_a").eqNullSafe(F.col("p_b")) & F.col("y_a").eqNullSafe(F.col("y_b")))
+    r = both.agg(F.count(F.lit(1)).alias("n"), count_if(differ).alias("d")).collect()[0]
+    return r["n"], r["d"]
+
 
-    Both models score the same rows in one pass: the loaded model is applied
-    to the output of the saved one, so no join is needed to pair the scores.
+def csv_feed_train_evaluate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """From raw CSV export lines to a saved boosted model and its held-out scores.
+
+    The accepted rows are written to a table and trained on from there. They have
+    no key, so a seeded random split deals them out. The saved model is
+    loaded again and has to score the test rows as the fitted one does.
     """
+    rows = csv_ingest_declared(spark, base_dir)
+    ws = Workspace(spark, base_dir, "csv_training")
+    prepared = prepare(spark, rows, ws.prepared_path(new_run_id()), key=None)
+    fraud = F.col(LABEL) == 1
+    n = prepared.agg(F.count(F.lit(1)).alias("n_usable"), count_if(fraud).alias("n_fraud"),
+                     count_if(F.col("is_train")).alias("n_train")).first().asDict()
+    result = dict(family="gbt", n_rows=rows.count(), **n, n_test=n["n_usable"] - n["n_train"], n_differ=0)
+    if n["n_train"]:
+        model, scores = train_and_evaluate(spark, prepared, "gbt", ws, lambda: data_digest(rows), key=None)
+        loaded = PipelineModel.load(ws.model_path("gbt"))
+        _, differ = scored_differently(model, loaded, prepared.where(~F.col("is_train")), [*FEATURES, LABEL])
+        result |= {k: scores[k] for k in ("tp", "fp", "fn", "tn", "accuracy", "precision", "recall", "f1")} | {"n_differ": differ}
+    schema = ("family string, n_rows bigint, n_usable bigint, n_fraud bigint, n_train bigint, n_test bigint, tp bigint, "
+              "fp bigint, fn bigint, tn bigint, accuracy double, precision double, recall double, f1 double, n_differ bigint")
+    return spark.createDataFrame([result], schema)
+
+
+def fitted_model_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Saves each family's fitted pipeline, loads it back and counts rows scored differently."""
     ws, prepared = _start(spark, base_dir, shared_by_fits=True)
     out = []
     for fam, model in fit_families(prepared).items():
         path = f"{ws.root}/roundtrip/{fam}"
         model.write().overwrite().save(path)
-        loaded = PipelineModel.load(path)
-        first = M.score(model, prepared, keep=["txn_id", *FEATURES, LABEL], prob_col="p_a", pred_col="y_a")
-        both = M.score(loaded, first, keep=["p_a", "y_a"], prob_col="p_b", pred_col="y_b")
-        differ = ~(F.col("p_a").eqNullSafe(F.col("p_b")) & F.col("y_a").eqNullSafe(F.col("y_b")))
-        r = both.agg(F.count(F.lit(1)).alias("n"), count_if(differ).alias("d")).collect()[0]
-        out.append((fam, r["n"], r["d"]))
+        out.append((fam, *scored_differently(model, PipelineModel.load(path), prepared)))
     return spark.createDataFrame(out, "family string, n_scored bigint, n_differ bigint")
 
 

@@ -22,14 +22,16 @@ file's lines on file_name.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txnscore.functions.columns import LABEL, CARD_COLUMNS
 from txnscore.operators.joins import join_small
+from txnscore.sources.workspace import ensure_checkpoint_dir
 
 # A decimal number with optional sign, decimal point and exponent.
 NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
@@ -203,20 +205,53 @@ def inferred_types(lines: DataFrame, names: Sequence[str] = CARD_COLUMNS) -> Dat
                     t.alias("inferred_type"))
 
 
-def read_csv_files(spark, paths: str | list[str], schema: T.StructType | None = None,
+def _inferred(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """String columns cast to the narrowest of int, bigint and double that holds all their values."""
+    def all_values(name: str, test: Column) -> Column:
+        return F.coalesce(F.min(F.when(F.col(f"`{name}`").isNotNull(), test)), F.lit(False))
+
+    kinds = []
+    for n in names:
+        v = F.col(f"`{n}`")
+        whole = v.rlike(INTEGER_PATTERN)
+        fits = {"int": whole & v.try_cast("int").isNotNull(), "bigint": whole & v.try_cast("bigint").isNotNull(),
+                "double": v.rlike(NUMBER_PATTERN)}
+        kind = F.lit("string")
+        for name, test in reversed(fits.items()):
+            kind = F.when(all_values(n, test), name).otherwise(kind)
+        kinds.append(kind)
+    found = rows.agg(F.array(*kinds).alias("kinds")).first()["kinds"]
+    return rows.select(*[F.col(f"`{n}`").cast(kind).alias(n) for n, kind in zip(names, found, strict=True)])
+
+
+def read_csv_files(spark: SparkSession, paths: str | list[str], schema: T.StructType | None = None,
                    names: Sequence[str] = CARD_COLUMNS) -> DataFrame:
-    """Spark's own CSV reader with a header: inferred types, or a declared schema checked against it.
+    """CSV files with a header each: inferred types, or a declared schema checked against the headers.
+
+    Without a schema every file's fields bind to the names of its own header,
+    in whatever order it has them; missing fields are NULL, surplus ones go,
+    and a column's type fits the values of all files. A file without a header
+    cannot be bound: its rows are left out and a warning names such files.
 
     With a declared schema ``enforceSchema=False`` makes Spark check each
     file's header against the schema's names instead of binding silently by
     position, and ``FAILFAST`` stops on a malformed line.
     """
-    reader = spark.read.option("header", True)
-    if schema is None:
-        reader = reader.option("inferSchema", True)
-    else:
-        reader = reader.schema(schema).option("enforceSchema", False).option("mode", "FAILFAST")
-    df = reader.csv(paths)
-    # header names as written may carry a byte-order mark, spaces or quotes
-    df = df.toDF(*[c.replace(BYTE_ORDER_MARK, "").strip().strip('"') for c in df.columns])
-    return df.select(*[F.col(f"`{n}`") for n in names])
+    if schema is not None:
+        reader = spark.read.option("header", True).schema(schema)
+        df = reader.option("enforceSchema", False).option("mode", "FAILFAST").csv(paths)
+        return df.select(*[F.col(f"`{n}`") for n in names])
+    ensure_checkpoint_dir(spark)
+    lines = spark.read.text(paths).select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
+    rows = with_fields(lines).where(~F.col("blank")).select("file_name", "fields")
+    is_header = F.sort_array("fields") == F.array(*[F.lit(n) for n in sorted(names)])
+    files = (rows.groupBy("file_name").agg(F.max(F.when(is_header, F.col("fields"))).alias("header"))
+             .checkpoint())
+    headless = [r["file_name"] for r in files.where("header is null").select("file_name").limit(5).collect()]
+    if headless:
+        warnings.warn(f"files without a header are left out, such as {', '.join(headless)}", stacklevel=2)
+    position = F.transform(F.array(*[F.lit(n) for n in names]), lambda n: F.array_position("header", n).cast("int"))
+    layouts = files.where("header is not null").select("file_name", position.alias("positions"))
+    bound = join_small(rows.where(~is_header), layouts, ["file_name"])
+    return _inferred(bound.select(*[F.nullif(F.get("fields", F.get("positions", F.lit(i)) - 1), F.lit("")).alias(n)
+                                    for i, n in enumerate(names)]), names)
