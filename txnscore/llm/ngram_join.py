@@ -122,9 +122,10 @@ def similar_groups(docs: DataFrame, size: int = 5, similarity: Fraction = Fracti
     index = _index(docs, size, similarity).checkpoint()
     entries = index.where("short is not null").select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n"), F.posexplode("short").alias("pos", "gram"))
     # left: n-grams from the shared one on. A pair's smaller member has its first shared n-gram so early that it can lead the list.
-    entries = entries.select("gram", "doc", "n", (F.col("n") - F.col("pos")).alias("left"))
+    # One shuffle serves both the lists' lengths and the lists; count("doc") keeps the columns of both uses alike.
+    entries = entries.select("gram", "doc", "n", (F.col("n") - F.col("pos")).alias("left")).repartition("gram")
     leads = F.col("left") * share.denominator >= 2 * share.numerator * F.col("n")
-    shared = entries.groupBy("gram").agg(F.count("*").alias("length"), F.max(leads).alias("led")).where("length > 1 and led").select("gram")
+    shared = entries.groupBy("gram").agg(F.count("doc").alias("length"), F.max(leads).alias("led")).where("length > 1 and led").select("gram")
     members = entries.join(shared, "gram").checkpoint()
     members = members.select("gram", F.struct("doc", "n", "left").alias("e"), leads.alias("leads"))
     ends = members.where("leads").groupBy("gram").agg(F.min("e").alias("low"), F.max("e").alias("high"))
@@ -141,7 +142,7 @@ def similar_groups(docs: DataFrame, size: int = 5, similarity: Fraction = Fracti
     def links(candidates: DataFrame) -> DataFrame:
         candidates = candidates.distinct().checkpoint()
         asked = candidates.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        own = join_small(texts, asked, ["doc_id"], "left_semi")  # other texts need not be shuffled
+        own = join_small(texts, asked, ["doc_id"], "left_semi").repartition("doc_id")  # only these texts are shuffled, once for both ends
         with_texts = candidates.join(own.toDF("a", "text_a"), "a").join(own.toDF("b", "text_b"), "b")
         return with_texts.select("a", "b", "text_a", "text_b").mapInArrow(_probe(size, similarity), "a long, b long").checkpoint()
 
