@@ -195,6 +195,15 @@ def test_page_text_is_the_article(spark):
     assert got == {1: "Big <One> Bold. Yes.", 2: "", 3: "", 4: "Big <One> Bold. Yes.", 5: "", 6: f"plain {html.unescape('&eacute;')} text"}
 
 
+def test_page_text_keeps_links_and_lists_of_the_article(spark):
+    page = "<body><nav><ul><li><a>Many words of a menu</a></li></ul></nav><article><p>{}</p></article><footer>Foot</footer>"
+    rich = page.format("Short start.</p><ul>" + "<li><a>one</a></li>" * 30 + "</ul><p>See <a href='/x'>this page</a> for " + "more " * 40)
+    pages = [(0, "u", rich), *[(i, "u", page.format("Plain text.")) for i in range(1, 40)], (40, "u", "<body><ul><li><a>Home page</a></li></ul><p>Read <a>all of it</a> here and now, it is worth the time.</p>")]
+    got = {row.page_id: row.text for row in page_text.page_texts(spark.createDataFrame(pages, "page_id int, url string, html string")).collect()}
+    assert got[0] == " ".join(["Short start.", *["one"] * 30, "See this page for", *["more"] * 40])
+    assert got[1] == "Plain text." and got[40] == "Read all of it here and now, it is worth the time."
+
+
 def test_quality_scores_on_held_out_rows(spark):
     rows = [(i, " ".join(prose(i, 40)) if i % 2 else " ".join(w.upper() + "!!" for w in prose(i, 40))) for i in range(600)] + [(900, ""), (901, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")

@@ -1,10 +1,11 @@
 """Main text of web pages: the stretch of a page in which words outweigh tags the most.
 
-A page is a sequence of words and tags. Words score one; tags score below zero
-if they mostly stand outside the main text of labelled pages, and so do the
-words inside such elements. One scan finds the successive items with the
-largest total. Pages that mark their main text with an article element serve as
-labelled pages.
+A page is a sequence of words and tags. Words score one; tags score down to
+minus one if they mostly stand outside the main text of labelled pages. Links,
+lists and tables occur in menus and in main texts alike, so only the elements of
+ASIDE, and classes and ids that mark what is no main text, make the words inside
+count against it. One scan finds the successive items with the largest total.
+Pages that mark their main text with an article element serve as labelled pages.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ _NAMES = re.compile(r"""\b(?:class|id)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""
 
 
 def _items(page: str) -> Iterator[tuple[str, tuple[str, ...], str]]:
-    """(text before the tag, names, element) for each tag; names: of all open elements with their classes and ids.
+    """(text before the tag, names, element) for each tag; names: of all open elements, and their classes and ids after a dot.
 
     The names are those open around the text. After the last tag comes the rest with an empty element.
     """
@@ -47,7 +48,7 @@ def _items(page: str) -> Iterator[tuple[str, tuple[str, ...], str]]:
         if not element or element in VOID:
             continue
         if not tag[2]:
-            own = " ".join(filter(None, (x for m in _NAMES.findall(tag[4]) for x in m))).lower().split() if tag[4] else []
+            own = ["." + x for x in " ".join(filter(None, (x for m in _NAMES.findall(tag[4]) for x in m))).lower().split()] if tag[4] else []
             open_elements.append((element, tuple(own) if own and element in PLAIN else (element, *own)))
         elif any(element == name for name, _ in open_elements):
             while open_elements.pop()[0] != element:
@@ -74,14 +75,19 @@ def _learn(pages: DataFrame) -> dict[str, float]:
     return {name: float(np.log((inside + 1) / (outside + 1))) for name, inside, outside in totals.collect()}
 
 
+def _is_aside(name: str, weights: dict[str, float]) -> bool:
+    return name.removeprefix(".") in ASIDE or (name[0] == "." and weights.get(name, 0.0) < 0)
+
+
 def main_text(page: str, weights: dict[str, float]) -> str:
     """The words of the best stretch, with references decoded and one space between words and blocks."""
     pieces, scores = [], []
     for text, around, element in _items(page):
-        aside = any(name in ASIDE or weights.get(name, 0.0) < 0 for name in around if name not in ("html", "body"))
+        aside = any(_is_aside(name, weights) for name in around)
         pieces += [("" if aside else text), ("" if element in INLINE else " ")]
         words = len(text.split())
-        scores += [-words if aside else words, min(0.0, weights.get(element, 0.0)) if element not in ("html", "body", "") else 0.0]
+        free = element in ("html", "body", "") or "article" in around
+        scores += [-words if aside else words, 0.0 if free else max(-1.0, min(0.0, weights.get(element, 0.0)))]
     best, low, high, total, start = 0.0, 0, 0, 0.0, 0
     for at, score in enumerate(scores):
         if total <= 0:
@@ -89,6 +95,12 @@ def main_text(page: str, weights: dict[str, float]) -> str:
         total += score
         if total > best or (total == best and best and start == low):
             best, low, high = total, start, at + 1
+    # A block is taken whole: links in it may have cost its first or last words.
+    in_block = lambda at: 0 < at < len(pieces) and not pieces[at if at % 2 else at - 1]
+    while in_block(low):
+        low -= 1
+    while in_block(high):
+        high += 1
     return " ".join(html.unescape("".join(pieces[low:high])).split())
 
 
