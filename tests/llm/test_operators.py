@@ -129,6 +129,18 @@ def test_cutoffs_reject_junk_and_spare_good_texts(spark):
     assert unlabelled.where("kept").count() == 6000  # no cutoff is safe without labels
 
 
+def test_languages_with_few_labels_share_a_cutoff(spark):
+    lang = lambda i: ["en", "en", "en", "de", "fr", f"x{i}" if i % 35 else None][i % 6]
+    rows = [(i, " ".join(w + "###" * (i % 7 == 0) for w in prose(i, 20)), lang(i)) for i in range(4000)] + [(4000, " ".join(w + "###" for w in prose(1, 20)), "new")]
+    # Signs belong to good texts of this language, so the common cutoff does not suit it.
+    rows += [(i, " ".join(w + "#" for w in prose(i, 20)), "code") for i in range(5001, 5005)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = docs.where("doc_id != 4000").select("doc_id", F.when((F.col("doc_id") < 4000) & (F.col("doc_id") % 7 == 0), 0).otherwise(1).alias("quality"))
+    kept = {row.doc_id for row in quality_rules.quality_report(docs, labels).where("kept").collect()}
+    assert kept == {i for i in range(4000) if i % 7} | set(range(5001, 5005))
+    assert {row.doc_id for row in quality_rules.good_documents(docs, labels).collect()} == kept
+
+
 def test_secrets_need_their_counterpart_when_weak(spark):
     # All credentials here are made up for the test.
     key = "aB3dE5gH7jK9mN1pQ3sT5vW7yZ9bC1dE3fG5hJ7k"

@@ -3,8 +3,10 @@
 Each rule rejects documents that score above a cutoff. For every language and
 rule, the documents labelled good are a holdout: the exact binomial tail of
 their rejections tells whether a cutoff may reject more than the allowed share.
-The lowest cutoff that passes is used; the error level is divided by the number
-of tests made.
+Cutoffs are tested from the loosest on until one fails, which needs no division of
+the error level among them, and the last that passes is used. Half of the error level
+is for all languages together, the rest is divided among them by their labels.
+Languages with too few labels for a cutoff of their own take the common one.
 """
 
 from __future__ import annotations
@@ -113,44 +115,56 @@ def binomial_tail(n: Column, k: Column, rate: float) -> Column:
 
 
 def cutoffs(measured: DataFrame, labels: DataFrame, counts: str = "counts") -> DataFrame:
-    """(lang, limits): for each language the cutoff of every rule, null where no cutoff is safe.
+    """(lang, limits): for each labelled language the cutoff of every rule, without those where no cutoff is safe.
 
-    measured has doc_id, lang and the measures as `counts`. Documents that fail
-    the base rules are no part of the holdout. Without labels nothing is returned.
+    The row with a null lang is for all other languages. A common cutoff is
+    loosened for a language until it rejects no more than the allowed share of the
+    documents labelled good there. measured has doc_id, lang and the measures as
+    `counts`. Documents that fail the base rules are no part of the holdout.
+    Without labels nothing is returned.
     """
+    ensure_checkpoint_dir(measured.sparkSession)
     rules = _rules(counts)
     good = labels.where("quality = 1").select("doc_id").distinct()
     scores = measured.where(~base_failed(counts)).select("doc_id", F.coalesce("lang", F.lit("")).alias("lang"), *[score.alias(name) for name, score in rules.items()]).join(good, "doc_id")
     # The first cutoff a score does not exceed tells which ones reject it, so one count for each suffices.
     level = lambda name: F.least(F.greatest(F.ceil(F.round(F.col(name) / CUTOFFS[0], 9)) - 1, F.lit(0)), F.lit(len(CUTOFFS)))
     levels = scores.select("lang", F.explode(F.array(*[F.struct(F.lit(name).alias("rule"), level(name).alias("level")) for name in rules])).alias("r"))
-    counted = levels.groupBy("lang", "r.rule", "r.level").count().groupBy("lang", "rule").agg(F.sum("count").alias("n"), F.map_from_entries(F.collect_list(F.struct("level", "count"))).alias("by_level"))
+    single = levels.groupBy("lang", "r.rule", "r.level").count().checkpoint()
+    common = single.groupBy("rule", "level").agg(F.sum("count").alias("count")).withColumn("lang", F.lit(None).cast("string"))
+    counted = single.unionByName(common).groupBy("lang", "rule").agg(F.sum("count").alias("n"), F.map_from_entries(F.collect_list(F.struct("level", "count"))).alias("by_level"))
     tried = counted.select("lang", "rule", "n", "by_level", F.posexplode(F.array(*map(F.lit, CUTOFFS))).alias("at", "cutoff"))
     rejected = F.aggregate(F.map_entries("by_level"), F.lit(0).cast("long"), lambda total, e: total + F.when(e["key"] > F.col("at"), e["value"]).otherwise(0))
-    tried = tried.select("lang", "rule", "cutoff", "n", rejected.alias("rejected"))
-    strata = counted.select("lang").distinct().agg(F.count("*").alias("strata"))
-    tests = F.col("strata") * len(rules) * len(CUTOFFS)
-    safe = tried.join(F.broadcast(strata)).where(binomial_tail(F.col("n"), F.col("rejected"), FALSE_REJECTIONS / len(rules)) <= ERROR_LEVEL / tests)
-    best = safe.groupBy("lang", "rule").agg(F.min("cutoff").alias("cutoff"))
-    return best.groupBy("lang").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("limits"))
+    everything = single.groupBy("rule").agg(F.sum("count").alias("n_all"))
+    tried = tried.select("lang", "rule", "cutoff", "n", rejected.alias("rejected")).join(F.broadcast(everything), "rule")
+    share, part = FALSE_REJECTIONS / len(rules), F.when(F.col("lang").isNull(), 1.0).otherwise(F.col("n") / F.col("n_all"))
+    # A stricter cutoff rejects all that a looser one does, so the strictest safe one ends the sequence of safe ones.
+    safe = binomial_tail(F.col("n"), F.col("rejected"), share) <= part * ERROR_LEVEL / 2 / len(rules)
+    tried = tried.withColumn("safe", safe).checkpoint()
+    shared = tried.where("lang is null and safe").groupBy("rule").agg(F.min("cutoff").alias("common"))
+    fits = (F.col("cutoff") >= F.col("common")) & (F.col("rejected") <= F.col("n") * share)
+    best = tried.join(F.broadcast(shared), "rule", "left").groupBy("lang", "rule").agg(F.coalesce(F.min(F.when(F.col("safe"), F.col("cutoff"))), F.min(F.when(fits, F.col("cutoff")))).alias("cutoff"))
+    return best.groupBy("lang").agg(F.map_from_entries(F.collect_list(F.when(F.col("cutoff").isNotNull(), F.struct("rule", "cutoff")))).alias("limits"))
 
 
 def _judged(docs: DataFrame, limits: DataFrame, counts: str, kept: str) -> DataFrame:
-    """docs, which have the measures, with the verdict. There are as many rows of limits as languages with hundreds of labels."""
-    limit, lang = free_name(docs, "limits"), free_name(docs, "limits_lang")
+    """docs, which have the measures, with the verdict. There are as many rows of limits as labelled languages."""
+    limit, lang, common = free_name(docs, "limits"), free_name(docs, "limits_lang"), free_name(docs, "common_limits")
     passes = ~base_failed(counts)
     for name, score in _rules(counts).items():
-        passes = passes & F.coalesce(score <= F.col(f"`{limit}`")[name], F.lit(True))
-    joined = docs.join(F.broadcast(limits.toDF(lang, limit)), F.coalesce(docs["lang"], F.lit("")) == F.col(f"`{lang}`"), "left")
-    return joined.withColumn(kept, passes).drop(lang, limit)
+        own = F.when(F.col(lang).isNull(), F.col(common)[name]).otherwise(F.col(limit)[name])
+        passes = passes & F.coalesce(score <= own, F.lit(True))
+    others = limits.where("lang is null").agg(F.first("limits").alias(common))
+    joined = docs.join(F.broadcast(limits.where("lang is not null").toDF(lang, limit)), F.coalesce(docs["lang"], F.lit("")) == F.col(lang), "left").join(F.broadcast(others))
+    return joined.withColumn(kept, passes).drop(lang, limit, common)
 
 
 def quality_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Per document its counts, whether it fails the base rules, and whether it is kept.
 
     A null text is empty and fails. Documents of a language with too few labels
-    for a safe cutoff, or without a language, are judged by the base rules alone
-    unless their own labels allow a cutoff. Repeated rows are judged alike.
+    for a safe cutoff are judged by the cutoffs of all languages together, and by the
+    base rules alone if there are none. No language is a language of its own. Repeated rows are judged alike.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     measured = docs.select("doc_id", "lang", measures(F.col("text")).alias("counts")).checkpoint()
