@@ -187,6 +187,16 @@ def test_mixing_meets_the_target_shares(spark):
     assert abs(share) < 0.05 and mixing.mixed(docs.limit(0)).count() == 0
 
 
+def test_mixing_keeps_its_share_beside_tiny_sources(spark):
+    source = lambda i: "tiny" if i == 0 else "hot" if i % 3 == 0 else f"s{i % 20}"
+    docs = spark.createDataFrame([(i, "word " * (5 if i == 0 else 200), source(i), "en") for i in range(3000)], "doc_id long, text string, source string, lang string")
+    got = mixing.mixed(docs)
+    words = F.sum("n_words")
+    assert got.agg(F.sum(F.col("n_words") * F.col("probability")) / words).first()[0] == pytest.approx(mixing.KEPT_WORDS, rel=1e-6)
+    chance = {row.source: row.p for row in got.groupBy("source").agg(F.max("probability").alias("p")).collect()}
+    assert chance["tiny"] == 1 and chance["hot"] < chance["s1"] < 1
+
+
 def test_token_counts_equal_the_tokenizer(docs, texts):
     folder = os.environ.get("TOKENIZER_DIR")
     if not folder:

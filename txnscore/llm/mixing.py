@@ -1,8 +1,10 @@
 """Document sampling that brings source, language and topic to target shares of the words.
 
 Iterative proportional fitting scales the words of every combination of the
-three until the totals of each agree with their targets. The scale of a
-combination, against the largest one, is the probability to keep its documents.
+three until the totals of each agree with their targets. The probability to keep
+the documents of a combination is in proportion to its scale, so that the sample has
+a set share of all words. Combinations with too few words for their target are kept
+whole, and the others make up for what these lack.
 """
 
 from __future__ import annotations
@@ -15,6 +17,8 @@ from txnscore.sources.workspace import ensure_checkpoint_dir
 
 #: Target shares are the present shares to this power, so large groups shrink and small ones grow.
 FLATTEN = {"source": 0.7, "lang": 0.8, "topic": 0.9}
+#: Share of all words that the sample is to have.
+KEPT_WORDS = 0.5
 #: Largest relative error of a total that is let be, and rounds after which the fit ends all the same.
 TOLERANCE, ROUNDS = 0.01, 20
 #: (topic, pattern): the first that occurs in a text is its topic.
@@ -57,6 +61,23 @@ def fitted(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
     return now
 
 
+def chances(cells: DataFrame, kept_words: float = KEPT_WORDS) -> DataFrame:
+    """cells (words, fitted and others) with p, the probability to keep a word: in proportion to fitted / words, and 1 at most.
+
+    The factor grows until the expected words are the wanted share of all. Each
+    round takes the words of the cells that are whole by now off the goal and
+    divides the rest among the others.
+    """
+    scale, factor, whole = F.col("fitted") / F.col("words"), 0.0, -1
+    while True:
+        full = scale * factor >= 1
+        total, full_words, rest, now_whole = cells.agg(F.sum("words"), F.sum(F.when(full, F.col("words")).otherwise(0)), F.sum(F.when(full, 0.0).otherwise(F.col("fitted"))), F.count_if(full)).first()
+        if not rest or now_whole == whole:
+            break
+        factor, whole = (kept_words * total - full_words) / rest, now_whole
+    return cells.withColumn("p", F.least(scale * factor, F.lit(1.0)))
+
+
 def mixed(docs: DataFrame, seed: int = 20) -> DataFrame:
     """Every row of docs with topic, words, the probability to keep it and whether the sample keeps it.
 
@@ -72,8 +93,8 @@ def mixed(docs: DataFrame, seed: int = 20) -> DataFrame:
     described = docs.select(*[f"`{c}`" for c in docs.columns], topic(F.col("text")).alias(names["topic"]), F.regexp_count(text, F.lit(r"\S+")).cast("long").alias(names["n_words"]))
     keys = {"source": F.coalesce(F.concat(F.lit("="), "source"), F.lit("")), "lang": F.coalesce(F.concat(F.lit("="), "lang"), F.lit("")), "topic": F.col(names["topic"])}
     cells = described.groupBy(*[key.alias(name) for name, key in keys.items()]).agg(F.sum(names["n_words"]).alias("words")).where("words > 0").checkpoint()
-    scales = fitted(cells, {name: target_shares(cells, name) for name in keys}).withColumn("scale", F.col("fitted") / F.col("words"))
-    scales = scales.join(F.broadcast(scales.agg(F.max("scale").alias("most")))).select(F.struct(*keys).alias("cell"), (F.col("scale") / F.col("most")).alias("p"))
+    scales = fitted(cells, {name: target_shares(cells, name) for name in keys})
+    scales = chances(scales).select(F.struct(*keys).alias("cell"), "p")
     cell, p = free_name(described, "cell"), free_name(described, "p")
     chance = (F.xxhash64(F.lit(seed), "doc_id").bitwiseAND(F.lit((1 << 53) - 1))) / float(1 << 53)
     joined = described.withColumn(cell, F.struct(*[key.alias(name) for name, key in keys.items()])).join(scales.toDF(cell, p), cell, "left")
