@@ -152,6 +152,18 @@ def test_secrets_need_their_counterpart_when_weak(spark):
     assert clean[0] == "é [secret]' end" and clean[3] == "[secret] [secret]" and clean[2] == texts[2] and clean[6] is None
 
 
+def test_secrets_beside_long_counterparts(spark):
+    # All credentials here are made up for the test.
+    key = "aB3dE5gH7jK9mN1pQ3sT5vW7yZ9bC1dE3fG5hJ7k"
+    url = "s3://" + "bucket-" * 70
+    far = lambda gap: f"{url}{' ' * gap}{key}"
+    texts = ["- " * 250 + f"{url} ({key})", f"{key} {url}", far(200), far(201), f"token={'q' * 700} login: bob42"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = {row.doc_id: row.spans for row in secret_scan.secret_report(docs).collect()}
+    n = len(url)
+    assert got == {0: f"endpoint:500:{500 + n},key:{502 + n}:{542 + n}", 1: f"key:0:40,endpoint:41:{41 + n}", 2: f"endpoint:0:{n},key:{n + 200}:{n + 240}", 3: "", 4: "assign:0:706,user:707:719"}
+
+
 def test_url_rules_and_redirects(spark):
     link = lambda to: f'<head><link rel="canonical" href="{to}"></head>'
     pages = [

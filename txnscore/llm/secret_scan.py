@@ -62,14 +62,19 @@ def _linked(found: DataFrame) -> DataFrame:
     """(key, extra): the weak spans of each text that a complementary part stands near to.
 
     A secret completes an identifier or an endpoint, and the other way round.
-    Parts are first reduced to the outermost positions per text, stretch of
-    SCOPE characters and role, so a stretch full of candidates costs no pairs.
+    Parts are first reduced to the outermost positions per text, stretch and
+    role, so a stretch full of candidates costs no pairs. A span is in every
+    stretch that it touches. Characters that are near enough to each other are in
+    the same stretch or in successive ones.
     """
+    width = SCOPE + 1
     roles = [role for *_, role in KINDS.values()]
     some = found.where(F.size("weak") > 0)
-    row = lambda spans: some.select("key", F.explode(spans).alias("s")).select("key", "s", (_value_of(F.col("s.rank"), roles) == "secret").alias("secret"), F.floor(F.col("s.start") / SCOPE).alias("stretch"))
-    parts = row(F.concat("strong", "weak")).groupBy("key", "stretch", "secret").agg(F.min("s.start").alias("first"), F.max("s.end").alias("last"))
-    near = row(F.col("weak")).withColumn("stretch", F.explode(F.array(*[F.col("stretch") + step for step in (-1, 0, 1)]))).withColumn("secret", ~F.col("secret"))
+    row = lambda spans: some.select("key", F.explode(spans).alias("s")).select("key", "s", (_value_of(F.col("s.rank"), roles) == "secret").alias("secret"))
+    stretches = lambda more: F.explode(F.sequence(F.floor(F.col("s.start") / width) - more, F.floor((F.col("s.end") - 1) / width) + more))
+    first, last = F.greatest("s.start", F.col("stretch") * width), F.least("s.end", (F.col("stretch") + 1) * width)
+    parts = row(F.concat("strong", "weak")).withColumn("stretch", stretches(0)).groupBy("key", "stretch", "secret").agg(F.min(first).alias("first"), F.max(last).alias("last"))
+    near = row(F.col("weak")).withColumn("stretch", stretches(1)).withColumn("secret", ~F.col("secret"))
     close = near.join(parts, ["key", "stretch", "secret"]).where(f"first - s.end <= {SCOPE} and s.start - last <= {SCOPE}")
     return close.groupBy("key").agg(F.collect_set("s").alias("extra"))
 
