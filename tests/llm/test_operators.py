@@ -102,6 +102,14 @@ def test_repeated_passages_equal_a_scan(docs, texts):
         assert got[i] == (len(data), sum(gone), spans, bytes(b for b, g in zip(data, gone) if not g))
 
 
+def test_texts_that_share_an_id_are_cut_one_by_one(spark):
+    first, own, end = (" ".join(prose(i, 30)) for i in (50, 51, 52))
+    rows = [(0, first), (5, first), (5, own), (7, own + end), (8, end), (9, first), (9, own)]
+    got = suffix_dedup.without_repeats(spark.createDataFrame(rows, "doc_id long, text string"))
+    kept = sorted((row.doc_id, len(row.kept)) for row in got.collect())
+    assert kept == sorted([(0, len(first.encode())), (5, 0), (5, len(own.encode())), (7, len(end.encode())), (8, 0), (9, 0), (9, 0)])
+
+
 def test_measures_equal_plain_counts(docs, texts):
     got = {row.doc_id: row.m for row in docs.select("doc_id", quality_rules.measures(F.col("text")).alias("m")).collect()}
     for i, text in enumerate(texts):

@@ -11,6 +11,7 @@ border to the next range.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -56,10 +57,16 @@ def _grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(np.full(len(grams), doc, np.int64))], ["gram", "doc"])
 
 
+def _tag(text: np.ndarray, clashing: bool) -> int:
+    """Added to the positions in a text whose id other texts have as well, to tell them apart."""
+    return zlib.crc32(text) << 31 if clashing else 0
+
+
 def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows (lead, rest, doc, pos): the first eight bytes of each chosen suffix, in text order, and a hash of the passage."""
     for batch in batches:
-        for doc, text, chosen in zip(batch.column(0).to_pylist(), _texts(batch.column(1)), batch.column(2), strict=True):
+        for doc, text, chosen, clashing in zip(batch.column(0).to_pylist(), _texts(batch.column(1)), batch.column(2), batch.column(3).to_pylist(), strict=True):
+            tag = _tag(text, clashing)
             chosen = np.sort(chosen.values.to_numpy().view(np.uint64))
             for at, piece in _pieces(text):
                 least = _smallest_grams(piece)
@@ -68,7 +75,7 @@ def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for step in range(8):
                     lead = (lead << np.uint64(8)) | piece[pos + step]
                 lead = (lead ^ np.uint64(1 << 63)).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(lead), pa.array(rolling_hashes(piece, PASSAGE)[pos].view(np.int64)), pa.array(np.full(len(pos), doc, np.int64)), pa.array(pos + at)], ["lead", "rest", "doc", "pos"])
+                yield pa.RecordBatch.from_arrays([pa.array(lead), pa.array(rolling_hashes(piece, PASSAGE)[pos].view(np.int64)), pa.array(np.full(len(pos), doc, np.int64)), pa.array(pos + at + tag)], ["lead", "rest", "doc", "pos"])
 
 
 def _repeats(ranges: DataFrame) -> DataFrame:
@@ -111,8 +118,10 @@ def _repeats(ranges: DataFrame) -> DataFrame:
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
-        for text, found, copy in zip(_texts(batch.column(1)), batch.column(2), batch.column(3).to_pylist(), strict=True):
+        for text, found, copy, clashing in zip(_texts(batch.column(1)), batch.column(2), batch.column(3).to_pylist(), batch.column(4).to_pylist(), strict=True):
             at = np.sort(found.values.to_numpy()) if found.is_valid else np.zeros(0, np.int64)
+            tag = _tag(text, clashing)
+            at = at[(at >= tag) & (at < tag + (1 << 31))] - tag
             if copy and len(text) >= PASSAGE:
                 at = np.arange(0, len(text) - PASSAGE + 1, PASSAGE, dtype=np.int64)
                 at = np.append(at, len(text) - PASSAGE)
@@ -138,16 +147,17 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     # Of equal texts only the one with the smallest id is compared with others; all of the rest goes.
+    # An id with several texts takes this short cut only if each of them is such a copy.
     digests = docs.where("doc_id is not null").select("doc_id", F.sha2("text", 256).alias("digest"))
     firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first"))
-    known = digests.distinct().join(firsts, "digest").groupBy("doc_id").agg(F.max(F.col("first") < F.col("doc_id")).alias("copy")).checkpoint()
-    single = known.where("not copy").select("doc_id")
-    texts = docs.join(single, "doc_id", "left_semi")
+    known = digests.distinct().join(firsts, "digest").groupBy("doc_id").agg(F.min(F.col("first") < F.col("doc_id")).alias("copy"), (F.min("digest") != F.max("digest")).alias("clashing")).checkpoint()
+    single = known.where("not copy").select("doc_id", "clashing")
+    texts = docs.join(single, "doc_id")
     grams = texts.mapInArrow(_grams, "gram long, doc long")
     shared = grams.groupBy("gram").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high").select("gram")
     chosen = grams.join(shared, "gram").groupBy(F.col("doc").alias("doc_id")).agg(F.collect_set("gram").alias("grams"))
-    suffixes = texts.join(chosen, "doc_id").select("doc_id", "text", "grams").mapInArrow(_suffixes, "lead long, rest long, doc long, pos long")
+    suffixes = texts.join(chosen, "doc_id").select("doc_id", "text", "grams", "clashing").mapInArrow(_suffixes, "lead long, rest long, doc long, pos long")
     ranges = suffixes.repartitionByRange("lead", "rest", "doc", "pos").sortWithinPartitions("lead", "rest", "doc", "pos").checkpoint()
     found = _repeats(ranges).groupBy(F.col("doc").alias("doc_id")).agg(F.collect_set("pos").alias("found"))
     rows = docs.join(found, "doc_id", "left").join(known, "doc_id", "left")
-    return rows.select("doc_id", "text", "found", F.coalesce("copy", F.lit(False)).alias("copy")).mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
+    return rows.select("doc_id", "text", "found", F.coalesce("copy", F.lit(False)).alias("copy"), F.coalesce("clashing", F.lit(False)).alias("clashing")).mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
