@@ -194,6 +194,24 @@ def test_url_rules_and_redirects(spark):
     assert [got[i][3] for i in (8, 9, 10)] == ["allow", "allow", "block"]
 
 
+def test_relative_redirects_and_queries(spark):
+    to = lambda target: f"<meta http-equiv='refresh' content='0; url={target}'>"
+    pages = [
+        (1, "http://a.net/old/p", to("/es/x")),
+        (2, "http://b.org/", to("//a.net/es/x?utm_source=b")),
+        (3, "https://a.net/old/q", to("../es/./x#top")),
+        (4, "http://a.net/es/x", ""),
+        (5, "http://c.org/index.php?id=1", to("http://a.net/es/x")),
+        (6, "http://c.org/index.php?id=2", ""),
+        (7, "http://c.org/other", to("index.php?id=1&amp;gclid=5")),
+        (8, "http://c.org/index.php?page=3", to("?id=1")),
+        (9, "http://c.org/mail", to("mailto:x@a.net")),
+        (10, "http://c.org", to("other")),
+    ]
+    got = url_rules.url_report(spark.createDataFrame(pages, "page_id int, url string, html string"))
+    assert {row.page_id for row in got.where("verdict = 'block'").collect()} == {1, 2, 3, 4, 5, 7, 8, 10}
+
+
 def test_mixing_meets_the_target_shares(spark):
     rows = [(i, "word " * (1 + i % 7), ["a", "a", "a", "b", None][i % 5], ["en", "de"][i % 2]) for i in range(2000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")

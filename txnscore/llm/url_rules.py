@@ -17,7 +17,9 @@ RULES = [
     ("net", "/fr/", "block"),
 ]
 
-_URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
+_URL = r"(?s)^.*?://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
+#: Parts of a query that tell where a visitor came from, not which page it is.
+_TRACKING = r"(?i)^(utm_\w+|gclid|fbclid|msclkid|dclid|yclid|mc_cid|mc_eid|igshid)(=|$)|^$"
 _CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'>\s]+)"""
 _REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\burl\s*=\s*["']?([^"'>\s]+)"""
 
@@ -33,11 +35,36 @@ def path(url: Column) -> Column:
 
 
 def address(url: Column) -> Column:
-    """One form for addresses that name the same page: no scheme, www., query, fragment, final slash or .html. Null without a host."""
-    form = F.concat(F.regexp_replace(host(url), r"^www\.", ""), F.regexp_replace(path(url), r"(/|/index\.html?|\.html?)$", ""))
+    """One form for addresses that name the same page: no scheme, www., fragment, tracking parameters, final slash or .html. Null without a host."""
+    asked = F.array_join(F.filter(F.split(F.regexp_extract(url, _URL, 3), "&"), lambda part: ~part.rlike(_TRACKING)), "&")
+    form = F.concat(F.regexp_replace(host(url), r"^www\.", ""), F.regexp_replace(path(url), r"(/|/index\.html?|\.html?)$", ""), F.when(asked != "", F.concat(F.lit("?"), asked)).otherwise(""))
     return F.when(host(url) != "", form)
 
 
+def resolved(target: Column, url: Column) -> Column:
+    """The full address of a link on the page at url; null for links that lead to no page, such as mailto:."""
+    target = F.replace(target, F.lit("&amp;"), F.lit("&"))
+    origin, folder = F.concat(F.lit("http://"), host(url)), F.regexp_replace(path(url), "[^/]*$", "")
+
+    def step(done: Column, part: Column) -> Column:
+        """. stays in the folder, .. leaves it."""
+        return F.when(part == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0)))).when(part == ".", done).otherwise(F.concat(done, F.array(part)))
+
+    def flat(place: Column) -> Column:
+        """place, which begins with a slash, without . and .. in its path."""
+        parts = F.split(F.regexp_replace(F.regexp_extract(place, r"^/([^?#]*)", 1), r"(^|/)(\.\.?)$", "$1$2/"), "/")
+        return F.concat(F.lit("/"), F.array_join(F.aggregate(parts, F.array().cast("array<string>"), step), "/"), F.regexp_extract(place, r"(?s)[?#].*$", 0))
+
+    return (
+        F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), target)
+        .when(target.startswith("//"), F.concat(F.lit("http:"), target))
+        .when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), None)
+        .when(target.startswith("/"), F.concat(origin, flat(target)))
+        .when(target.rlike(r"^[^?#]"), F.concat(origin, flat(F.concat(F.when(folder == "", "/").otherwise(folder), target))))
+        .when(target.startswith("?"), F.concat(origin, path(url), target))
+    )
+
+
 def matching_rules(places: DataFrame, rules: DataFrame) -> DataFrame:
     """(host, path, rule, own): the longest rule for each distinct place whose host, or a parent domain of it, and path prefix fit."""
     labels = F.split("host", r"\.")
@@ -61,7 +88,7 @@ def url_report(pages: DataFrame, rules: DataFrame | None = None) -> DataFrame:
     rules = rules if rules is not None else spark.createDataFrame(RULES, "host string, path string, verdict string")
     html, url = F.coalesce("html", F.lit("")), F.col("url")
     targets = F.array(*[F.when(F.lower(html).contains(word), F.regexp_extract(html, pattern, 1)) for word, pattern in (("canonical", _CANONICAL), ("refresh", _REFRESH))])
-    seen = pages.select("page_id", host(url).alias("host"), path(url).alias("path"), address(url).alias("address"), F.filter(F.transform(targets, address), lambda to: to.isNotNull()).alias("targets")).checkpoint()
+    seen = pages.select("page_id", host(url).alias("host"), path(url).alias("path"), address(url).alias("address"), F.filter(F.transform(targets, lambda to: address(resolved(to, url))), lambda to: to.isNotNull()).alias("targets")).checkpoint()
     decided = seen.join(matching_rules(seen, rules), ["host", "path"], "left")
     groups = connected_components(seen.select("address", F.explode("targets").alias("target")))
     placed = decided.join(groups.withColumnRenamed("node", "address"), "address", "left").withColumn("group", F.coalesce("component", "address"))
