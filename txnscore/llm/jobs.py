@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnscore.llm import decontamination, mixing, ngram_join, page_text, quality_neighbours, quality_rules, secret_scan, suffix_dedup, token_counts, url_rules
+from txnscore.llm import decontamination, mixing, ngram_join, page_text, quality_neighbours, quality_rules, secret_scan, suffix_dedup, token_counts, url_rules, warc
 from txnscore.sources.tables import read_table
+from txnscore.sources.workspace import shared_path
 
 
 def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -58,3 +60,8 @@ def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """How much of each document repeats passages of 50 bytes of documents with smaller ids, and a digest of the rest."""
     return suffix_dedup.without_repeats(read_table(spark, base_dir, "documents")).drop("kept")
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every web page as it stands in WARC archives in the shared folder: stored in full, or as a copy of another page."""
+    return warc.archive_report(read_table(spark, base_dir, "pages"), shared_path(spark, "archives", uuid.uuid4().hex))
