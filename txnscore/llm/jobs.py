@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnscore.llm import decontamination, mixing, ngram_join, page_text, quality_neighbours, quality_rules, secret_scan, suffix_dedup, token_counts, url_rules, warc
+from txnscore.llm import decontamination, mixing, ngram_join, page_text, quality_neighbours, quality_rules, secret_scan, suffix_dedup, token_alignment, token_counts, url_rules, warc
 from txnscore.sources.tables import read_table
 from txnscore.sources.workspace import shared_path
 
@@ -62,6 +62,12 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     return suffix_dedup.without_repeats(read_table(spark, base_dir, "documents")).drop("kept")
 
 
+def token_alignments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each document's tokens line up between a byte-level BPE tokenizer and a sentencepiece one, both in the folder TOKENIZER_DIR names."""
+    files = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return token_alignment.alignment_report(read_table(spark, base_dir, "documents"), *files)
+
+
 def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every web page as it stands in WARC archives in the shared folder: stored in full, or as a copy of another page."""
     return warc.archive_report(read_table(spark, base_dir, "pages"), shared_path(spark, "archives", uuid.uuid4().hex))
