@@ -14,9 +14,9 @@ vocabularies (about a million for common ones). That bounds the hash, the vector
 from __future__ import annotations
 
 import json
-import unicodedata
 import uuid
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import chain
 from pathlib import Path
 
@@ -28,13 +28,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnscore.llm.textblocks import mix, slices
+from txnscore.llm.token_counts import PRE_TOKENS
 from txnscore.sources.workspace import shared_path
 
-#: Bytes of text aligned together, stretches encoded at once, and characters of known stretches that a task remembers.
-BLOCK_BYTES, ENCODED_AT_ONCE, KNOWN_CHARACTERS = 1 << 22, 20_000, 1 << 22
+#: Bytes of text aligned at once, and rows of pair counts that a task holds before it adds them up.
+BLOCK_BYTES, HELD_COUNTS = 1 << 20, 1 << 22
 #: Vectors of counts that one task of the tree adds up.
 FAN_IN = 16
 SPACE = "▁"  # how pieces write a space
+NAMES = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"]
 
 
 def _byte_level() -> dict[str, int]:
@@ -86,109 +88,83 @@ class PairCounts:
         return places
 
 
+@dataclass
+class Aligned:
+    """Tokens of several texts in a row; a_bounds[i]:a_bounds[i + 1] are those of text i, and so on."""
+
+    a: np.ndarray
+    b: np.ndarray
+    a_last: np.ndarray  # where the last tokens of the groups stand
+    b_last: np.ndarray
+    a_bounds: np.ndarray
+    b_bounds: np.ndarray
+    bounds: np.ndarray  # of the texts' groups
+
+
 class Aligner:
-    """Aligns texts under both tokenizers, every distinct stretch of text once.
+    """Both tokenizers and the bytes of their tokens.
 
-    Neither tokenizer joins a space to what stands before it (checked when they
-    are loaded), so a text can be cut before each space that follows a letter, digit, punctuation mark
-    or symbol, and the stretches have the same tokens alone as in the text.
+    The byte-level one runs as ranked byte pairs, which needs ids in the order of the merges
+    and the usual rule for pre-tokens. Other definitions raise ValueError.
     """
 
     def __init__(self, a_definition: str, b_model: bytes):
+        import tiktoken
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
 
-        self.a, self.b = Tokenizer.from_str(a_definition), SentencePieceProcessor(model_proto=b_model)
-        self.a.encode_special_tokens = True
-        self.a.no_truncation()
-        self.a.no_padding()
+        definition = json.loads(a_definition)
+        vocabulary, rule = definition["model"]["vocab"], definition["pre_tokenizer"] or {}
+        merged = [vocabulary["".join(merge.split(" ") if isinstance(merge, str) else merge)] for merge in definition["model"]["merges"]]
+        if merged != sorted(merged) or definition["normalizer"] or (rule.get("type"), rule.get("add_prefix_space"), rule.get("use_regex", True)) != ("ByteLevel", False, True):
+            raise ValueError("not a byte-level BPE tokenizer with ids in merge order")
         byte = _byte_level()
-        self.a_bytes = {token: bytes(byte[c] for c in text) for text, token in self.a.get_vocab().items() if all(c in byte for c in text)}
-        pieces = [self.b.id_to_piece(token) for token in range(self.b.get_piece_size())]
-        self.b_bytes = [bytes([int(piece[3:5], 16)]) if self.b.is_byte(at) else piece.replace(SPACE, " ").encode() for at, piece in enumerate(pieces)]
-        cutter = json.loads(a_definition)["pre_tokenizer"]
-        joins = any(SPACE in piece.lstrip(SPACE) for piece in pieces)
-        self.cuts = not joins and cutter is not None and cutter["type"] == "ByteLevel" and cutter.get("use_regex", True)
-        self.solid: dict[str, bool] = {}
-        self.forget()
-
-    def forget(self) -> None:
-        self.known: dict[str, int] = {}  # place of each stretch in the lists
-        self.groups: list[str | None] = []  # None where the tokens don't spell the text
-        self.n_a: list[int] = []
-        self.n_b: list[int] = []
-        self.links: list[list[int]] = []
-        self.characters = 0
-
-    def _stretches(self, text: str) -> list[str]:
-        """The stretches of a space and the text, each without the space it starts with."""
-        if not self.cuts:
-            return [text]
-        words = text.split(" ")
-        for word in set(words).difference(self.solid):
-            self.solid[word] = bool(word) and unicodedata.category(word[-1])[0] in "LNPS"
-        if all(map(self.solid.__getitem__, words)):
-            return words
-        out, ends = [words[0]], self.solid[words[0]]
-        for word in words[1:]:
-            if ends:
-                out.append(word)
-            else:
-                out[-1] += " " + word
-            ends = self.solid[word]
-        return out
-
-    def _learn(self, stretches: list[str]) -> None:
-        """Align new stretches and enter them into the lists."""
-        a_all = self.a.encode_batch_fast([" " + s for s in stretches], add_special_tokens=False)
-        alone = self.b.piece_to_id(SPACE)  # an empty text has no tokens, a lone space has this one
-        b_all = [ids or [alone] for ids in self.b.encode(stretches, num_threads=1)]
-        for stretch, encoding, b in zip(stretches, a_all, b_all, strict=True):
-            a = encoding.ids
-            a_parts, b_parts = [self.a_bytes.get(token, b"") for token in a], [self.b_bytes[token] for token in b]
-            self.known[stretch] = len(self.groups)
-            self.characters += len(stretch)
-            whole = b"".join(a_parts) == b"".join(b_parts) == (" " + stretch).encode()
-            groups = list(_groups(a, b, list(map(len, a_parts)), list(map(len, b_parts)))) if whole else []
-            self.groups.append(";".join(f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in groups) if whole else None)
-            self.n_a.append(len(a))
-            self.n_b.append(len(b))
-            self.links.append([x[-1] * len(self.b_bytes) + y[-1] for x, y in groups])
-
-    def align(self, texts: list[str | None]) -> list[list[int]]:
-        """For each text the places of its stretches in the lists; none where the tokens don't spell the text."""
-        if self.characters > KNOWN_CHARACTERS:
-            self.forget()
-        if len(self.solid) > ENCODED_AT_ONCE * 10:
-            self.solid.clear()
-        cut = [self._stretches(text) if text else [] for text in texts]
-        new = list(dict.fromkeys(s for s in chain.from_iterable(cut) if s not in self.known))
-        for at in range(0, len(new), ENCODED_AT_ONCE):
-            self._learn(new[at : at + ENCODED_AT_ONCE])
-        found = [list(map(self.known.__getitem__, own)) for own in cut]
-        wrong = {at for at, groups in enumerate(self.groups) if groups is None}
-        return [[] if wrong and not wrong.isdisjoint(own) else own for own in found]
-
-
-def _groups(a: list[int], b: list[int], a_sizes: list[int], b_sizes: list[int]) -> Iterator[tuple[list[int], list[int]]]:
-    """The ids between successive offsets at which tokens of both end; both cover the same bytes."""
-    i = j = 0
-    while i < len(a):
-        first_a, first_b, ahead = i, j, a_sizes[i] - b_sizes[j]
-        i, j = i + 1, j + 1
-        while ahead:
-            if ahead < 0:
-                ahead += a_sizes[i]
-                i += 1
-            else:
-                ahead -= b_sizes[j]
-                j += 1
-        yield a[first_a:i], b[first_b:j]
-
-
-def _summed(pairs: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        ranks = {bytes(byte[c] for c in token): at for token, at in vocabulary.items()}
+        self.a = tiktoken.Encoding("a", pat_str=PRE_TOKENS, mergeable_ranks=ranks, special_tokens={})
+        self.a_sizes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.a_sizes[list(ranks.values())] = list(map(len, ranks))
+        self.b = SentencePieceProcessor(model_proto=b_model)
+        pieces = enumerate(self.b.id_to_piece(list(range(self.b.get_piece_size()))))
+        self.b_bytes = [bytes([int(piece[3:5], 16)]) if self.b.is_byte(at) else piece.replace(SPACE, " ").encode() for at, piece in pieces]
+        self.b_sizes = np.array(list(map(len, self.b_bytes)))
+
+    def align(self, texts: list[str | None]) -> Aligned:
+        """Texts that the pieces don't spell byte for byte have no tokens."""
+        b_all = self.b.encode([text or "" for text in texts], num_threads=1)
+        b_all = [b if b and b"".join(map(self.b_bytes.__getitem__, b)) == (" " + text).encode() else [] for text, b in zip(texts, b_all, strict=True)]
+        a_all = [self.a.encode_ordinary(" " + text) if b else [] for text, b in zip(texts, b_all, strict=True)]
+        a, b = (np.fromiter(chain.from_iterable(tokens), np.int64) for tokens in (a_all, b_all))
+        a_bounds, b_bounds = (np.cumsum([0, *map(len, tokens)]) for tokens in (a_all, b_all))
+        ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
+        _, a_last, b_last = np.intersect1d(*ends, assume_unique=True, return_indices=True)
+        return Aligned(a, b, a_last, b_last, a_bounds, b_bounds, np.searchsorted(a_last, a_bounds))
+
+    def links(self, of: Aligned) -> np.ndarray:
+        """A number for each link's pair of ids."""
+        return of.a[of.a_last] * len(self.b_bytes) + of.b[of.b_last]
+
+    def written(self) -> list[str]:
+        """How each token is written inside and at the end of its part of a group, for `_spelled`."""
+        return [f"{at}{end}" for count, ends in ((len(self.a_sizes), ",|"), (len(self.b_bytes), ",;")) for at in range(count) for end in ends]
+
+
+def _spelled(of: Aligned, a_count: int, written: list[str]) -> list[str]:
+    """The groups of each text as `a1,a2|b1;a3|b2,b3`."""
+    a_code, b_code = 2 * of.a, 2 * (of.b + a_count)
+    a_code[of.a_last] += 1
+    b_code[of.b_last] += 1
+    a_sizes, b_sizes = np.diff(of.a_last, prepend=-1), np.diff(of.b_last, prepend=-1)
+    codes = np.empty(len(of.a) + len(of.b), np.int64)
+    codes[np.arange(len(of.a)) + np.repeat(np.cumsum(b_sizes) - b_sizes, a_sizes)] = a_code
+    codes[np.arange(len(of.b)) + np.repeat(np.cumsum(a_sizes), b_sizes)] = b_code
+    bounds = of.a_bounds + of.b_bounds
+    return ["".join(map(written.__getitem__, codes[first:end].tolist()))[:-1] for first, end in zip(bounds[:-1], bounds[1:], strict=True)]
+
+
+def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Each pair once, with the sum of its counts."""
+    pairs, counts = map(np.concatenate, zip(*parts, strict=True))
     sums = pd.Series(counts).groupby(pairs).sum()
-    return pa.RecordBatch.from_arrays([pa.array(sums.index.to_numpy(np.int64)), pa.array(sums.to_numpy(np.int64))], ["pair", "n"])
+    return sums.index.to_numpy(np.int64), sums.to_numpy(np.int64)
 
 
 def _tree_sum(vectors: DataFrame, parts: int) -> np.ndarray | int:
@@ -220,18 +196,13 @@ def alignments(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
     docs = docs.select("doc_id", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, pairs, counts = Aligner(*files.value), [], []
+        aligner, held = Aligner(*files.value), []
         for batch in slices(batches, 1, BLOCK_BYTES):
-            found = aligner.align(batch.column(1).to_pylist())
-            times = np.bincount(np.fromiter(chain.from_iterable(found), np.int64), minlength=len(aligner.links))
-            links = [aligner.links[at] for at in np.flatnonzero(times)]
-            pairs.append(np.fromiter(chain.from_iterable(links), np.int64))
-            counts.append(np.repeat(times[times > 0], list(map(len, links))))
-            if sum(map(len, pairs)) > BLOCK_BYTES:
-                small = _summed(np.concatenate(pairs), np.concatenate(counts))
-                pairs, counts = [small.column(0).to_numpy()], [small.column(1).to_numpy()]
-        if pairs:
-            yield _summed(np.concatenate(pairs), np.concatenate(counts))
+            held.append(np.unique(aligner.links(aligner.align(batch.column(1).to_pylist())), return_counts=True))
+            if sum(len(pairs) for pairs, _ in held) > HELD_COUNTS:
+                held = [_summed(held)]
+        if held:
+            yield pa.RecordBatch.from_arrays([*map(pa.array, _summed(held))], ["pair", "n"])
 
     folder = shared_path(spark, "token_alignment", uuid.uuid4().hex)
     docs.mapInArrow(count, "pair long, n long").write.parquet(folder)
@@ -250,31 +221,21 @@ def alignments(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner, table = Aligner(*files.value), counted.value
-        size_b = len(aligner.b_bytes)
+        written, size_b = aligner.written(), len(aligner.b_bytes)
         highest = np.zeros(size_b, np.int64)
         np.maximum.at(highest, table.pairs % size_b, table.counts)
         for batch in slices(batches, 1, BLOCK_BYTES):
             found = aligner.align(batch.column(1).to_pylist())
-            used = np.unique(np.fromiter(chain.from_iterable(found), np.int64))
-            sizes = np.array([len(aligner.links[at]) for at in used], np.int64)
-            links = np.fromiter(chain.from_iterable(aligner.links[at] for at in used), np.int64)
+            links = aligner.links(found)
             counts = table.counts[table.places(links)]
-            ends = np.cumsum(sizes)
-            values = np.zeros((len(aligner.links), 5), np.int64)  # of each stretch
-            for column, each in enumerate((counts == highest[links % size_b], counts)):
-                sums = np.concatenate(([0], np.cumsum(each, dtype=np.int64)))
-                values[used, 3 + column] = sums[ends] - sums[ends - sizes]
-            values[used, 0], values[used, 1], values[used, 2] = [aligner.n_a[at] for at in used], [aligner.n_b[at] for at in used], sizes
-            totals = np.array([values[own].sum(axis=0) for own in found]).reshape(-1, 5)
-            n_a, n_b, n_groups, n_best, count_sum = map(pa.array, np.ascontiguousarray(totals.T))
-            groups = pa.array([";".join(map(aligner.groups.__getitem__, own)) for own in found], pa.string())
-            yield pa.RecordBatch.from_arrays([batch.column(0), n_a, n_b, n_groups, n_groups, n_best, count_sum, groups], NAMES)
+            sums = [np.diff(np.concatenate(([0], np.cumsum(each, dtype=np.int64)))[found.bounds]) for each in (counts == highest[links % size_b], counts)]
+            n_links = np.diff(found.bounds)
+            numbers = np.diff(found.a_bounds), np.diff(found.b_bounds), n_links, n_links, *sums
+            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, numbers), pa.array(_spelled(found, len(aligner.a_sizes), written), pa.string())], NAMES)
 
     return docs.mapInArrow(look_up, f"doc_id {doc_id}, {', '.join(f'{name} long' for name in NAMES[1:-1])}, groups string")
 
 
-NAMES = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"]
-
 
 def alignment_report(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
     """The alignments with a digest in place of the groups, empty where a text has no tokens."""
