@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["card_txns", "feed_lines", "txn_scores", "train_runs", "artifact_files"]
+TABLES = ["card_txns", "feed_lines", "txn_scores", "train_runs", "artifact_files", "txn_cards", "stream_score_log"]
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:

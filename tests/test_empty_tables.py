@@ -6,7 +6,7 @@ import pytest
 
 from txnscore.plans import feed, prediction_log, runs, transactions
 
-TABLES = ["card_txns", "txn_scores", "train_runs", "artifact_files", "feed_lines"]
+TABLES = ["card_txns", "txn_scores", "train_runs", "artifact_files", "feed_lines", "txn_cards", "stream_score_log"]
 
 JOBS = [
     prediction_log.prediction_log_coverage, prediction_log.run_confusion_counts,
