@@ -73,6 +73,25 @@ def fingerprint(df: DataFrame, by: Sequence[str] | Column | None = None,
     return g.select(*keys, "n_rows", _digest(F.col("n_rows"), F.col("_s1"), F.col("_s2")).alias("digest"))
 
 
+def total_digest() -> Column:
+    """Aggregates the ``fingerprint_parts`` of a table's groups to the digest of all its rows."""
+    return _digest(F.coalesce(F.sum("n_rows"), F.lit(0)), F.sum("sum_a"), F.sum("sum_b"))
+
+
+def fingerprint_parts(df: DataFrame, by: Column, by_name: str) -> DataFrame:
+    """``fingerprint`` per group with the sums behind it, from which ``total_digest`` tells that of the whole table."""
+    p1, p2 = _pieces(df)
+    sums = (df.select(by.alias(by_name), p1.alias("_p1"), p2.alias("_p2")).groupBy(by_name)
+            .agg(F.count(F.lit(1)).alias("n_rows"), F.sum("_p1").alias("sum_a"), F.sum("_p2").alias("sum_b")))
+    return sums.withColumn("digest", _digest(F.col("n_rows"), F.col("sum_a"), F.col("sum_b")))
+
+
+def store_fingerprints(days: DataFrame, path: str, run_id: int | None = None) -> None:
+    """Appends fingerprints per load date, with the time and the run that read the data."""
+    (days.withColumn("table", F.lit("card_txns")).withColumn("taken_at", F.current_timestamp())
+     .withColumn("run_id", F.lit(run_id).cast("bigint")).write.mode("append").parquet(path))
+
+
 def state_changes(df: DataFrame, by: Column, by_name: str, in_recorded: Column,
                   columns: Sequence[str] | None = None) -> DataFrame:
     """Per group, compares an earlier recorded state (rows where ``in_recorded``) with the current one.

@@ -41,7 +41,8 @@ def stage_retrain_on_change(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     ws = TR.Workspace(spark, base_dir)
     txns = read_table(spark, base_dir, "card_txns")
-    digest = TR.data_digest(txns)
+    read = TR.RunInput(txns, ws.fingerprints)
+    digest = read.digest
     ledgers = [read_table(spark, base_dir, "train_runs")]
     if path_exists(spark, ws.ledger):
         ledgers.append(spark.read.parquet(ws.ledger))
@@ -52,7 +53,7 @@ def stage_retrain_on_change(spark: SparkSession, base_dir: str) -> DataFrame:
                last["accuracy"], last["precision"], last["recall"], last["f1"])
         return spark.createDataFrame([row], STAGE_SCHEMA)
     prepared = TR.prepare(spark, txns, None)
-    _, result = TR.train_and_evaluate(spark, prepared, "gbt", ws, digest)
+    _, result = TR.train_and_evaluate(spark, prepared, "gbt", ws, read)
     run = last_finished(spark, [spark.read.parquet(ws.ledger)], "gbt")
     row = ("gbt", "retrained", run["run_id"], digest, ws.model_path("gbt"),
            result["accuracy"], result["precision"], result["recall"], result["f1"])

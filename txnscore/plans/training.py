@@ -13,6 +13,8 @@ model folder per family, replacing the family's previous folder.
 
 from __future__ import annotations
 
+import ast
+import hashlib
 import threading
 import time
 from collections.abc import Callable, Sequence
@@ -26,15 +28,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from txnscore.functions.columns import FEATURES, LABEL, SPLIT_SEED, TRAIN_SHARE, count_if, hash_is_train, is_usable
+from txnscore.functions.columns import FEATURES, LABEL, SPLIT_SEED, TRAIN_SHARE, count_if, hash_is_train, is_usable, utc_date
 from txnscore.operators import models as M
 from txnscore.operators.evaluation import binary_scores
 from txnscore.operators.prepare import feature_pipeline, preview
 from txnscore.operators.ranking import roc_auc_exact
-from txnscore.operators.versions import fingerprint
+from txnscore.operators.versions import fingerprint, fingerprint_parts, store_fingerprints, total_digest
 from txnscore.plans.feed import csv_ingest_declared
+from txnscore.sources.data_versions import restore_version
 from txnscore.sources.tables import read_table
-from txnscore.sources.versioned import path_exists
+from txnscore.sources.versioned import path_exists, store_once, stored_table
 from txnscore.sources.workspace import dataset_path
 
 RESULT_SCHEMA = T.StructType([
@@ -66,12 +69,15 @@ class Workspace:
         self.ledger = f"{self.root}/ledger"
         self.scores = f"{self.root}/scores"
         self.prediction_log = f"{self.root}/prediction_log"
+        self.prepared = f"{self.root}/prepared"
+        self.data_versions = f"{self.root}/data_versions"
+        self.fingerprints = dataset_path(spark, base_dir, "versions", "fingerprints")
 
     def model_path(self, family: str) -> str:
         return f"{self.root}/models/{family}"
 
     def prepared_path(self, run_id: int) -> str:
-        return f"{self.root}/prepared/run_id={run_id}"
+        return f"{self.prepared}/run_id={run_id}"
 
 
 def new_run_id() -> int:
@@ -109,58 +115,117 @@ def prepare(spark: SparkSession, txns: DataFrame, target: str | None, seed: int
     return spark.read.parquet(target)
 
 
+def prepared_table(spark: SparkSession, txns: DataFrame, root: str, digest: str, seed: int = SPLIT_SEED,
+                   train_share: float = TRAIN_SHARE, features: Sequence[str] = FEATURES, label: str = LABEL,
+                   key: str = "txn_id") -> tuple[DataFrame, bool]:
+    """The usable, split rows of ``txns`` as a stored table, and whether this call wrote it.
+
+    The table is written once per digest of the data and way to prepare it, and jobs that
+    ask for the same share it. Newer data has another digest, so it leaves the table alone.
+    """
+    name = hashlib.md5(repr((digest, seed, train_share, list(features), label, key)).encode()).hexdigest()
+    written = store_once(prepare(spark, txns, None, seed, train_share, features, label, key), root, name)
+    return spark.read.parquet(stored_table(spark, root, name)), written
+
+
 def data_digest(txns: DataFrame) -> str:
     """Content digest of the whole input table, recorded with the run."""
     return fingerprint(txns).collect()[0]["digest"]
 
 
 # Appends to one folder from concurrent jobs would share the committer's
-# staging folder, so ledger appends are serialised.
+# staging folder, so appends to the ledger and the fingerprints are serialised.
 _LEDGER_LOCK = threading.Lock()
 
 
+class RunInput:
+    """The data that one or more runs read: called with a run's id, it stores the fingerprints of each load date for
+    that run and returns the digest of all rows. The table is read for the first run only.
+    """
+
+    def __init__(self, txns: DataFrame, fingerprints: str):
+        self.txns, self.path = txns, fingerprints
+        self.lock = threading.Lock()
+        self.days: DataFrame | None = None
+
+    @property
+    def digest(self) -> str:
+        with self.lock:
+            if self.days is None:  # a row per load date
+                rows = fingerprint_parts(self.txns, utc_date("loaded_at"), "load_date")
+                self.days = self.txns.sparkSession.createDataFrame(rows.collect(), rows.schema)
+                self.total = self.days.agg(total_digest().alias("d")).first()["d"]
+        return self.total
+
+    def __call__(self, run_id: int) -> str:
+        digest = self.digest
+        with _LEDGER_LOCK:
+            store_fingerprints(self.days.select("load_date", "n_rows", "digest"), self.path, run_id)
+        return digest
+
+
 def append_run_record(spark: SparkSession, ledger: str, **record) -> None:
     row = {f.name: record.get(f.name) for f in LEDGER_SCHEMA.fields}
     with _LEDGER_LOCK:
         spark.createDataFrame([row], LEDGER_SCHEMA).write.mode("append").parquet(ledger)
 
 
-def _params(family: str, seed: int, label: str = LABEL, key: str | None = "txn_id") -> dict[str, str]:
-    est = M.classifier(family, seed, label)
+def _params(family: str, seed: int, label: str = LABEL, key: str | None = "txn_id",
+            features: Sequence[str] = FEATURES, **overrides) -> dict[str, str]:
+    est = M.classifier(family, seed, label, **overrides)
     out = {p.name: str(v) for p, v in est.extractParamMap().items()
            if p.name not in ("featuresCol", "labelCol", "predictionCol", "probabilityCol", "rawPredictionCol")}
     out.update(featuresCol="features", labelCol=label, splitSeed=str(seed), trainRatio=str(TRAIN_SHARE),
-               split=f"hash of {key}" if key else "random")
+               split=f"hash of {key}" if key else "random", features=",".join(features))
     return out
 
 
+def recorded_settings(params: dict[str, str]) -> tuple[dict, dict]:
+    """What a run record says about preparing the data, and the parameters of its estimator."""
+    if not params["split"].startswith("hash of "):
+        raise ValueError("a random split cannot be repeated")
+    how = dict(seed=int(params["splitSeed"]), train_share=float(params["trainRatio"]), label=params["labelCol"],
+               features=params["features"].split(","), key=params["split"].removeprefix("hash of "))
+
+    def value(text: str):
+        try:
+            return ast.literal_eval(text)
+        except (ValueError, SyntaxError):  # plain words
+            return text
+
+    about_data = ("splitSeed", "trainRatio", "split", "features", "featuresCol", "labelCol", "family")
+    return how, {name: value(text) for name, text in params.items() if name not in about_data}
+
+
 def train_and_evaluate(spark: SparkSession, prepared: DataFrame, family: str, ws: Workspace,
-                       digest: str | Callable[[], str], seed: int = SPLIT_SEED,
-                       features: Sequence[str] = FEATURES, label: str = LABEL,
-                       key: str | None = "txn_id") -> tuple[PipelineModel, dict]:
+                       digest: str | Callable[[int], str], seed: int = SPLIT_SEED,
+                       features: Sequence[str] = FEATURES, label: str = LABEL, key: str | None = "txn_id",
+                       model_name: str | None = None, **overrides) -> tuple[PipelineModel, dict]:
     """Fits one family on the train side, scores the test side and records everything.
 
     ``prepared`` comes from ``prepare`` with the same features, label and key.
+    ``overrides`` are parameters of the estimator, and the model is saved
+    under its family or ``model_name``.
 
     The fit starts first, as its own Spark jobs; the data digest (when given
-    as a function) and the ``started`` ledger record are produced while it
-    runs. Returns the fitted model and the result row (as a dict).
+    as a function of the run's id) and the ``started`` ledger record are produced while it
+    runs. Returns the fitted model and the result row (as a dict, with the run's id).
     """
     run_id = new_run_id()
-    params = _params(family, seed, label, key)
+    params = _params(family, seed, label, key, features, **overrides)
     train = prepared.where(F.col("is_train"))
     test = prepared.where(~F.col("is_train"))
     with ThreadPoolExecutor(max_workers=1) as pool:
-        fitting = pool.submit(M.fit_pipeline, family, train, features=features, seed=seed, label=label)
-        digest = digest() if callable(digest) else digest
+        fitting = pool.submit(M.fit_pipeline, family, train, features=features, seed=seed, label=label, **overrides)
+        digest = digest(run_id) if callable(digest) else digest
         append_run_record(spark, ws.ledger, run_id=run_id, family=family, status="started", recorded_at=_now(),
                           params=params, data_digest=digest, scored_on="holdout")
         model = fitting.result()
-    path = ws.model_path(family)
+    path = ws.model_path(model_name or family)
     model.write().overwrite().save(path)
     ev = binary_scores(M.score(model, test, keep=[label]), label).collect()[0].asDict()
     n_train = prepared.agg(count_if(F.col("is_train")).alias("n")).collect()[0]["n"]
-    result = dict(family=family, n_train=n_train, n_test=ev["n"], n_test_fraud=ev["n_fraud"],
+    result = dict(run_id=run_id, family=family, n_train=n_train, n_test=ev["n"], n_test_fraud=ev["n_fraud"],
                   tp=ev["tp"], fp=ev["fp"], fn=ev["fn"], tn=ev["tn"], accuracy=ev["accuracy"],
                   precision=ev["precision"], recall=ev["recall"], f1=ev["f1"])
     write_scores_json(spark, ws.scores, run_id, result, scored_on="holdout")
@@ -171,6 +236,23 @@ def train_and_evaluate(spark: SparkSession, prepared: DataFrame, family: str, ws
     return model, result
 
 
+def repeat_run(spark: SparkSession, ws: Workspace, run_id: int) -> dict:
+    """Fits and evaluates a finished run again from its record alone: its data version, split and parameters.
+
+    The data is restored by the recorded digest and refused when it has changed. The new
+    run has its own model folder and ledger records. Returns its result row.
+    """
+    record = (spark.read.parquet(ws.ledger).where((F.col("run_id") == run_id) & (F.col("status") == "finished")).first())
+    if record is None:
+        raise ValueError(f"run {run_id} has no finished record")
+    how, estimator = recorded_settings(record["params"])
+    txns = restore_version(spark, ws.data_versions, record["data_digest"])
+    seed = estimator.pop("seed", how["seed"])
+    _, result = train_and_evaluate(spark, prepare(spark, txns, None, **how), record["family"], ws, RunInput(txns, ws.fingerprints),
+                                   seed, how["features"], how["label"], how["key"], f"{record['family']}_again", **estimator)
+    return result
+
+
 def write_scores_json(spark: SparkSession, root: str, run_id: int, result: dict, scored_on: str) -> None:
     """The run's four scores as one JSON object file under ``<root>/run_id=<id>`` (a new folder per run)."""
     schema = "accuracy double, precision double, recall double, f1 double, scored_on string"
@@ -178,17 +260,21 @@ def write_scores_json(spark: SparkSession, root: str, run_id: int, result: dict,
     spark.createDataFrame(row, schema).coalesce(1).write.mode("errorifexists").json(f"{root}/run_id={run_id}")
 
 
-def _start(spark: SparkSession, base_dir: str, shared_by_fits: bool = False) -> tuple[Workspace, DataFrame]:
+def _start(spark: SparkSession, base_dir: str, shared_by_fits: bool = False) -> tuple[Workspace, DataFrame, RunInput]:
+    """Where outputs go, the prepared rows and the input they come from.
+
+    Jobs with several fits share a stored table, which later such jobs find by the data's digest.
+    """
     ws = Workspace(spark, base_dir)
     txns = read_table(spark, base_dir, "card_txns")
-    target = ws.prepared_path(new_run_id()) if shared_by_fits else None
-    return ws, prepare(spark, txns, target)
+    read = RunInput(txns, ws.fingerprints)
+    prepared = prepared_table(spark, txns, ws.prepared, read.digest)[0] if shared_by_fits else prepare(spark, txns, None)
+    return ws, prepared, read
 
 
 def _one_family(spark: SparkSession, base_dir: str, family: str) -> DataFrame:
-    ws, prepared = _start(spark, base_dir)
-    txns = read_table(spark, base_dir, "card_txns")
-    _, result = train_and_evaluate(spark, prepared, family, ws, lambda: data_digest(txns))
+    ws, prepared, read = _start(spark, base_dir)
+    _, result = train_and_evaluate(spark, prepared, family, ws, read)
     return spark.createDataFrame([result], RESULT_SCHEMA)
 
 
@@ -214,12 +300,9 @@ def logistic_train_evaluate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def four_family_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     """All four families fitted on one shared split, read and split once, one ledger record each."""
-    ws, prepared = _start(spark, base_dir, shared_by_fits=True)
-    txns = read_table(spark, base_dir, "card_txns")
-    with ThreadPoolExecutor(max_workers=len(M.FAMILIES) + 1) as pool:
-        digest = pool.submit(data_digest, txns)
-        futures = [pool.submit(train_and_evaluate, spark, prepared, fam, ws, digest.result)
-                   for fam in M.FAMILIES]
+    ws, prepared, read = _start(spark, base_dir, shared_by_fits=True)
+    with ThreadPoolExecutor(max_workers=len(M.FAMILIES)) as pool:
+        futures = [pool.submit(train_and_evaluate, spark, prepared, fam, ws, read) for fam in M.FAMILIES]
         rows = [f.result()[1] for f in futures]
     return spark.createDataFrame(rows, RESULT_SCHEMA)
 
@@ -231,7 +314,7 @@ def logistic_in_sample_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     without its assembler; the scores are written labelled ``fit_rows``. A test
     split without usable rows fits nothing and has NULL scores.
     """
-    ws, prepared = _start(spark, base_dir)
+    ws, prepared, _ = _start(spark, base_dir)
     schema = ("family string, scored_on string, n_fit bigint, n_fit_fraud bigint, tp bigint, fp bigint, "
               "fn bigint, tn bigint, accuracy double, precision double, recall double, f1 double")
     if prepared.where(~F.col("is_train")).isEmpty():
@@ -285,7 +368,7 @@ def csv_feed_train_evaluate(spark: SparkSession, base_dir: str) -> DataFrame:
                      count_if(F.col("is_train")).alias("n_train")).first().asDict()
     result = dict(family="gbt", n_rows=rows.count(), **n, n_test=n["n_usable"] - n["n_train"], n_differ=0)
     if n["n_train"]:
-        model, scores = train_and_evaluate(spark, prepared, "gbt", ws, lambda: data_digest(rows), key=None)
+        model, scores = train_and_evaluate(spark, prepared, "gbt", ws, lambda run_id: data_digest(rows), key=None)
         loaded = PipelineModel.load(ws.model_path("gbt"))
         _, differ = scored_differently(model, loaded, prepared.where(~F.col("is_train")), [*FEATURES, LABEL])
         result |= {k: scores[k] for k in ("tp", "fp", "fn", "tn", "accuracy", "precision", "recall", "f1")} | {"n_differ": differ}
@@ -296,7 +379,7 @@ def csv_feed_train_evaluate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def fitted_model_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Saves each family's fitted pipeline, loads it back and counts rows scored differently."""
-    ws, prepared = _start(spark, base_dir, shared_by_fits=True)
+    ws, prepared, _ = _start(spark, base_dir, shared_by_fits=True)
     out = []
     for fam, model in fit_families(prepared).items():
         path = f"{ws.root}/roundtrip/{fam}"
@@ -307,7 +390,7 @@ def fitted_model_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def bare_model_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fits logistic regression on assembled test rows, saves it alone and reloads it as a bare model."""
-    ws, prepared = _start(spark, base_dir)
+    ws, prepared, _ = _start(spark, base_dir)
     rows = M.assembler().transform(prepared.where(~F.col("is_train")))
     lr = M.classifier("lr").fit(rows)
     path = f"{ws.root}/models/lr_bare_roundtrip/run_id={new_run_id()}"
@@ -323,7 +406,7 @@ def bare_model_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def tree_feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each tree family's share of total impurity decrease per feature (averaged over trees)."""
-    _, prepared = _start(spark, base_dir, shared_by_fits=True)
+    _, prepared, _ = _start(spark, base_dir, shared_by_fits=True)
     rows = []
     for fam, model in fit_families(prepared, ("dt", "rf", "gbt")).items():
         imp = model.stages[-1].featureImportances.toArray()
@@ -338,7 +421,7 @@ def logistic_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
     position (NULL for the intercept). Coefficients are on the original,
     unscaled feature units.
     """
-    _, prepared = _start(spark, base_dir)
+    _, prepared, _ = _start(spark, base_dir)
     lr = fit_families(prepared, ("lr",))["lr"].stages[-1]
     rows = [("intercept", None, float(lr.intercept))]
     rows += [(f, i, float(c)) for i, (f, c) in enumerate(zip(FEATURES, lr.coefficients.toArray()))]
@@ -347,7 +430,7 @@ def logistic_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def family_holdout_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out ROC AUC of the four families, ties counting one half."""
-    _, prepared = _start(spark, base_dir, shared_by_fits=True)
+    _, prepared, _ = _start(spark, base_dir, shared_by_fits=True)
     test = prepared.where(~F.col("is_train"))
     scored = None
     for fam, model in fit_families(prepared).items():
@@ -363,7 +446,7 @@ def gbt_rounds_holdout_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     the margins of the first r trees are running sums, and all rounds are
     aggregated in one pass.
     """
-    _, prepared = _start(spark, base_dir)
+    _, prepared, _ = _start(spark, base_dir)
     model = fit_families(prepared, ("gbt",))["gbt"]
     gbt = model.stages[-1]
     rows = model.stages[0].transform(prepared.where(~F.col("is_train")))
@@ -456,7 +539,7 @@ def training_summary_parity(spark: SparkSession, base_dir: str) -> DataFrame:
     instead. Both are reported per score so
     they can be compared (they must agree).
     """
-    _, prepared = _start(spark, base_dir)
+    _, prepared, _ = _start(spark, base_dir)
     rows = M.assembler().transform(prepared.where(~F.col("is_train")))
     lr = M.classifier("lr").fit(rows)
     summ = lr.summary

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +11,7 @@ from txnscore.operators import prepare as PR
 from txnscore.operators import profile as PF
 from txnscore.operators import quality as Q
 from txnscore.operators import versions as V
+from txnscore.operators.drift import feature_drift
 from txnscore.sources.tables import read_table
 from txnscore.sources.versioned import write_new_version
 from txnscore.sources.workspace import dataset_path
@@ -136,7 +136,7 @@ def unusable_txn_quarantine(spark: SparkSession, base_dir: str, out_dir: str | N
 
     One pass writes every row, whole, into a table partitioned by ``status``:
     ``status=unusable`` is the quarantine (with reason and bad column),
-    ``status=usable`` the table training reads. Returns the quarantined
+    ``status=usable`` a clean table for training. Returns the quarantined
     rows' (txn_id, reason, bad_column) read back from the written table.
     """
     target = out_dir or dataset_path(spark, base_dir, "curated", "txn_screened")
@@ -187,17 +187,21 @@ def dataset_fingerprint(spark: SparkSession, base_dir: str, out_dir: str | None
                         run_id: int | None = None) -> DataFrame:
     """Row count and content digest per UTC load date, stored with the time they were taken.
 
-    ``run_id`` names the run that read the data, if there is one.
+    ``run_id`` names the run that read the data, if there is one; training runs store theirs themselves.
     """
     t = _txns(spark, base_dir)
     fp = V.fingerprint(t, by=utc_date("loaded_at"), by_name="load_date").cache()  # a row per day, read twice
     target = out_dir or dataset_path(spark, base_dir, "versions", "fingerprints")
-    (fp.withColumn("table", F.lit("card_txns")).withColumn("taken_at", F.current_timestamp())
-     .withColumn("run_id", F.lit(run_id).cast("bigint"))
-     .write.mode("append").parquet(target))
+    V.store_fingerprints(fp, target, run_id)
     return fp
 
 
+def feature_drift_since_training(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each feature of the rows landed since the recorded state has moved from the rows before it."""
+    old = F.unix_micros("loaded_at") < F.lit(RECORDED_STATE_CUTOFF_EPOCH * 1_000_000)
+    return feature_drift(_txns(spark, base_dir), old)
+
+
 def input_changes(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Which event-hour partitions changed between the recorded state and now.
 

@@ -95,6 +95,31 @@ def published_batches(spark: SparkSession, root: str) -> dict[int, str]:
     return {int(batch): f"{root.rstrip('/')}/batch_id={batch}/attempt={attempt}" for batch, attempt in found}
 
 
+def stored_table(spark: SparkSession, root: str, name: str) -> str | None:
+    """The folder of the table stored under ``name``, or None when none was written completely."""
+    fs, p = _fs_and_path(spark, f"{root.rstrip('/')}/{name}/_published")
+    attempts = sorted(st.getPath().getName() for st in fs.listStatus(p)) if fs.exists(p) else []
+    return f"{root.rstrip('/')}/{name}/attempt={attempts[0]}" if attempts else None
+
+
+def store_once(df: DataFrame, root: str, name: str) -> bool:
+    """Writes the table under ``name`` unless it is there; tells whether it wrote one.
+
+    The name stands for the content, such as a digest, so a stored table never
+    changes. It is found once it is complete; of two writers at the same time
+    both may write, and readers take either's equal copy.
+    """
+    spark = df.sparkSession
+    if stored_table(spark, root, name):
+        return False
+    attempt = uuid.uuid4().hex
+    df.write.parquet(f"{root.rstrip('/')}/{name}/attempt={attempt}")
+    fs, marker = _fs_and_path(spark, f"{root.rstrip('/')}/{name}/_published/{attempt}")
+    fs.mkdirs(marker.getParent())
+    fs.createNewFile(marker)
+    return True
+
+
 def publish_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     """Writes a micro-batch once, however often it is replayed.
 
