@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import functions as F
 
 from txnscore.sources.versioned import read_batches
@@ -46,7 +48,6 @@ def test_feed_stream_any_stop_point(spark, sf0001, tmp_path):
 
 
 def test_confusion_stream_replaces_rescored_pairs(spark, tmp_path):
-    from datetime import datetime
     # made-up prediction-log rows for the test
     schema = "run_id bigint, txn_id bigint, probability double, prediction double, scored_at timestamp"
     t1, t2 = datetime(2026, 3, 5, 1), datetime(2026, 3, 5, 2)
@@ -64,3 +65,18 @@ def test_confusion_stream_replaces_rescored_pairs(spark, tmp_path):
         S.confusion_counts_stream(spark, src, spark.read.parquet(src).schema, labels, out, ckpt)
         got = {(r.run_id, r.label, r.prediction): r.n for r in S.current_counts(spark, out).collect()}
         assert got == want
+
+
+def test_scores_logged_again_change_no_latency(spark, tmp_path):
+    # made-up log rows: batch 1 is retried, transaction 9 never landed
+    schema = "batch_id bigint, txn_id bigint, scored_at timestamp"
+    at = [datetime(2026, 3, 5, 1, 0, s) for s in range(10)]
+    waves = [[(1, 5, at[4]), (1, 6, at[4]), (2, 5, at[6])], [(1, 5, at[8]), (1, 6, at[8]), (1, 9, at[2]), (1, 5, at[8])], [(1, 5, at[9]), (2, 5, at[9])]]
+    landed = spark.createDataFrame([(5, at[1]), (5, at[1]), (6, at[5])], "txn_id bigint, loaded_at timestamp")
+    src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    found = []
+    for rows in waves:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(src)
+        S.score_latency_stream(spark, src, spark.read.parquet(src).schema, out, ckpt)
+        found.append({tuple(r) for r in S.score_latency(spark, out, landed).collect()})
+    assert found[1] == found[2] == {(1, 3, 1, at[2], -1.0, 1.0, 3.0), (2, 1, 0, at[6], 5.0, 5.0, 5.0)}

@@ -10,6 +10,7 @@ from txnscore.functions.columns import (LABEL, CARD_COLUMNS, count_if, event_dat
 from txnscore.operators import prepare as PR
 from txnscore.operators import profile as PF
 from txnscore.operators import quality as Q
+from txnscore.operators import quantile_summaries as QS
 from txnscore.operators import versions as V
 from txnscore.operators.drift import feature_drift
 from txnscore.sources.tables import read_table
@@ -109,6 +110,22 @@ def feature_quantiles_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     return PF.feature_quantiles(_txns(spark, base_dir))
 
 
+def feature_quantiles_by_load_date(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Percentiles of every feature per load date and of all rows so far, answered from stored summaries.
+
+    ``keep_summaries`` alone reads transactions; loading a date again replaces only that date's summaries.
+    """
+    target = out_dir or dataset_path(spark, base_dir, "curated", "feature_summaries")
+    keep_summaries(_txns(spark, base_dir), target)
+    return QS.quantiles_to_date(spark.read.parquet(target), "load_date")
+
+
+def keep_summaries(rows: DataFrame, target: str) -> None:
+    """Stores the quantile summaries of the load dates present in ``rows``, which are complete."""
+    (QS.summaries(rows, utc_date("loaded_at"), "load_date")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_date").parquet(target))
+
+
 def hourly_fraud_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fraud rate, volume and mean amount by hour of the day."""
     return PF.hourly_fraud_rate(_txns(spark, base_dir))

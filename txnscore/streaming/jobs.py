@@ -5,10 +5,10 @@ folder, so it can be stopped at any point and restarted with the same
 checkpoint: files already committed are not read again, and files not yet
 committed are read on restart.
 
-Sinks written with ``foreachBatch`` are idempotent per micro-batch: each batch
-writes its own ``batch_id=<n>`` folder, and a batch that is replayed after a
-failure finds its committed folder (``_SUCCESS``) and skips it; an attempt
-that failed before committing left no visible files.
+Sinks written with ``foreachBatch`` are idempotent per micro-batch: every
+attempt at a batch writes a folder of its own below ``batch_id=<n>`` and
+publishes it when it is complete. A batch that is replayed after a failure finds
+the published attempt and is skipped, and unpublished ones are never read.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from txnscore.functions.columns import FEATURES, LABEL, event_hour, is_finite, is_usable
+from txnscore.functions.columns import FEATURES, LABEL, count_if, event_hour, is_finite, is_usable
 from txnscore.operators import models as M
 from txnscore.sources import csv_feed as C
 from txnscore.sources.versioned import publish_batch, published_batches, read_batches
@@ -75,19 +75,57 @@ def ingested_rows(spark: SparkSession, out_dir: str) -> DataFrame:
     return C.typed_rows(read_batches(spark, out_dir).where(F.col("outcome") == "accepted"))
 
 
-def score_stream(spark: SparkSession, source_dir: str, schema: T.StructType, model_path: str, out_dir: str,
-                 checkpoint_dir: str, files_per_batch: int = 1) -> None:
-    """Scores usable transactions as they land with a saved pipeline model; a txn_id is scored once.
+def score_stream(spark: SparkSession, source_dir: str, schema: T.StructType, model_path: str, run_id: int | None,
+                 out_dir: str, checkpoint_dir: str, files_per_batch: int = 1) -> None:
+    """Scores usable transactions as they land with a saved pipeline model and appends them to a prediction log.
 
-    Copies are dropped with streaming deduplication on txn_id (its state lives
-    in the checkpoint), and the file sink commits each batch exactly once.
+    Copies are dropped with streaming deduplication on txn_id (its state lives in the
+    checkpoint). Every micro-batch logs run_id, txn_id, score and time once.
     """
     model = PipelineModel.load(model_path)
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
               .parquet(source_dir))
     usable = stream.where(is_usable()).select("txn_id", *FEATURES, LABEL).dropDuplicates(["txn_id"])
-    scored = M.score(model, usable, keep=["txn_id"]).withColumn("scored_at", F.current_timestamp())
-    _run(scored.writeStream.format("parquet").option("path", out_dir).outputMode("append"), checkpoint_dir)
+    scored = M.score(model, usable, keep=["txn_id"])
+
+    def build(batch: DataFrame) -> DataFrame:
+        return batch.select(F.lit(run_id).cast("bigint").alias("run_id"), "*", F.current_timestamp().alias("scored_at"))
+
+    _run(scored.writeStream.outputMode("append").foreachBatch(_batch_writer(out_dir, build)), checkpoint_dir)
+
+
+def score_log(spark: SparkSession, out_dir: str) -> DataFrame:
+    """What the scoring stream logged: batch_id, run_id, txn_id, probability, prediction and scored_at."""
+    return read_batches(spark, out_dir)
+
+
+def score_latency_stream(spark: SparkSession, source_dir: str, schema: T.StructType, out_dir: str,
+                         checkpoint_dir: str, files_per_batch: int = 1) -> None:
+    """Follows the scoring stream's log and keeps the earliest time at which each batch scored each transaction.
+
+    A scoring batch that was retried logs its rows again, possibly much later. The earliest time
+    of a key in one micro-batch is a partial minimum, and ``score_latency`` takes the minimum of
+    those, so no state has to be held for keys that may come again.
+    """
+    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
+              .select(F.col("batch_id").alias("scoring_batch"), "txn_id", "scored_at"))
+    _run(stream.writeStream.outputMode("append").foreachBatch(_batch_writer(out_dir, _earliest)), checkpoint_dir)
+
+
+def _earliest(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("scoring_batch", "txn_id").agg(F.min("scored_at").alias("scored_at"))
+
+
+def score_latency(spark: SparkSession, out_dir: str, landed: DataFrame) -> DataFrame:
+    """Per scoring batch: transactions scored, those ``landed`` (txn_id, loaded_at) does not know, the
+    first score's time, and the least, mean and greatest delay from landing to score in seconds.
+    """
+    landed = landed.groupBy("txn_id").agg(F.min("loaded_at").alias("loaded_at"), F.lit(True).alias("known"))
+    scored = _earliest(read_batches(spark, out_dir)).join(landed, "txn_id", "left")
+    delay = (F.unix_micros("scored_at") - F.unix_micros("loaded_at")) / 1e6
+    return scored.groupBy(F.col("scoring_batch").alias("batch_id")).agg(
+        F.count(F.lit(1)).alias("n_scored"), count_if(F.col("known").isNull()).alias("n_unknown"), F.min("scored_at").alias("first_scored_at"),
+        F.min(delay).alias("min_delay_s"), F.avg(delay).alias("mean_delay_s"), F.max(delay).alias("max_delay_s"))
 
 
 def event_hour_totals_stream(spark: SparkSession, source_dir: str, schema: T.StructType, out_dir: str,
