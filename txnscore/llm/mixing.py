@@ -9,7 +9,9 @@ whole, and the others make up for what these lack.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import warnings
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnscore.llm.textblocks import free_name
@@ -41,24 +43,29 @@ def target_shares(cells: DataFrame, column: str) -> DataFrame:
 def fitted(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
     """cells (a column per key of targets, and words) with fitted, their share after fitting; all columns without nulls.
 
-    Each table of targets has a column's values and their target shares. The
-    fit runs on these totals only, whose number does not grow with the words.
+    Each table of targets has a column's values and their target shares; cells of a value without one
+    get nothing. The fit runs on these totals only, whose number does not grow with the words. Where no
+    shares meet all targets, a warning tells how far the last round was off.
     """
-    whole = F.broadcast(cells.agg(F.sum("words").alias("all_words")))
-    now = cells.join(whole).withColumn("fitted", F.col("words") / F.col("all_words")).drop("all_words")
+    now = cells.withColumn("fitted", F.col("words").cast("double"))
+    for column, target in targets.items():
+        now = now.join(target.toDF(column, f"{column}_target"), column, "left").fillna(0.0, [f"{column}_target"])
+    now, worst = now.checkpoint(), None
     for _ in range(ROUNDS):
-        now = now.withColumn("error", F.lit(0.0))
-        for column, target in targets.items():
-            totals = now.groupBy(column).agg(F.sum("fitted").alias("total"))
-            factor = F.col("target") / F.col("total")
-            now = now.join(totals, column).join(target, column)
-            now = now.withColumns({"fitted": F.col("fitted") * factor, "error": F.greatest("error", F.abs(factor - 1))}).drop("total", "target")
-        now = now.checkpoint()
+        error = F.lit(0.0)
+        for column in targets:
+            total = F.sum("fitted").over(Window.partitionBy(column))
+            now = now.withColumn(f"{column}_factor", F.coalesce(F.try_divide(f"{column}_target", total), F.lit(0.0)))
+            now = now.withColumn("fitted", F.col("fitted") * F.col(f"{column}_factor"))
+            error = F.greatest(error, F.when(F.col(f"{column}_target") > 0, F.abs(F.col(f"{column}_factor") - 1)).otherwise(0.0))
+        now = now.withColumn("error", error).drop(*[f"{column}_factor" for column in targets]).checkpoint()
         worst = now.agg(F.max("error")).first()[0]
         now = now.drop("error")
         if worst is None or worst < TOLERANCE:
             break
-    return now
+    else:
+        warnings.warn(f"after {ROUNDS} rounds a total is still {worst:.1%} off its target", stacklevel=2)
+    return now.drop(*[f"{column}_target" for column in targets])
 
 
 def chances(cells: DataFrame, kept_words: float = KEPT_WORDS) -> DataFrame:
@@ -78,9 +85,12 @@ def chances(cells: DataFrame, kept_words: float = KEPT_WORDS) -> DataFrame:
     return cells.withColumn("p", F.least(scale * factor, F.lit(1.0)))
 
 
-def mixed(docs: DataFrame, seed: int = 20) -> DataFrame:
+def mixed(docs: DataFrame, seed: int = 20, targets: dict[str, dict[str | None, float]] | None = None, topics: Column | None = None) -> DataFrame:
     """Every row of docs with topic, words, the probability to keep it and whether the sample keeps it.
 
+    targets may give the target shares of the values of source, lang or topic; a value that it leaves
+    out gets nothing. Without them the present shares are flattened. topics tells each row's topic in place of the text patterns.
+
     Null sources and languages are values of their own. Documents without words
     have no part in the totals and go along with their combination's probability, 1
     where it has none. The choice depends on the id and seed only, so repeated
@@ -90,10 +100,15 @@ def mixed(docs: DataFrame, seed: int = 20) -> DataFrame:
     ensure_checkpoint_dir(docs.sparkSession)
     names = {name: free_name(docs, name) for name in ("topic", "n_words", "probability", "sampled")}
     text = F.coalesce("text", F.lit(""))
-    described = docs.select(*[f"`{c}`" for c in docs.columns], topic(F.col("text")).alias(names["topic"]), F.regexp_count(text, F.lit(r"\S+")).cast("long").alias(names["n_words"]))
+    described = docs.select(*[f"`{c}`" for c in docs.columns], F.coalesce(topic(F.col("text")) if topics is None else topics, F.lit("none")).alias(names["topic"]), F.regexp_count(text, F.lit(r"\S+")).cast("long").alias(names["n_words"]))
     keys = {"source": F.coalesce(F.concat(F.lit("="), "source"), F.lit("")), "lang": F.coalesce(F.concat(F.lit("="), "lang"), F.lit("")), "topic": F.col(names["topic"])}
     cells = described.groupBy(*[key.alias(name) for name, key in keys.items()]).agg(F.sum(names["n_words"]).alias("words")).where("words > 0").checkpoint()
-    scales = fitted(cells, {name: target_shares(cells, name) for name in keys})
+    wanted = {name: target_shares(cells, name) for name in keys}
+    for name, shares in (targets or {}).items():
+        total = sum(shares.values())
+        prefix = "" if name == "topic" else "="  # as in keys
+        wanted[name] = docs.sparkSession.createDataFrame([("" if value is None else prefix + value, share / total) for value, share in shares.items()], f"{name} string, target double")
+    scales = fitted(cells, wanted)
     scales = chances(scales).select(F.struct(*keys).alias("cell"), "p")
     cell, p = free_name(described, "cell"), free_name(described, "p")
     chance = (F.xxhash64(F.lit(seed), "doc_id").bitwiseAND(F.lit((1 << 53) - 1))) / float(1 << 53)

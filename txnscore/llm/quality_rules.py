@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnscore.llm.textblocks import free_name
+from txnscore.operators.joins import join_small
 from txnscore.sources.workspace import ensure_checkpoint_dir
 
 SPACES = " \t\n\x0b\f\r"
@@ -80,15 +81,20 @@ def measures(text: Column) -> Column:
     return _bind(F.regexp_extract_all(text, F.lit(f"[^{SPACES}]+"), F.lit(0)), of)
 
 
-def _rules(counts: str) -> dict[str, Column]:
+def _field(counts: str | Column, name: str) -> Column:
+    return F.col(f"`{counts}`.{name}") if isinstance(counts, str) else counts[name]
+
+
+def _rules(counts: str | Column) -> dict[str, Column]:
     """What each rule compares with its cutoff: shares between 0 and about 1."""
-    of = lambda name: F.col(f"`{counts}`.{name}")
+    of = lambda name: _field(counts, name)
     return {"symbols": of("n_symbols") / F.greatest(of("word_chars"), F.lit(1)), "capitals": of("n_capitals") / F.greatest(of("word_chars"), F.lit(1)), "repeated_lines": of("n_dup_lines") / F.greatest(of("n_words"), F.lit(1)), "repeated_words": of("n_repeat_words") / F.greatest(of("n_words"), F.lit(1))}
 
 
-def base_failed(counts: str) -> Column:
+def base_failed(counts: str | Column) -> Column:
     """Under ten words, or over a fifth of them in repeated windows."""
-    return (F.col(f"`{counts}`.n_words") < 10) | (100 * F.col(f"`{counts}`.n_repeat_words") > 20 * F.col(f"`{counts}`.n_words"))
+    n_words = _field(counts, "n_words")
+    return (n_words < 10) | (100 * _field(counts, "n_repeat_words") > 20 * n_words)
 
 
 def _log_gamma(x: Column) -> Column:
@@ -147,16 +153,24 @@ def cutoffs(measured: DataFrame, labels: DataFrame, counts: str = "counts") -> D
     return best.groupBy("lang").agg(F.map_from_entries(F.collect_list(F.when(F.col("cutoff").isNotNull(), F.struct("rule", "cutoff")))).alias("limits"))
 
 
-def _judged(docs: DataFrame, limits: DataFrame, counts: str, kept: str) -> DataFrame:
-    """docs, which have the measures, with the verdict. There are as many rows of limits as labelled languages."""
+def _judged(docs: DataFrame, limits: DataFrame, counts: str | Column, kept: str) -> DataFrame:
+    """docs with the verdict on their measures. There are as many rows of limits as labelled languages.
+
+    counts names a column with the measures or computes them. They are then bound inside the verdict: as
+    columns of their own, a filter on it would compute them again for every rule.
+    """
     limit, lang, common = free_name(docs, "limits"), free_name(docs, "limits_lang"), free_name(docs, "common_limits")
-    passes = ~base_failed(counts)
-    for name, score in _rules(counts).items():
-        own = F.when(F.col(lang).isNull(), F.col(common)[name]).otherwise(F.col(limit)[name])
-        passes = passes & F.coalesce(score <= own, F.lit(True))
+
+    def verdict(of: str | Column) -> Column:
+        passes = ~base_failed(of)
+        for name, score in _rules(of).items():
+            own = F.when(F.col(lang).isNull(), F.col(common)[name]).otherwise(F.col(limit)[name])
+            passes = passes & F.coalesce(score <= own, F.lit(True))
+        return passes
+
     others = limits.where("lang is null").agg(F.first("limits").alias(common))
     joined = docs.join(F.broadcast(limits.where("lang is not null").toDF(lang, limit)), F.coalesce(docs["lang"], F.lit("")) == F.col(lang), "left").join(F.broadcast(others))
-    return joined.withColumn(kept, passes).drop(lang, limit, common)
+    return joined.withColumn(kept, verdict(counts) if isinstance(counts, str) else _bind(counts, verdict)).drop(lang, limit, common)
 
 
 def quality_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -174,6 +188,8 @@ def quality_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that `quality_report` keeps, with their columns."""
-    counts, kept = free_name(docs, "counts"), free_name(docs, "kept")
-    limits = cutoffs(docs.select("doc_id", "lang", measures(F.col("text")).alias("counts")), labels)
-    return _judged(docs.withColumn(counts, measures(F.col("text"))), limits, counts, kept).where(f"`{kept}`").drop(counts, kept)
+    ensure_checkpoint_dir(docs.sparkSession)
+    kept = free_name(docs, "kept")
+    labelled = join_small(docs.select("doc_id", "lang", "text"), labels.where("quality = 1").select("doc_id").distinct(), ["doc_id"], "left_semi")
+    limits = cutoffs(labelled.select("doc_id", "lang", measures(F.col("text")).alias("counts")).checkpoint(), labels)
+    return _judged(docs, limits, measures(F.col("text")), kept).where(f"`{kept}`").drop(kept)
