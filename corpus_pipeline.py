@@ -3,6 +3,9 @@
 Junk goes first, as it is cheapest to find; then near-duplicates, so that later
 stages read less; then benchmark passages and secrets; sampling comes last,
 because its shares have to hold for what is left.
+
+Documents with a null or empty text fail the quality rules. Repeated rows are one document, of which
+one stays. A null source or language is a value of its own, and an empty table gives an empty sample.
 """
 
 from __future__ import annotations
@@ -42,7 +45,9 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFra
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """A sample whose words have the target shares by source, language and topic."""
-    return mixed(docs).where("sampled").drop("sampled")
+    out = mixed(docs)
+    added = out.columns[len(docs.columns):]  # topic, words, probability and fate, under names that docs leaves free
+    return out.where(f"`{added[-1]}`").drop(added[-1])
 
 
 STAGES = [
