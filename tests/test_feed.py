@@ -50,3 +50,13 @@ def test_csv_files_bind_by_their_own_header(spark, tmp_path):
     (tmp_path / "d.csv").write_text("9,9,9\n")
     with pytest.warns(UserWarning, match="d.csv"):
         assert read_csv_files(spark, str(tmp_path), None, ["a", "b", "Class"]).count() == len(want)
+
+
+def test_csv_files_with_other_columns(spark, tmp_path):
+    # made-up CSV files: one with a column more, one with a column less
+    names = ["a", "b", "c", "Class"]
+    (tmp_path / "a.csv").write_text("a,note,b,c,Class\n1,x,2,3,0\n4,y,5,6,1\n")
+    (tmp_path / "b.csv").write_text("Class,c,a\n1,7,8\nClass,c,a\n0,9,10\n")
+    with pytest.warns(UserWarning, match=r"b.csv has no column b$"):
+        got = read_csv_files(spark, str(tmp_path), None, names)
+    assert sorted(map(tuple, got.collect())) == [(1, 2, 3, 0), (4, 5, 6, 1), (8, None, 7, 1), (10, None, 9, 0)]

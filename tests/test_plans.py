@@ -42,3 +42,8 @@ def test_review_queue_limits_before_shuffle(spark, sf0001):
 def test_scans_are_pruned(spark, sf0001):
     plan = _plan(prediction_log.run_weighted_metrics(spark, sf0001))
     assert "ReadSchema: struct<txn_id:bigint,Class:int>" in plan
+
+
+def test_random_split_reads_one_column_once(spark, sf0001):
+    plan = _plan(transactions.random_split_membership(spark, sf0001))
+    assert plan.count("FileScan") == 1 and "ReadSchema: struct<txn_id:bigint>" in plan and "Sort" not in plan

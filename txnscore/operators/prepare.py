@@ -61,10 +61,12 @@ def with_hash_split(df: DataFrame, key: str = "txn_id", seed: int = SPLIT_SEED,
     return df.withColumn("is_train", hash_is_train(key, seed, train_share))
 
 
-def random_split(df: DataFrame, weights: Sequence[float] = (TRAIN_SHARE, 1 - TRAIN_SHARE),
-                 seed: int = SPLIT_SEED) -> list[DataFrame]:
-    """Seeded random split for tables without a key; membership may move with partitioning."""
-    return df.randomSplit(list(weights), seed=seed)
+def with_random_split(df: DataFrame, train_share: float = TRAIN_SHARE, seed: int = SPLIT_SEED) -> DataFrame:
+    """Adds ``is_train`` from a seeded random number, for tables without a key: one pass, no sort.
+
+    Membership may move with partitioning, so write the result before reading both sides of it.
+    """
+    return df.withColumn("is_train", F.rand(seed) < train_share)
 
 
 def labelled_vectors(txns: DataFrame, features: Sequence[str] = FEATURES, label: str = LABEL) -> DataFrame:

@@ -44,9 +44,9 @@ def feature_profile(txns: DataFrame, features: Sequence[str] = FEATURES) -> Data
                 count_if(F.isnan(x)).alias("n_nan"), count_if(F.abs(x) == F.lit(float("inf"))).alias("n_inf"),
                 F.count(fin).alias("n_finite"), F.min(fin).alias("min"), F.max(fin).alias("max"),
                 F.avg(fin).alias("mean"), F.stddev_samp(fin).alias("stddev")))
-    names = txns.sparkSession.createDataFrame(list(enumerate(features)), "position int, feature string")
+    names = txns.sparkSession.range(1).select(F.posexplode(F.array(*map(F.lit, features))).alias("position", "feature"))
     counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_rows", "n_null", "n_nan", "n_inf", "n_finite")]
-    return (names.join(per, "position", "left")
+    return (names.join(F.broadcast(per), "position", "left")  # a row per feature
             .select("feature", "position", *counts, "min", "max", "mean", "stddev"))
 
 

@@ -64,10 +64,8 @@ def split_class_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def random_split_membership(spark: SparkSession, base_dir: str) -> DataFrame:
     """The seeded random 80/20 split of every row, for tables without a key."""
-    rows = _txns(spark, base_dir).select("txn_id", *CARD_COLUMNS)
-    train, test = PR.random_split(rows)
-    return (train.select("txn_id", F.lit("train").alias("part"))
-            .unionByName(test.select("txn_id", F.lit("test").alias("part"))))
+    rows = PR.with_random_split(_txns(spark, base_dir))
+    return rows.select("txn_id", F.when(F.col("is_train"), "train").otherwise("test").alias("part"))
 
 
 def preview_rows(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -229,8 +229,9 @@ def read_csv_files(spark: SparkSession, paths: str | list[str], schema: T.Struct
     """CSV files with a header each: inferred types, or a declared schema checked against the headers.
 
     Without a schema every file's fields bind to the names of its own header,
-    in whatever order it has them; missing fields are NULL, surplus ones go,
-    and a column's type fits the values of all files. A file without a header
+    in whatever order it has them, and a column's type fits the values of all files. The header is
+    the line with the most of the names, and more than half of them. Its other columns go. A
+    column that it lacks is NULL in that file's rows, and a warning names both. A file without a header
     cannot be bound: its rows are left out and a warning names such files.
 
     With a declared schema ``enforceSchema=False`` makes Spark check each
@@ -244,13 +245,18 @@ def read_csv_files(spark: SparkSession, paths: str | list[str], schema: T.Struct
     ensure_checkpoint_dir(spark)
     lines = spark.read.text(paths).select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
     rows = with_fields(lines).where(~F.col("blank")).select("file_name", "fields")
-    is_header = F.sort_array("fields") == F.array(*[F.lit(n) for n in sorted(names)])
-    files = (rows.groupBy("file_name").agg(F.max(F.when(is_header, F.col("fields"))).alias("header"))
-             .checkpoint())
+    wanted = F.array(*[F.lit(n) for n in names])
+    n_known = F.size(F.array_intersect("fields", wanted))
+    is_header = n_known * 2 > len(names)
+    best = F.max(F.when(is_header, F.struct(n_known.alias("n"), "fields")))
+    files = (rows.groupBy("file_name").agg(best.alias("best"))
+             .select("file_name", F.col("best.fields").alias("header"), F.array_except(wanted, "best.fields").alias("missing")).checkpoint())
     headless = [r["file_name"] for r in files.where("header is null").select("file_name").limit(5).collect()]
     if headless:
         warnings.warn(f"files without a header are left out, such as {', '.join(headless)}", stacklevel=2)
-    position = F.transform(F.array(*[F.lit(n) for n in names]), lambda n: F.array_position("header", n).cast("int"))
+    for r in files.where("size(missing) > 0").limit(5).collect():
+        warnings.warn(f"{r['file_name']} has no column {', '.join(r['missing'])}", stacklevel=2)
+    position = F.transform(wanted, lambda n: F.array_position("header", n).cast("int"))  # 0 for a missing one
     layouts = files.where("header is not null").select("file_name", position.alias("positions"))
     bound = join_small(rows.where(~is_header), layouts, ["file_name"])
     return _inferred(bound.select(*[F.nullif(F.get("fields", F.get("positions", F.lit(i)) - 1), F.lit("")).alias(n)
