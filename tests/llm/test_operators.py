@@ -279,3 +279,15 @@ def test_digest_of_no_items_is_that_of_nothing(spark, docs):
     nothing = spark.createDataFrame([], "item_id long, text string")
     row = decontamination.leak_report(docs, nothing).first()
     assert (row.n_hit, row.items_sha256, row.contaminated) == (0, hashlib.sha256(b"").hexdigest(), False)
+
+
+def test_a_repeated_item_counts_once_for_every_block_size(spark, docs, texts):
+    passage = " ".join(texts[1].split()[5:25])
+    benchmark = spark.createDataFrame([(1, passage), (1, passage), (2, passage)], "item_id long, text string").coalesce(1)
+    for blocks in (1_000_000, 5):
+        found, name = decontamination.leaks(docs.where("doc_id = 1"), benchmark, block_words=blocks)
+        assert sorted(found.first()[name["items"]]) == ["1", "2"]
+
+
+def test_no_partitions_give_no_groups(docs):
+    assert ngram_join.similar_groups(docs.where("false")).count() == 0

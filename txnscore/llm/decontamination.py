@@ -113,7 +113,7 @@ def _search(tests, column: int, schema: pa.Schema) -> Callable[[Iterator[pa.Reco
                 words = np.repeat(at[own] - bounds[row], sizes[own])
                 offset = np.arange(len(words)) - np.repeat(np.cumsum(sizes[own]) - sizes[own], sizes[own])
                 hits[row] = np.unique(words + offset)
-                items[row] = list(suffixes.items[pairs[1][pairs[0] == row]])
+                items[row] = list(dict.fromkeys(suffixes.items[pairs[1][pairs[0] == row]]))  # an id may stand in several rows
             found = [pa.array(np.diff(bounds), pa.int64()), pa.array(hits, pa.list_(pa.int64())), pa.array(items, pa.list_(pa.string())), pa.array(longest)]
             yield pa.RecordBatch.from_arrays([*(c.cast(f.type) for c, f in zip(batch.columns, schema, strict=False)), *found], schema=schema)
 

@@ -60,6 +60,8 @@ def _list_lengths(docs: DataFrame, size: int) -> np.ndarray:
     schema = "part int, counts binary"
     summed = docs.select("text").mapInArrow(count, schema).repartition(_PARTS, "part").mapInArrow(add, schema)
     parts = dict(tuple(row) for row in summed.collect())
+    if not parts:  # a table without partitions
+        return np.zeros(1 << COUNTER_BITS, np.int64)
     return np.concatenate([np.frombuffer(parts[part], np.int64) for part in sorted(parts)])
 
 
