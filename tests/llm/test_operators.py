@@ -8,6 +8,7 @@ import math
 import os
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -264,6 +265,38 @@ def test_page_text_keeps_links_and_lists_of_the_article(spark):
     assert got[1] == "Plain text." and got[40] == "Read all of it here and now, it is worth the time."
 
 
+def test_page_text_survives_wrappers_and_stray_quotes(spark):
+    """Classes of the whole page, of wrappers around menu and article, and names that only begin like others leave out nothing."""
+    menu, article = "<nav>" + "<a>Many words of a menu</a>" * 9 + "</nav>", "<article><p>{}</p></article>"
+    bodies = {
+        "wrapper": f"<body><div class=wrapper>{menu}<div class=menu-box>{'Other words ' * 20}</div>{article}</div>",
+        "social": f"<body class='social'>{menu}{article}",
+        "icon": f"<body>{menu}<svg-icon name=x></svg-icon>{article}",
+        "drawing": f"<body>{menu}<svg width=3 />{article}",
+        "quote": f"<body>{menu}{article.replace('<p>', '<p title=it' + chr(39) + 's>')}",
+        "comment": f"<body><!-->{menu}{article}<!-- left open",
+        "data": f"<body><section data-id='comments'>{article}</section>",
+    }
+    pages = spark.createDataFrame([(i, "u", body.format(f"Text of {name}.")) for i, (name, body) in enumerate(bodies.items())], "page_id int, url string, html string")
+    assert [row.text for row in page_text.page_texts(pages).orderBy("page_id").collect()] == [f"Text of {name}." for name in bodies]
+
+
+@pytest.mark.parametrize("broken", ["<a title='", '<p "', "<div>", "<a", "<!-", "<script>", "</b x=", "=' \"<i>"])
+def test_broken_pages_take_linear_time(broken):
+    page = broken * ((1 << 20) // len(broken))
+    start = time.process_time()
+    page_text.main_text(page, {})
+    assert time.process_time() - start < 5
+
+
+def test_best_stretch_equals_all_stretches():
+    draw = random.Random(4)
+    for _ in range(300):
+        scores = [draw.choice([-2, -1, -1, 0, 1, 2]) for _ in range(draw.randrange(12))]
+        low, high = page_text.best_stretch(scores)
+        assert sum(scores[low:high]) == max([0, *(sum(scores[i:j]) for i in range(len(scores)) for j in range(i + 1, len(scores) + 1))])
+
+
 def test_quality_scores_on_held_out_rows(spark):
     rows = [(i, " ".join(prose(i, 40)) if i % 2 else " ".join(w.upper() + "!!" for w in prose(i, 40))) for i in range(600)] + [(900, ""), (901, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
