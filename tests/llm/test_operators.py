@@ -103,6 +103,18 @@ def test_repeated_passages_equal_a_scan(docs, texts):
         assert got[i] == (len(data), sum(gone), spans, bytes(b for b, g in zip(data, gone) if not g))
 
 
+@pytest.mark.parametrize("rows_per_batch", [3, 50])
+def test_repeated_passages_do_not_depend_on_batches(spark, docs, rows_per_batch):
+    whole = sorted(suffix_dedup.without_repeats(docs).collect())
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, rows_per_batch)
+    try:
+        assert sorted(suffix_dedup.without_repeats(docs).collect()) == whole
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_texts_that_share_an_id_are_cut_one_by_one(spark):
     first, own, end = (" ".join(prose(i, 30)) for i in (50, 51, 52))
     rows = [(0, first), (5, first), (5, own), (7, own + end), (8, end), (9, first), (9, own)]

@@ -1,9 +1,11 @@
 """Byte passages that repeat across documents, found by sorting suffixes over the cluster.
 
-Only suffixes that can repeat are sorted. Every window of 50 bytes has a
-smallest inner gram, the same one wherever the window occurs; windows whose
-smallest gram stands in one document only are left out. The other suffixes are
-dealt to ranges of their leading bytes, between splitters that Spark samples, and
+Every passage of 50 bytes has a smallest inner gram, the same one wherever the
+passage occurs. Successive passages with the same gram form a stretch, about
+14 of them on average. Stretches are sorted first: one that also stands in a
+smaller document repeats as a whole. What is left are the ends of repeated text and
+grams that stand in different surroundings. Only there every single suffix is
+dealt to ranges of its leading bytes, between splitters that Spark samples, and
 sorted there key by key. Equal ones then follow each other, at most across the
 border to the next range.
 """
@@ -20,10 +22,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnscore.llm.textblocks import PIECE_BYTES, rolling_hashes, text_bytes
+from txnscore.llm.textblocks import PIECE_BYTES, rolling_hashes, span_hashes, text_bytes
 from txnscore.sources.workspace import ensure_checkpoint_dir
 
-#: Bytes of a passage, and of the grams that choose which suffixes are sorted.
+#: Bytes of a passage, and of the grams that divide a text into stretches.
 PASSAGE, GRAM = 50, 24
 
 
@@ -49,33 +51,86 @@ def _texts(column: pa.Array) -> Iterator[np.ndarray]:
         yield data[low:high]
 
 
-def _grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for doc, text in zip(batch.column(0).to_pylist(), _texts(batch.column(1)), strict=True):
-            for _, piece in _pieces(text):
-                grams = np.unique(_smallest_grams(piece)).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(np.full(len(grams), doc, np.int64))], ["gram", "doc"])
-
-
 def _tag(text: np.ndarray, clashing: bool) -> int:
     """Added to the positions in a text whose id other texts have as well, to tell them apart."""
     return zlib.crc32(text) << 31 if clashing else 0
 
 
-def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (lead, rest, doc, pos): the first eight bytes of each chosen suffix, in text order, and a hash of the passage."""
+def _gathered(parts: Iterator[tuple[np.ndarray, ...]], names: list[str]) -> Iterator[pa.RecordBatch]:
+    """The rows of many small parts in batches of a useful size."""
+    held: list[tuple[np.ndarray, ...]] = []
+    for part in parts:
+        held.append(part)
+        if len(held) == 1000 or len(part[0]) > 50_000:
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*held, strict=True)], names)
+            held = []
+    if held:
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*held, strict=True)], names)
+
+
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (gram, bytes, doc, pos, size): hashes of the common gram and of all bytes, where the first passage starts, and how many there are."""
+
+    def parts() -> Iterator[tuple[np.ndarray, ...]]:
+        for batch in batches:
+            for doc, text, clashing in zip(batch.column(0).to_pylist(), _texts(batch.column(1)), batch.column(2).to_pylist(), strict=True):
+                tag = _tag(text, clashing)
+                for at, piece in _pieces(text):
+                    least = _smallest_grams(piece)
+                    first = np.flatnonzero(np.concatenate(([True], least[1:] != least[:-1])))
+                    size = np.diff(first, append=len(least))
+                    yield least[first].view(np.int64), span_hashes(piece, first, first + size + PASSAGE - 1).view(np.int64), np.full(len(first), doc, np.int64), first + at + tag, size
+
+    return _gathered(parts(), ["gram", "bytes", "doc", "pos", "size"])
+
+
+def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(doc, pos, size, whole) of sorted stretches that repeat as a whole, or that may do so in part.
+
+    Each batch is judged by itself. The first document of a stretch in a batch
+    may be a later one in the table, so where a gram goes on beyond the batch,
+    its first stretches always stay for the comparison of single suffixes.
+    """
     for batch in batches:
-        for doc, text, chosen, clashing in zip(batch.column(0).to_pylist(), _texts(batch.column(1)), batch.column(2), batch.column(3).to_pylist(), strict=True):
-            tag = _tag(text, clashing)
-            chosen = np.sort(chosen.values.to_numpy().view(np.uint64))
-            for at, piece in _pieces(text):
-                least = _smallest_grams(piece)
-                pos = np.flatnonzero(chosen[np.minimum(np.searchsorted(chosen, least), len(chosen) - 1)] == least)
-                lead = np.zeros(len(pos), np.uint64)
-                for step in range(8):
-                    lead = (lead << np.uint64(8)) | piece[pos + step]
-                lead = (lead ^ np.uint64(1 << 63)).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(lead), pa.array(rolling_hashes(piece, PASSAGE)[pos].view(np.int64)), pa.array(np.full(len(pos), doc, np.int64)), pa.array(pos + at + tag)], ["lead", "rest", "doc", "pos"])
+        if not batch.num_rows:
+            continue
+        gram, content, doc = (batch.column(i).to_numpy() for i in range(3))
+        new_gram = np.concatenate(([True], gram[1:] != gram[:-1]))
+        new = new_gram | np.concatenate(([True], content[1:] != content[:-1]))
+        whole = doc[np.maximum.accumulate(np.where(new, np.arange(len(doc)), 0))] < doc
+        group = np.cumsum(new_gram) - 1
+        partly = (np.bincount(group, new) > 1)[group] | (group == 0) | (group == group[-1])
+        rows = batch.select(["doc", "pos", "size"]).append_column("whole", pa.array(whole))
+        yield rows.filter(pa.array(whole | partly))
+
+
+def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (lead, rest, doc, pos) for the passages of the chosen stretches: the first eight bytes, in text order, and a hash of the passage."""
+
+    def parts() -> Iterator[tuple[np.ndarray, ...]]:
+        for batch in batches:
+            for doc, text, chosen, clashing in zip(batch.column(0).to_pylist(), _texts(batch.column(1)), batch.column(2), batch.column(3).to_pylist(), strict=True):
+                tag = _tag(text, clashing)
+                marks = _covered(len(text), chosen, tag, 0)
+                for at, piece in _pieces(text):
+                    pos = np.flatnonzero(marks[at : at + len(piece) - PASSAGE + 1])
+                    lead = np.zeros(len(pos), np.uint64)
+                    for step in range(8):
+                        lead = (lead << np.uint64(8)) | piece[pos + step]
+                    yield (lead ^ np.uint64(1 << 63)).view(np.int64), span_hashes(piece, pos, pos + PASSAGE).view(np.int64), np.full(len(pos), doc, np.int64), pos + at + tag
+
+    return _gathered(parts(), ["lead", "rest", "doc", "pos"])
+
+
+def _covered(length: int, stretches: pa.ListScalar, tag: int, more: int) -> np.ndarray:
+    """Which positions of a text lie in its stretches (pos, size), each longer by `more`."""
+    change = np.zeros(length + 1, np.int32)
+    if stretches.is_valid:
+        pos, size = (stretches.values.field(i).to_numpy() for i in range(2))
+        own = (pos >= tag) & (pos < tag + (1 << 31))
+        np.add.at(change, pos[own] - tag, 1)
+        np.add.at(change, pos[own] - tag + size[own] + more, -1)
+    return np.cumsum(change)[:-1] > 0
 
 
 def _repeats(ranges: DataFrame) -> DataFrame:
@@ -119,16 +174,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
         for text, found, copy, clashing in zip(_texts(batch.column(1)), batch.column(2), batch.column(3).to_pylist(), batch.column(4).to_pylist(), strict=True):
-            at = np.sort(found.values.to_numpy()) if found.is_valid else np.zeros(0, np.int64)
-            tag = _tag(text, clashing)
-            at = at[(at >= tag) & (at < tag + (1 << 31))] - tag
-            if copy and len(text) >= PASSAGE:
-                at = np.arange(0, len(text) - PASSAGE + 1, PASSAGE, dtype=np.int64)
-                at = np.append(at, len(text) - PASSAGE)
-            change = np.zeros(len(text) + 1, np.int32)
-            np.add.at(change, at, 1)
-            np.add.at(change, at + PASSAGE, -1)
-            gone = np.cumsum(change)[:-1] > 0
+            gone = np.full(len(text), True) if copy and len(text) >= PASSAGE else _covered(len(text), found, _tag(text, clashing), PASSAGE - 1)
             spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
             out.append((len(text), int(gone.sum()), spans, hashlib.sha256(text[~gone].tobytes()).hexdigest(), text[~gone].tobytes()))
         columns = [pa.array(values, kind) for values, kind in zip(zip(*out, strict=True), (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary()), strict=True)] if out else [pa.array([], k) for k in (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary())]
@@ -153,11 +199,12 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     known = digests.distinct().join(firsts, "digest").groupBy("doc_id").agg(F.min(F.col("first") < F.col("doc_id")).alias("copy"), (F.min("digest") != F.max("digest")).alias("clashing")).checkpoint()
     single = known.where("not copy").select("doc_id", "clashing")
     texts = docs.join(single, "doc_id")
-    grams = texts.mapInArrow(_grams, "gram long, doc long")
-    shared = grams.groupBy("gram").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high").select("gram")
-    chosen = grams.join(shared, "gram").groupBy(F.col("doc").alias("doc_id")).agg(F.collect_set("gram").alias("grams"))
-    suffixes = texts.join(chosen, "doc_id").select("doc_id", "text", "grams", "clashing").mapInArrow(_suffixes, "lead long, rest long, doc long, pos long")
+    order = ["gram", "bytes", "doc", "pos"]
+    stretches = texts.mapInArrow(_stretches, "gram long, bytes long, doc long, pos long, size long").repartitionByRange(*order).sortWithinPartitions(*order)
+    compared = stretches.mapInArrow(_compared, "doc long, pos long, size long, whole boolean").checkpoint()
+    by_text = lambda rows, name: rows.groupBy(F.col("doc").alias("doc_id")).agg(F.collect_list(F.struct("pos", "size")).alias(name))
+    suffixes = texts.join(by_text(compared.where("not whole"), "chosen"), "doc_id").select("doc_id", "text", "chosen", "clashing").mapInArrow(_suffixes, "lead long, rest long, doc long, pos long")
     ranges = suffixes.repartitionByRange("lead", "rest", "doc", "pos").sortWithinPartitions("lead", "rest", "doc", "pos").checkpoint()
-    found = _repeats(ranges).groupBy(F.col("doc").alias("doc_id")).agg(F.collect_set("pos").alias("found"))
+    found = by_text(compared.where("whole").select("doc", "pos", "size").unionAll(_repeats(ranges).withColumn("size", F.lit(1).cast("long"))), "found")
     rows = docs.join(found, "doc_id", "left").join(known, "doc_id", "left")
     return rows.select("doc_id", "text", "found", F.coalesce("copy", F.lit(False)).alias("copy"), F.coalesce("clashing", F.lit(False)).alias("clashing")).mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")

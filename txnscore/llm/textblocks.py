@@ -92,6 +92,14 @@ def rolling_hashes(data: np.ndarray, size: int) -> np.ndarray:
     return mix((sums[size:] - sums[:-size]) * inverse[: max(0, len(data) - size + 1)])
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of data[start:end] for each pair of positions; equal bytes have equal hashes."""
+    power, inverse = _powers(len(data))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_VALUES[data] * power[: len(data)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * inverse[starts])
+
+
 def hashed_words(texts: pa.Array, word_byte: np.ndarray, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """(bounds, hashes): row i has the words hashes[bounds[i]:bounds[i + 1]], in order; lower folds A-Z."""
     data, offsets = text_bytes(texts)
