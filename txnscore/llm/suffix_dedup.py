@@ -51,9 +51,9 @@ def _texts(column: pa.Array) -> Iterator[np.ndarray]:
         yield data[low:high]
 
 
-def _tag(text: np.ndarray, clashing: bool) -> int:
-    """Added to the positions in a text whose id other texts have as well, to tell them apart."""
-    return zlib.crc32(text) << 31 if clashing else 0
+def _tag(text: np.ndarray) -> int:
+    """Added to the positions in a text, to tell apart several texts of one id."""
+    return zlib.crc32(text) << 31
 
 
 def _gathered(parts: Iterator[tuple[np.ndarray, ...]], names: list[str]) -> Iterator[pa.RecordBatch]:
@@ -73,8 +73,8 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def parts() -> Iterator[tuple[np.ndarray, ...]]:
         for batch in batches:
-            for doc, text, clashing in zip(batch.column(0).to_pylist(), _texts(batch.column(1)), batch.column(2).to_pylist(), strict=True):
-                tag = _tag(text, clashing)
+            for doc, text in zip(batch.column(0).to_pylist(), _texts(batch.column(1)), strict=True):
+                tag = _tag(text)
                 for at, piece in _pieces(text):
                     least = _smallest_grams(piece)
                     first = np.flatnonzero(np.concatenate(([True], least[1:] != least[:-1])))
@@ -109,8 +109,8 @@ def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def parts() -> Iterator[tuple[np.ndarray, ...]]:
         for batch in batches:
-            for doc, text, chosen, clashing in zip(batch.column(0).to_pylist(), _texts(batch.column(1)), batch.column(2), batch.column(3).to_pylist(), strict=True):
-                tag = _tag(text, clashing)
+            for doc, text, chosen in zip(batch.column(0).to_pylist(), _texts(batch.column(1)), batch.column(2), strict=True):
+                tag = _tag(text)
                 marks = _covered(len(text), chosen, tag, 0)
                 for at, piece in _pieces(text):
                     pos = np.flatnonzero(marks[at : at + len(piece) - PASSAGE + 1])
@@ -173,8 +173,8 @@ def _repeats(ranges: DataFrame) -> DataFrame:
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
-        for text, found, copy, clashing in zip(_texts(batch.column(1)), batch.column(2), batch.column(3).to_pylist(), batch.column(4).to_pylist(), strict=True):
-            gone = np.full(len(text), True) if copy and len(text) >= PASSAGE else _covered(len(text), found, _tag(text, clashing), PASSAGE - 1)
+        for text, found in zip(_texts(batch.column(1)), batch.column(2), strict=True):
+            gone = _covered(len(text), found, _tag(text), PASSAGE - 1)
             spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
             out.append((len(text), int(gone.sum()), spans, hashlib.sha256(text[~gone].tobytes()).hexdigest(), text[~gone].tobytes()))
         columns = [pa.array(values, kind) for values, kind in zip(zip(*out, strict=True), (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary()), strict=True)] if out else [pa.array([], k) for k in (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary())]
@@ -192,19 +192,12 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    # Of equal texts only the one with the smallest id is compared with others; all of the rest goes.
-    # An id with several texts takes this short cut only if each of them is such a copy.
-    digests = docs.where("doc_id is not null").select("doc_id", F.sha2("text", 256).alias("digest"))
-    firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first"))
-    known = digests.distinct().join(firsts, "digest").groupBy("doc_id").agg(F.min(F.col("first") < F.col("doc_id")).alias("copy"), (F.min("digest") != F.max("digest")).alias("clashing")).checkpoint()
-    single = known.where("not copy").select("doc_id", "clashing")
-    texts = docs.join(single, "doc_id")
+    texts = docs.where("doc_id is not null")
     order = ["gram", "bytes", "doc", "pos"]
     stretches = texts.mapInArrow(_stretches, "gram long, bytes long, doc long, pos long, size long").repartitionByRange(*order).sortWithinPartitions(*order)
     compared = stretches.mapInArrow(_compared, "doc long, pos long, size long, whole boolean").checkpoint()
     by_text = lambda rows, name: rows.groupBy(F.col("doc").alias("doc_id")).agg(F.collect_list(F.struct("pos", "size")).alias(name))
-    suffixes = texts.join(by_text(compared.where("not whole"), "chosen"), "doc_id").select("doc_id", "text", "chosen", "clashing").mapInArrow(_suffixes, "lead long, rest long, doc long, pos long")
+    suffixes = texts.join(by_text(compared.where("not whole"), "chosen"), "doc_id").select("doc_id", "text", "chosen").mapInArrow(_suffixes, "lead long, rest long, doc long, pos long")
     ranges = suffixes.repartitionByRange("lead", "rest", "doc", "pos").sortWithinPartitions("lead", "rest", "doc", "pos").checkpoint()
     found = by_text(compared.where("whole").select("doc", "pos", "size").unionAll(_repeats(ranges).withColumn("size", F.lit(1).cast("long"))), "found")
-    rows = docs.join(found, "doc_id", "left").join(known, "doc_id", "left")
-    return rows.select("doc_id", "text", "found", F.coalesce("copy", F.lit(False)).alias("copy"), F.coalesce("clashing", F.lit(False)).alias("clashing")).mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
+    return docs.join(found, "doc_id", "left").select("doc_id", "text", "found").mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
