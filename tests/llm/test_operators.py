@@ -173,6 +173,27 @@ def test_secrets_need_their_counterpart_when_weak(spark):
     assert clean[0] == "é [secret]' end" and clean[3] == "[secret] [secret]" and clean[2] == texts[2] and clean[6] is None
 
 
+def test_links_beside_checksums_stay(spark):
+    # All credentials and checksums here are made up for the test.
+    sha1 = "0a1b2" * 8
+    texts = [f"Download https://example.org/files/readme.html now. Checksum {sha1}", f"account: bob42 pushed {sha1} to https://example.org/x", "db is pg://bob:hunter2@db.example.org/main", "see https://example.org:80/a@b and a/path/that/is/exactly/forty/letters/ab"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    clean = {row.doc_id: row.text for row in secret_scan.without_secrets(docs).collect()}
+    assert clean == {0: texts[0].replace(sha1, "[secret]"), 1: texts[1].replace(sha1, "[secret]"), 2: "db is [secret]db.example.org/main", 3: texts[3]}
+
+
+def test_secret_counts_equal_plain_scans(spark, docs, texts):
+    """Texts with made-up credentials of every kind, in random order."""
+    draw = random.Random(6)
+    parts = ["password: hunter22", "API_key='abc'", "token = x", "AKIA" + "A1" * 9, "AKIAX", "0a" * 12, "ab12" * 5, "é", "secret", "=", "words here"]
+    rows = [" ".join(draw.choices(parts, k=draw.randrange(9))) for _ in range(60)] + texts
+    kinds = {"assign": (r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 1, 6), "access": ("AKIA[A-Z0-9]+", 0, 20), "hex": ("[0-9a-f]+", 0, 24)}
+    for row in secret_scan.secret_report(spark.createDataFrame(list(enumerate(rows)), "doc_id int, text string")).collect():
+        found = sorted((m.start(), rank, f"{kind}:{m.start()}:{m.end()}") for rank, (kind, (pattern, group, least)) in enumerate(kinds.items()) for m in re.finditer(pattern, rows[row.doc_id] or "") if len(m[group]) >= least)
+        assert [row.n_assign, row.n_access, row.n_hex] == [sum(f[1] == rank for f in found) for rank in range(3)]
+        assert row.base_sha256 == hashlib.sha256(",".join(f[2] for f in found).encode()).hexdigest()
+
+
 def test_secrets_beside_long_counterparts(spark):
     # All credentials here are made up for the test.
     key = "aB3dE5gH7jK9mN1pQ3sT5vW7yZ9bC1dE3fG5hJ7k"

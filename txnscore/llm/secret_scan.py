@@ -1,8 +1,10 @@
 """Credentials in texts, including weak candidates that only count beside a matching part.
 
-Strong patterns (assigned secrets, access ids, long hexadecimal strings) are
-reported as they are. A bare key-like string, a user name or an endpoint means
-little alone; it is reported when the part that completes it stands near by.
+Strong patterns (assigned secrets, access ids, long hexadecimal strings, links with
+a password inside) are reported as they are. A bare key-like string, a user name
+or an endpoint means little alone; it is reported when the part that completes it
+stands near by. Hexadecimal strings complete nothing, as most of them are
+checksums and commit ids beside ordinary links.
 """
 
 from __future__ import annotations
@@ -14,15 +16,17 @@ from txnscore.llm.textblocks import free_name
 from txnscore.sources.workspace import ensure_checkpoint_dir
 
 _ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
-#: kind: (pattern, group whose length counts, its least length, role). The first three are the strong ones.
+#: kind: (pattern, group whose length counts, its least length, role). Kinds without a role neither complete others nor need it.
 KINDS = {
     "assign": (r"(?i)(password|passwd|secret|token|api_?key)" + _ASSIGNED + r"([A-Za-z0-9+/_.=-]+)", 2, 6, "secret"),
     "access": (r"AKIA[A-Z0-9]+", 0, 20, "identifier"),
-    "hex": (r"[0-9a-f]{24,}", 0, 24, "secret"),
+    "hex": (r"[0-9a-f]{24,}", 0, 24, ""),
     "user": (r"(?i)\b(user|username|login|account|client_?id)" + _ASSIGNED + r"([A-Za-z0-9@_.-]+)", 2, 3, "identifier"),
-    "key": (r"(?<![A-Za-z0-9/+=_-])[A-Za-z0-9/+]{40}(?![A-Za-z0-9/+=_-])", 0, 40, "secret"),
+    "key": (r"(?<![A-Za-z0-9/+=_-])(?=[a-z0-9/+]*[A-Z])(?=[A-Z0-9/+]*[a-z])[A-Za-z0-9/+]{40}(?![A-Za-z0-9/+=_-])", 0, 40, "secret"),
     "endpoint": (r"""[a-z][a-z0-9+.-]{1,15}://[^\s"'<>]+""", 0, 8, "endpoint"),
+    "url_login": (r"""[a-z][a-z0-9+.-]{1,15}://[^\s"'<>/:@]*:([^\s"'<>/@]+)@""", 1, 1, ""),
 }
+#: The first kinds are counted and digested on their own.
 STRONG = 3
 #: Characters between two parts that belong together, at most.
 SCOPE = 200
@@ -70,7 +74,8 @@ def _linked(found: DataFrame) -> DataFrame:
     width = SCOPE + 1
     roles = [role for *_, role in KINDS.values()]
     some = found.where(F.size("weak") > 0)
-    row = lambda spans: some.select("key", F.explode(spans).alias("s")).select("key", "s", (_value_of(F.col("s.rank"), roles) == "secret").alias("secret"))
+    role = _value_of(F.col("s.rank"), roles)
+    row = lambda spans: some.select("key", F.explode(spans).alias("s")).where(role != "").select("key", "s", (role == "secret").alias("secret"))
     stretches = lambda more: F.explode(F.sequence(F.floor(F.col("s.start") / width) - more, F.floor((F.col("s.end") - 1) / width) + more))
     first, last = F.greatest("s.start", F.col("stretch") * width), F.least("s.end", (F.col("stretch") + 1) * width)
     parts = row(F.concat("strong", "weak")).withColumn("stretch", stretches(0)).groupBy("key", "stretch", "secret").agg(F.min(first).alias("first"), F.max(last).alias("last"))
@@ -84,7 +89,7 @@ def _scan(docs: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(docs.sparkSession)
     text = F.coalesce("text", F.lit(""))
     found = docs.select("doc_id", F.concat_ws(":", F.xxhash64(text), F.length(text), F.crc32(text)).alias("key"), _all_matches(text, range(STRONG)).alias("strong"), _all_matches(text, range(STRONG, len(KINDS))).alias("weak")).checkpoint()
-    return found.join(_linked(found), "key", "left").withColumn("extra", F.coalesce("extra", F.array()))
+    return found.join(_linked(found), "key", "left").withColumn("extra", F.concat(F.coalesce("extra", F.array()), F.filter("weak", lambda s: s["rank"] == list(KINDS).index("url_login"))))
 
 
 def secret_report(docs: DataFrame) -> DataFrame:
