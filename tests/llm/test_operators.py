@@ -10,6 +10,7 @@ import random
 import re
 import time
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,6 +69,30 @@ def test_similar_groups_equal_all_pairs(docs, texts):
     assert sorted(row.doc_id for row in kept.collect()) == sorted(set(group)) and kept.columns == docs.columns
 
 
+def test_similar_groups_of_one_template(spark):
+    """Texts that share most of a template, just below, at and above the similarity."""
+    base, size = prose(9, 104), 5
+    texts = [" ".join(base[:cut] + prose(1000 + i, 104 - cut)) for i, cut in enumerate([88, 90, 92, 93, 94, 95, 96, 98] * 5)]
+    grams = [{tuple(words[i : i + size]) for i in range(len(words) - size + 1)} for words in (t.split() for t in texts)]
+    group = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if 5 * len(grams[a] & grams[b]) >= 4 * len(grams[a] | grams[b]):
+                group = [min(group[a], group[b]) if g in (group[a], group[b]) else g for g in group]
+    assert 2 < len(set(group)) < len(texts)
+    got = ngram_join.similar_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {row.doc_id: row.component_id for row in got.collect()} == dict(enumerate(group))
+
+
+def test_sketches_never_hide_shared_ngrams():
+    draw = np.random.default_rng(1)
+    for n, m, both in [(1, 1, 1), (3, 900, 2), (500, 600, 450), (4000, 70, 60)]:
+        grams = draw.integers(0, 1 << 64, n + m, dtype=np.uint64)
+        assert ngram_join._most_shared(ngram_join._sketch(grams[:n]), ngram_join._sketch(grams[n - both : n - both + m])) >= both
+    crowded = np.arange(2000, dtype=np.uint64)  # all leading bits alike
+    assert ngram_join._most_shared(ngram_join._sketch(crowded), ngram_join._sketch(crowded)) >= 2000
+
+
 def test_leaks_equal_a_scan_for_every_window(spark, docs, texts):
     items = {1: " ".join(texts[1].split()[5:25]), 2: "one", 3: None, 4: "", 5: texts[3].upper()}
     benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")

@@ -5,7 +5,9 @@ one share at least T = ceil(n * similarity) of them, so the inverted lists of
 its T - 1 most frequent n-grams can be skipped: a partner must turn up in one
 of the remaining, short lists. Those are merged by a shuffle on the n-gram;
 the skipped long lists are then only probed, by looking the n-grams of each
-candidate up in the sorted n-grams of its partner.
+candidate up in the sorted n-grams of its partner. Before their texts are
+fetched for that, counts of n-grams by leading hash bits rule out most pairs that
+have too little in common.
 """
 
 from __future__ import annotations
@@ -65,6 +67,23 @@ def _list_lengths(docs: DataFrame, size: int) -> np.ndarray:
     return np.concatenate([np.frombuffer(parts[part], np.int64) for part in sorted(parts)])
 
 
+def _sketch(grams: np.ndarray) -> bytes:
+    """How many n-grams share each value of their leading hash bits, for about as many values as n-grams; 255 stands for any larger count."""
+    bits = max(3, (len(grams) - 1).bit_length() - 1)
+    return np.minimum(np.bincount((grams >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits), 255).astype(np.uint8).tobytes()
+
+
+def _most_shared(a: bytes, b: bytes) -> int:
+    """At least the number of n-grams that two sets have in common, from their sketches."""
+    few, many = sorted((np.frombuffer(s, np.uint8).astype(np.int64) for s in (a, b)), key=len)
+    few[few == 255] = many[many == 255] = 1 << 40
+    return int(np.minimum(few, many.reshape(len(few), -1).sum(axis=1)).sum())
+
+
+def _similar_enough(shared: int, size_a: int, size_b: int, similarity: Fraction) -> bool:
+    return shared > 0 and shared * similarity.denominator >= similarity.numerator * (size_a + size_b - shared)
+
+
 def _index(docs: DataFrame, size: int, similarity: Fraction) -> DataFrame:
     """Per document: its number of n-grams and those of its short lists, rarest first.
 
@@ -76,7 +95,7 @@ def _index(docs: DataFrame, size: int, similarity: Fraction) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[tuple[int, int, int], int] = {}
         for batch in slices(batches, 1):
-            copies, short = [], []
+            copies, short, sketches = [], [], []
             ids, sets = batch.column(0).to_pylist(), ngram_sets(batch.column(1), size)
             for doc, grams in zip(ids, sets, strict=True):
                 first = seen.setdefault((len(grams), int(grams.sum()), int(mix(grams).sum())), doc) if len(grams) and doc is not None else doc
@@ -85,9 +104,22 @@ def _index(docs: DataFrame, size: int, similarity: Fraction) -> DataFrame:
                 keep = len(grams) + 1 + (-len(grams) * similarity.numerator // similarity.denominator)
                 copies.append(None if first == doc else first)
                 short.append(grams[order[:keep]].view(np.int64) if own else None)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(copies, pa.int64()), pa.array(short, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "copy_of", "short"])
+                sketches.append(_sketch(grams) if own else None)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(copies, pa.int64()), pa.array(short, pa.list_(pa.int64())), pa.array(sketches, pa.binary())], ["doc_id", "n_shingles", "copy_of", "short", "sketch"])
+
+    return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, copy_of long, short array<long>, sketch binary")
 
-    return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, copy_of long, short array<long>")
+
+def _possible_pairs(similarity: Fraction) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Keeps the pairs (a, b) whose sketches and sizes allow the similarity."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = zip(*(batch.column(i).to_pylist() for i in range(2, 6)), strict=True)
+            keep = [_similar_enough(_most_shared(sketch_a, sketch_b), n_a, n_b, similarity) for n_a, sketch_a, n_b, sketch_b in rows]
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    return run
 
 
 def _probe(size: int, similarity: Fraction) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -98,7 +130,7 @@ def _probe(size: int, similarity: Fraction) -> Callable[[Iterator[pa.RecordBatch
                 for a, b in zip(ngram_sets(batch.column(2), size), ngram_sets(batch.column(3), size), strict=True):
                     few, many = (a, b) if len(a) < len(b) else (b, a)
                     both = int((many[np.minimum(np.searchsorted(many, few), len(many) - 1)] == few).sum()) if len(few) else 0
-                    linked.append(both * similarity.denominator >= similarity.numerator * (len(a) + len(b) - both) and both > 0)
+                    linked.append(_similar_enough(both, len(a), len(b), similarity))
                 yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
     return run
@@ -140,9 +172,11 @@ def similar_groups(docs: DataFrame, size: int = 5, similarity: Fraction = Fracti
         return rows.where(possible(a, b)).select(F.least(f"{a}.doc", f"{b}.doc").alias("a"), F.greatest(f"{a}.doc", f"{b}.doc").alias("b"))
 
     texts = docs.selectExpr("cast(doc_id as long) doc_id", "text")
+    sketches = index.where("short is not null").select("doc_id", "n_shingles", "sketch")
 
     def links(candidates: DataFrame) -> DataFrame:
-        candidates = candidates.distinct().checkpoint()
+        sketched = candidates.distinct().join(sketches.toDF("a", "n_a", "sketch_a"), "a").join(sketches.toDF("b", "n_b", "sketch_b"), "b")
+        candidates = sketched.select("a", "b", "n_a", "sketch_a", "n_b", "sketch_b").mapInArrow(_possible_pairs(similarity), "a long, b long").distinct().checkpoint()
         asked = candidates.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
         own = join_small(texts, asked, ["doc_id"], "left_semi").repartition("doc_id")  # only these texts are shuffled, once for both ends
         with_texts = candidates.join(own.toDF("a", "text_a"), "a").join(own.toDF("b", "text_b"), "b")
