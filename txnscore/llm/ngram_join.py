@@ -68,8 +68,11 @@ def _list_lengths(docs: DataFrame, size: int) -> np.ndarray:
 
 
 def _sketch(grams: np.ndarray) -> bytes:
-    """How many n-grams share each value of their leading hash bits, for about as many values as n-grams; 255 stands for any larger count."""
-    bits = max(3, (len(grams) - 1).bit_length() - 1)
+    """How many n-grams share each value of their leading hash bits; 255 stands for any larger count.
+
+    There are about as many values as n-grams, but at most 1024, as one long text may be part of very many pairs.
+    """
+    bits = min(10, max(3, (len(grams) - 1).bit_length() - 1))
     return np.minimum(np.bincount((grams >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits), 255).astype(np.uint8).tobytes()
 
 
