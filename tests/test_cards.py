@@ -7,6 +7,7 @@ import random
 import pytest
 
 from tests.oracle import assert_matches
+from txnscore.operators.exposure import exposed_cards
 from txnscore.operators.velocity import card_activity
 from txnscore.plans import cards
 from txnscore.plans import cards_sql as SQL
@@ -20,6 +21,18 @@ def test_velocity_matches_sql(spark, request, which):
     assert_matches(cards.card_velocity_features(spark, base), base, SQL.CARD_VELOCITY_FEATURES)
 
 
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_compromised_merchants_match_sql(spark, request, which):
+    base = request.getfixturevalue(which)
+    assert_matches(cards.compromised_merchants(spark, base), base, SQL.COMPROMISED_MERCHANTS)
+
+
+def test_payments_after_the_first_fraud_expose_nothing(spark):
+    rows = [(1, 10, 1.0, 0), (1, 10, 2.0, 0), (1, 11, 3.0, 1), (1, 12, 4.0, 0), (2, 10, 9.0, None), (2, 12, 1.0, 0), (3, None, 5.0, 1), (3, 12, 5.0, 0), (None, 12, 1.0, 1), (4, 13, None, 1)]
+    got = exposed_cards(spark.createDataFrame(rows, "card_id long, merchant_id long, Time double, Class int")).collect()
+    assert sorted(map(tuple, got)) == [(10, 2, 1, 0.5, 1.0), (12, 1, 0, 0.0, 0.0)]
+
+
 @pytest.fixture(scope="module")
 def payments() -> list[tuple]:
     """Card 1 has a third of all rows; some rows have no card, time or amount."""

@@ -23,6 +23,7 @@ CASES = [
     (PL.lift_by_decile, SQL.LIFT_BY_DECILE),
     (PL.top_scored_transactions, SQL.TOP_SCORED_TRANSACTIONS),
     (PL.run_agreement, SQL.RUN_AGREEMENT),
+    (PL.run_ranking_difference, SQL.RUN_RANKING_DIFFERENCE),
 ]
 
 

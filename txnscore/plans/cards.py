@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnscore.functions.columns import FEATURES, LABEL
+from txnscore.operators.exposure import exposed_cards
 from txnscore.operators.models import score
 from txnscore.operators.profile import distinct_transactions
 from txnscore.operators.ranking import roc_auc_exact
@@ -32,6 +33,11 @@ def card_velocity_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return card_activity(paid_by_card(spark, base_dir, ["Time", "Amount"]))
 
 
+def compromised_merchants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merchants by how many of their cards were hit by fraud after paying there, against the share of all cards."""
+    return exposed_cards(paid_by_card(spark, base_dir, ["merchant_id", "Time", LABEL]))
+
+
 def card_history_train_evaluate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Boosted trees with and without the card's recent activity, tested on cards that were held out whole.
 

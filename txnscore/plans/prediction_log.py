@@ -6,14 +6,18 @@ labels it with the transaction's ``Class``; see ``operators.predictions``.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnscore.functions.columns import LABEL, event_date
+from txnscore.functions.columns import LABEL, event_date, is_finite
 from txnscore.operators import predictions as P
 from txnscore.operators.agreement import run_agreement as agree
+from txnscore.operators.calibration import calibrate, fit_calibrations
 from txnscore.operators.joins import join_small
 from txnscore.operators import ranking as R
+from txnscore.operators.ranking_difference import ranking_difference
 from txnscore.sources.tables import read_table
 from txnscore.sources.versioned import write_new_version
 from txnscore.sources.workspace import dataset_path
@@ -122,6 +126,24 @@ def run_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
     return agree(pairs)
 
 
+def run_ranking_difference(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Both ROC areas of every two runs on the transactions they share, and the standard error of their difference."""
+    return ranking_difference(_pairs(spark, base_dir))
+
+
+def recalibrate_run_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every scored pair with a probability that matches observed fraud rates.
+
+    Each run's calibration is saved, and the log is converted by the saved models, as new scores without labels are.
+    """
+    folder = dataset_path(spark, base_dir, "calibrations", uuid.uuid4().hex)
+    pairs = _pairs(spark, base_dir).where(is_finite("probability")).select("run_id", "txn_id", "probability", LABEL)
+    pairs.write.partitionBy("run_id").parquet(f"{folder}/pairs")
+    pairs = spark.read.schema(f"txn_id bigint, probability double, {LABEL} int, run_id bigint").parquet(f"{folder}/pairs")
+    runs = fit_calibrations(pairs, folder)
+    return calibrate(pairs.select("run_id", "txn_id", "probability"), folder, runs)
+
+
 def run_metrics_json_export(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Writes one JSON object of the four weighted scores per run, under a folder named by run_id.
 

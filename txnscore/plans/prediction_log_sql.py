@@ -221,3 +221,23 @@ GROUP BY 1, 2
 PREDICTION_LOG_COMPACTION = LABELLED_PAIRS + """
 SELECT run_id, txn_id, probability, prediction, scored_at, CAST(n_logged AS BIGINT) AS n_logged FROM pairs
 """
+
+RUN_RANKING_DIFFERENCE = LABELLED_PAIRS + """
+, s AS (SELECT run_id, txn_id, probability AS p, "Class" AS c FROM scored WHERE "Class" IN (0, 1) AND NOT isnan(probability))
+, j AS (SELECT a.run_id AS run_a, b.run_id AS run_b, a.c, a.p AS pa, b.p AS pb
+        FROM s a JOIN s b ON a.txn_id = b.txn_id AND a.run_id < b.run_id)
+, n AS (SELECT *, sum(c) OVER r AS n_pos, sum(1 - c) OVER r AS n_neg,
+               sum(1 - c) OVER a AS neg_a, sum(1 - c) OVER ea AS same_neg_a, sum(c) OVER a AS pos_a, sum(c) OVER ea AS same_pos_a,
+               sum(1 - c) OVER b AS neg_b, sum(1 - c) OVER eb AS same_neg_b, sum(c) OVER b AS pos_b, sum(c) OVER eb AS same_pos_b
+        FROM j WINDOW r AS (PARTITION BY run_a, run_b),
+                      a AS (PARTITION BY run_a, run_b ORDER BY pa), ea AS (PARTITION BY run_a, run_b, pa),
+                      b AS (PARTITION BY run_a, run_b ORDER BY pb), eb AS (PARTITION BY run_a, run_b, pb))
+, w AS (SELECT run_a, run_b, c, n_pos, n_neg,
+               CASE WHEN c = 1 THEN (neg_a - same_neg_a / 2) / nullif(n_neg, 0) ELSE (n_pos - pos_a + same_pos_a / 2) / nullif(n_pos, 0) END AS wa,
+               CASE WHEN c = 1 THEN (neg_b - same_neg_b / 2) / nullif(n_neg, 0) ELSE (n_pos - pos_b + same_pos_b / 2) / nullif(n_pos, 0) END AS wb
+        FROM n)
+SELECT run_a, run_b, CAST(any_value(n_pos) AS BIGINT) AS n_pos, CAST(any_value(n_neg) AS BIGINT) AS n_neg,
+       avg(wa) FILTER (WHERE c = 1) AS auc_a, avg(wb) FILTER (WHERE c = 1) AS auc_b,
+       sqrt(var_samp(wa - wb) FILTER (WHERE c = 1) / any_value(n_pos) + var_samp(wa - wb) FILTER (WHERE c = 0) / any_value(n_neg)) AS std_error
+FROM w GROUP BY run_a, run_b
+"""

@@ -20,6 +20,8 @@ import time
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
+from functools import reduce
+from operator import and_
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
@@ -28,9 +30,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from txnscore.functions.columns import FEATURES, LABEL, SPLIT_SEED, TRAIN_SHARE, count_if, hash_is_train, is_usable, utc_date
+from txnscore.functions.columns import FEATURES, LABEL, SPLIT_SEED, TRAIN_SHARE, count_if, hash_is_train, is_finite, is_usable, utc_date
 from txnscore.operators import models as M
 from txnscore.operators.evaluation import binary_scores
+from txnscore.operators.explanations import explain
 from txnscore.operators.prepare import feature_pipeline, preview
 from txnscore.operators.ranking import roc_auc_exact
 from txnscore.operators.versions import fingerprint, fingerprint_parts, store_fingerprints, total_digest
@@ -488,8 +491,8 @@ def batch_score_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
     model = PipelineModel.load(path)
     run_id = latest_run_for(spark, ws, "gbt", path)
     txns = read_table(spark, base_dir, "card_txns")
-    usable = txns.where(is_usable()).select("txn_id", *FEATURES, LABEL).dropDuplicates(["txn_id"])
-    scored = M.score(model, usable, keep=["txn_id"])
+    # copies of a transaction have equal scores, so they are dropped after scoring, when rows are short
+    scored = M.score(model, txns.where(is_usable()).select("txn_id", *FEATURES), keep=["txn_id"]).dropDuplicates(["txn_id"])
     target = f"{ws.prediction_log}/batch={new_run_id()}"
     (scored.withColumn("run_id", F.lit(run_id).cast("bigint"))
      .withColumn("scored_at", F.current_timestamp())
@@ -497,6 +500,18 @@ def batch_score_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(target).select("txn_id", "probability", "prediction")
 
 
+def explain_flagged_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Why the saved boosted-tree model flags a transaction: each feature's part in its fraud score.
+
+    Only flagged transactions, few of all, are deduplicated and explained.
+    """
+    model = PipelineModel.load(saved_model_path(spark, base_dir, "gbt"))
+    complete = reduce(and_, map(is_finite, FEATURES))
+    scored = M.score(model, read_table(spark, base_dir, "card_txns").where(complete), keep=["txn_id", *FEATURES])
+    flagged = scored.where(F.col("probability") > M.DECISION_THRESHOLD).dropDuplicates(["txn_id"])
+    return explain(flagged, model.stages[-1], FEATURES)
+
+
 def latest_run_for(spark: SparkSession, ws: Workspace, family: str, path: str) -> int | None:
     if not path_exists(spark, ws.ledger):
         return None
