@@ -175,6 +175,23 @@ def test_cutoffs_reject_junk_and_spare_good_texts(spark):
     assert unlabelled.where("kept").count() == 6000  # no cutoff is safe without labels
 
 
+def test_guaranteed_languages_lose_few_good_texts(spark):
+    """Six languages use signs to different degrees; a third of their good texts is labelled, of the seventh language only ten."""
+    draw = random.Random(8)
+    rows = []
+    for lang in range(7):
+        for _ in range(9000 if lang < 6 else 500):
+            signs = draw.expovariate(2.0 / (lang + 1)) if draw.random() < 0.2 else 0
+            rows.append((len(rows), f"l{lang}", " ".join(str(draw.random())[2:7] for _ in range(12)) + " " + "#" * int(signs * 4)))
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string").repartition(8)
+    labels = docs.where("doc_id % 3 = 0 and (lang != 'l6' or doc_id < 54030)").selectExpr("doc_id", "1 as quality")
+    report = quality_rules.quality_report(docs, labels).join(docs.select("doc_id", "lang"), "doc_id").where("not base_failed")
+    found = {r.lang: r for r in report.groupBy("lang").agg(F.avg((~F.col("kept")).cast("int")).alias("lost"), F.every("guaranteed").alias("sure"), F.some("guaranteed").alias("any")).collect()}
+    assert all(r.sure == r.any for r in found.values())
+    assert sum(r.sure for r in found.values()) >= 4 and not found["l6"].sure
+    assert all(r.lost <= quality_rules.FALSE_REJECTIONS for r in found.values() if r.sure)
+
+
 def test_languages_with_few_labels_share_a_cutoff(spark):
     lang = lambda i: ["en", "en", "en", "de", "fr", f"x{i}" if i % 35 else None][i % 6]
     rows = [(i, " ".join(w + "###" * (i % 7 == 0) for w in prose(i, 20)), lang(i)) for i in range(4000)] + [(4000, " ".join(w + "###" for w in prose(1, 20)), "new")]

@@ -6,7 +6,8 @@ their rejections tells whether a cutoff may reject more than the allowed share.
 Cutoffs are tested from the loosest on until one fails, which needs no division of
 the error level among them, and the last that passes is used. Half of the error level
 is for all languages together, the rest is divided among them by their labels.
-Languages with too few labels for a cutoff of their own take the common one.
+Languages with too few labels for a cutoff of their own take the common one, which
+promises nothing for a single language; the report marks them as not guaranteed.
 """
 
 from __future__ import annotations
@@ -121,7 +122,9 @@ def binomial_tail(n: Column, k: Column, rate: float) -> Column:
 
 
 def cutoffs(measured: DataFrame, labels: DataFrame, counts: str = "counts") -> DataFrame:
-    """(lang, limits): for each labelled language the cutoff of every rule, without those where no cutoff is safe.
+    """(lang, limits, guaranteed): for each labelled language the cutoff of every rule, without those where no cutoff is safe.
+
+    A language is guaranteed if its own labels prove each of its cutoffs.
 
     The row with a null lang is for all other languages. A common cutoff is
     loosened for a language until it rejects no more than the allowed share of the
@@ -149,12 +152,13 @@ def cutoffs(measured: DataFrame, labels: DataFrame, counts: str = "counts") -> D
     tried = tried.withColumn("safe", safe).checkpoint()
     shared = tried.where("lang is null and safe").groupBy("rule").agg(F.min("cutoff").alias("common"))
     fits = (F.col("cutoff") >= F.col("common")) & (F.col("rejected") <= F.col("n") * share)
-    best = tried.join(F.broadcast(shared), "rule", "left").groupBy("lang", "rule").agg(F.coalesce(F.min(F.when(F.col("safe"), F.col("cutoff"))), F.min(F.when(fits, F.col("cutoff")))).alias("cutoff"))
-    return best.groupBy("lang").agg(F.map_from_entries(F.collect_list(F.when(F.col("cutoff").isNotNull(), F.struct("rule", "cutoff")))).alias("limits"))
+    best = tried.join(F.broadcast(shared), "rule", "left").groupBy("lang", "rule").agg(F.min(F.when(F.col("safe"), F.col("cutoff"))).alias("own"), F.min(F.when(fits, F.col("cutoff"))).alias("fitting"))
+    cutoff = F.coalesce("own", "fitting")
+    return best.groupBy("lang").agg(F.map_from_entries(F.collect_list(F.when(cutoff.isNotNull(), F.struct("rule", cutoff.alias("cutoff"))))).alias("limits"), F.every(F.col("own").isNotNull() | cutoff.isNull()).alias("guaranteed"))
 
 
-def _judged(docs: DataFrame, limits: DataFrame, counts: str | Column, kept: str) -> DataFrame:
-    """docs with the verdict on their measures. There are as many rows of limits as labelled languages.
+def _judged(docs: DataFrame, limits: DataFrame, counts: str | Column, kept: str, guaranteed: str) -> DataFrame:
+    """docs with the verdict on their measures, and whether their language's cutoffs are proven. There are as many rows of limits as labelled languages.
 
     counts names a column with the measures or computes them. They are then bound inside the verdict: as
     columns of their own, a filter on it would compute them again for every rule.
@@ -169,12 +173,16 @@ def _judged(docs: DataFrame, limits: DataFrame, counts: str | Column, kept: str)
         return passes
 
     others = limits.where("lang is null").agg(F.first("limits").alias(common))
-    joined = docs.join(F.broadcast(limits.where("lang is not null").toDF(lang, limit)), F.coalesce(docs["lang"], F.lit("")) == F.col(lang), "left").join(F.broadcast(others))
-    return joined.withColumn(kept, verdict(counts) if isinstance(counts, str) else _bind(counts, verdict)).drop(lang, limit, common)
+    joined = docs.join(F.broadcast(limits.where("lang is not null").toDF(lang, limit, guaranteed)), F.coalesce(docs["lang"], F.lit("")) == F.col(lang), "left").join(F.broadcast(others))
+    proven = F.coalesce(guaranteed, F.coalesce(F.size(common), F.lit(0)) <= 0)  # without a cutoff there is nothing to prove
+    return joined.withColumn(kept, verdict(counts) if isinstance(counts, str) else _bind(counts, verdict)).withColumn(guaranteed, proven).drop(lang, limit, common)
 
 
 def quality_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Per document its counts, whether it fails the base rules, and whether it is kept.
+    """Per document its counts, whether it fails the base rules, whether it is kept, and whether its language is guaranteed.
+
+    In a guaranteed language the cutoffs reject at most FALSE_REJECTIONS of the good documents that pass the base
+    rules, for all such languages at once with a probability of 1 - ERROR_LEVEL or more.
 
     A null text is empty and fails. Documents of a language with too few labels
     for a safe cutoff are judged by the cutoffs of all languages together, and by the
@@ -182,14 +190,14 @@ def quality_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(docs.sparkSession)
     measured = docs.select("doc_id", "lang", measures(F.col("text")).alias("counts")).checkpoint()
-    judged = _judged(measured, cutoffs(measured, labels), "counts", "kept")
-    return judged.select("doc_id", "counts.n_words", "counts.word_chars", "counts.n_symbols", "counts.n_dup_lines", "counts.n_repeat_words", base_failed("counts").alias("base_failed"), "kept")
+    judged = _judged(measured, cutoffs(measured, labels), "counts", "kept", "guaranteed")
+    return judged.select("doc_id", "counts.n_words", "counts.word_chars", "counts.n_symbols", "counts.n_dup_lines", "counts.n_repeat_words", base_failed("counts").alias("base_failed"), "kept", "guaranteed")
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that `quality_report` keeps, with their columns."""
     ensure_checkpoint_dir(docs.sparkSession)
-    kept = free_name(docs, "kept")
+    kept, guaranteed = free_name(docs, "kept"), free_name(docs, "guaranteed")
     labelled = join_small(docs.select("doc_id", "lang", "text"), labels.where("quality = 1").select("doc_id").distinct(), ["doc_id"], "left_semi")
     limits = cutoffs(labelled.select("doc_id", "lang", measures(F.col("text")).alias("counts")).checkpoint(), labels)
-    return _judged(docs, limits, measures(F.col("text")), kept).where(f"`{kept}`").drop(kept)
+    return _judged(docs, limits, measures(F.col("text")), kept, guaranteed).where(f"`{kept}`").drop(kept, guaranteed)
