@@ -41,7 +41,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = edges.where(a.isNotNull() & b.isNotNull() & (a != b)).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct()
     while True:
         edges = _star(_star(edges, larger=True), larger=False).checkpoint()
-        above = edges.groupBy("high").agg(F.count("*").alias("n"))
-        if above.where("n > 1").isEmpty() and edges.join(above.select(F.col("high").alias("low")), "low", "left_semi").isEmpty():
+        ends = edges.select(F.explode(F.array(F.struct(F.col("high").alias("node"), F.lit(1).alias("hangs")), F.struct(F.col("low").alias("node"), F.lit(0).alias("hangs")))).alias("end"))
+        if ends.groupBy("end.node").agg(F.sum("end.hangs").alias("hangs"), F.count("*").alias("n")).where("hangs > 0 and n > 1").isEmpty():
             break  # every node hangs on one other, which hangs on none
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component")).unionAll(edges.select("low", "low").distinct().toDF("node", "component"))

@@ -193,8 +193,8 @@ def similar_groups(docs: DataFrame, size: int = 5, similarity: Fraction = Fracti
     split = placed.groupBy("gram").agg(F.min("component").alias("c1"), F.max("component").alias("c2")).where("c1 < c2").select("gram")
     placed = placed.join(split, "gram")
     apart = placed.where("leads").select("gram", F.col("e").alias("f"), F.col("component").alias("other")).join(placed, "gram").where("component != other")
-    found = found.unionAll(links(pairs(apart, "e", "f")))
-    groups = connected_components(found).withColumnRenamed("node", "doc_id")
+    # The groups so far are stars already, so that they join to larger ones in few rounds.
+    groups = connected_components(groups.unionAll(links(pairs(apart, "e", "f")))).withColumnRenamed("node", "doc_id")
     return index.select("doc_id", "n_shingles").join(groups, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
