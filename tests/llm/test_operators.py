@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from txnscore.llm import decontamination, mixing, ngram_join, page_text, quality_neighbours, quality_rules, secret_scan, suffix_dedup, token_counts, url_rules
 from txnscore.llm.components import connected_components
+from txnscore.sources.workspace import shared_root
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 ODD = ["", None, " \n\t ", "one", "Ünï cödé  words here", "x" * 3000, "same words " * 400]
@@ -148,6 +149,33 @@ def test_texts_that_share_an_id_are_cut_one_by_one(spark):
     assert kept == sorted([(0, len(first.encode())), (5, 0), (5, len(own.encode())), (7, len(end.encode())), (8, 0), (9, 0), (9, 0)])
 
 
+def test_one_passage_over_several_ranges_keeps_its_first_document(spark):
+    rows = [(i, "passage of fifty bytes that stands in every text ." + "!" * (i % 2)) for i in range(300)]
+    settings = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        got = {row.doc_id: len(row.kept) for row in suffix_dedup.without_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(8)).collect()}
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert got == {i: {0: 50, 1: 1}.get(i, 0) for i in range(300)}
+
+
+def test_steps_between_repeated_passages_store_less_than_the_texts(spark):
+    halves = [" ".join(prose(i, 150)) for i in range(300)]
+    rows = [(i, halves[i] + halves[i * 7 % 300][i % 40 :]) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(2)
+
+    def stored() -> int:
+        return sum(os.path.getsize(os.path.join(folder, name)) for folder, _, names in os.walk(shared_root(spark).removeprefix("file:")) for name in names)
+
+    before = stored()
+    assert suffix_dedup.without_repeats(docs).where("n_removed > 0").count() > 200
+    assert stored() - before < sum(len(text.encode()) for _, text in rows)
+
+
 def test_measures_equal_plain_counts(docs, texts):
     got = {row.doc_id: row.m for row in docs.select("doc_id", quality_rules.measures(F.col("text")).alias("m")).collect()}
     for i, text in enumerate(texts):

@@ -13,6 +13,7 @@ border to the next range.
 from __future__ import annotations
 
 import hashlib
+import uuid
 import zlib
 from collections.abc import Iterator
 
@@ -23,10 +24,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnscore.llm.textblocks import PIECE_BYTES, rolling_hashes, span_hashes, text_bytes
-from txnscore.sources.workspace import ensure_checkpoint_dir
+from txnscore.sources.workspace import shared_path
 
 #: Bytes of a passage, and of the grams that divide a text into stretches.
 PASSAGE, GRAM = 50, 24
+#: A stretch has fewer passages than 1 << SIZE_BITS, as it lies in one piece of a text.
+SIZE_BITS = 24
 
 
 def _pieces(text: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -69,7 +72,11 @@ def _gathered(parts: Iterator[tuple[np.ndarray, ...]], names: list[str]) -> Iter
 
 
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (gram, bytes, doc, pos, size): hashes of the common gram and of all bytes, where the first passage starts, and how many there are."""
+    """Rows (gram, bytes, doc, pos): where the first passage starts, and hashes of the common gram and of all bytes.
+
+    The low bits of gram have the number of passages. That leaves 40 bits to the hash: grams that
+    share them are compared by their bytes like one gram in different surroundings.
+    """
 
     def parts() -> Iterator[tuple[np.ndarray, ...]]:
         for batch in batches:
@@ -79,9 +86,10 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     least = _smallest_grams(piece)
                     first = np.flatnonzero(np.concatenate(([True], least[1:] != least[:-1])))
                     size = np.diff(first, append=len(least))
-                    yield least[first].view(np.int64), span_hashes(piece, first, first + size + PASSAGE - 1).view(np.int64), np.full(len(first), doc, np.int64), first + at + tag, size
+                    gram = (least[first].view(np.int64) >> SIZE_BITS << SIZE_BITS) + size
+                    yield gram, span_hashes(piece, first, first + size + PASSAGE - 1).view(np.int64), np.full(len(first), doc, np.int64), first + at + tag
 
-    return _gathered(parts(), ["gram", "bytes", "doc", "pos", "size"])
+    return _gathered(parts(), ["gram", "bytes", "doc", "pos"])
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,12 +103,13 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not batch.num_rows:
             continue
         gram, content, doc = (batch.column(i).to_numpy() for i in range(3))
+        gram, size = gram >> SIZE_BITS, gram & ((1 << SIZE_BITS) - 1)
         new_gram = np.concatenate(([True], gram[1:] != gram[:-1]))
         new = new_gram | np.concatenate(([True], content[1:] != content[:-1]))
         whole = doc[np.maximum.accumulate(np.where(new, np.arange(len(doc)), 0))] < doc
         group = np.cumsum(new_gram) - 1
         partly = (np.bincount(group, new) > 1)[group] | (group == 0) | (group == group[-1])
-        rows = batch.select(["doc", "pos", "size"]).append_column("whole", pa.array(whole))
+        rows = batch.select(["doc", "pos"]).append_column("size", pa.array(size)).append_column("whole", pa.array(whole))
         yield rows.filter(pa.array(whole | partly))
 
 
@@ -133,41 +142,47 @@ def _covered(length: int, stretches: pa.ListScalar, tag: int, more: int) -> np.n
     return np.cumsum(change)[:-1] > 0
 
 
-def _repeats(ranges: DataFrame) -> DataFrame:
-    """(doc, pos) of the suffixes that follow an equal one of a smaller document; ranges: sorted by key, document and position."""
+def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(doc, pos, border) of the suffixes in a range that follow an equal one of a smaller document.
 
-    def runs(batch: pa.RecordBatch, last: tuple | None) -> tuple[np.ndarray, tuple]:
-        """The smallest document of each row's run of equal keys, and (lead, rest, document) of the last run."""
+    The range is sorted by key, document and position. A run of equal suffixes may have begun in an
+    earlier range, so those of the first run's smallest document come too, with the range's number in
+    border. A last row without a document has in border that number, the keys of the
+    first and last run, and the smallest document of the last.
+    """
+    part, opening, last = TaskContext.get().partitionId(), None, None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
         lead, rest, doc = (batch.column(i).to_numpy() for i in range(3))
         new = np.ones(len(lead), bool)
         new[1:] = (lead[1:] != lead[:-1]) | (rest[1:] != rest[:-1])
         first = doc[np.maximum.accumulate(np.where(new, np.arange(len(doc)), 0))]
         if last and last[:2] == (lead[0], rest[0]):
             first = np.where(np.cumsum(new) == 1, last[2], first)
-        return first, (int(lead[-1]), int(rest[-1]), int(first[-1]))
-
-    def borders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None
-        for batch in batches:
-            if batch.num_rows:
-                _, last = runs(batch, last)
-        if last:
-            yield pa.RecordBatch.from_pylist([dict(zip(("part", "lead", "rest", "doc"), (TaskContext.get().partitionId(), *last), strict=True))])
-
-    # One row per range. A run over several ranges keeps the document of its first.
-    before, carried, ends = {}, None, ranges.mapInArrow(borders, "part long, lead long, rest long, doc long").collect()
-    for part, *end in sorted(map(tuple, ends)):
-        before[part] = carried
-        carried = (*end[:2], carried[2]) if carried and carried[:2] == tuple(end[:2]) else tuple(end)
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = before.get(TaskContext.get().partitionId())
-        for batch in batches:
-            if batch.num_rows:
-                first, last = runs(batch, last)
-                yield batch.select(["doc", "pos"]).filter(pa.array(first < batch.column(2).to_numpy()))
-
-    return ranges.mapInArrow(compare, "doc long, pos long")
+        opening = opening or (int(lead[0]), int(rest[0]))
+        last = int(lead[-1]), int(rest[-1]), int(first[-1])
+        undecided = (lead == opening[0]) & (rest == opening[1]) & (first == doc)
+        for chosen, border in ((first < doc, None), (undecided, [part])):
+            rows = batch.select(["doc", "pos"]).filter(pa.array(chosen))
+            yield rows.append_column("border", pa.array([border] * rows.num_rows, pa.list_(pa.int64())))
+    if last:
+        yield pa.RecordBatch.from_arrays([pa.array([None], pa.int64()), pa.array([None], pa.int64()), pa.array([[part, *opening, *last]], pa.list_(pa.int64()))], ["doc", "pos", "border"])
+
+
+def _across_borders(found: DataFrame) -> DataFrame:
+    """(doc, pos) of the repeated suffixes, from what `_repeated` tells of each range."""
+    before, carried = [], None  # a run over several ranges keeps the document of its first
+    for (border,) in sorted(found.where("doc is null").select("border").collect()):  # one row per range
+        part, opening, last, doc = border[0], border[1:3], border[3:5], border[5]
+        if carried and carried[0] == opening:
+            before.append((part, carried[1]))
+            doc = carried[1] if last == opening else doc
+        carried = last, doc
+    begun = found.sparkSession.createDataFrame(before, "part long, earlier long")
+    late = found.where("doc is not null and border is not null").withColumn("part", F.col("border")[0])
+    late = late.join(F.broadcast(begun), "part").where("earlier < doc")
+    return found.where("border is null").select("doc", "pos").unionAll(late.select("doc", "pos"))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,6 +196,32 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """The rows, written to the shared folder: as compressed columns they take a fraction of a checkpoint's space."""
+    path = shared_path(rows.sparkSession, "passages", uuid.uuid4().hex)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _by_text(rows: DataFrame, name: str) -> DataFrame:
+    return rows.groupBy(F.col("doc").alias("doc_id")).agg(F.collect_list(F.struct("pos", "size")).alias(name))
+
+
+def _repeated_stretches(texts: DataFrame) -> DataFrame:
+    """(doc, pos, size, whole) of the stretches that repeat as a whole or may do so in part."""
+    order = ["gram", "bytes", "doc", "pos"]
+    stretches = texts.mapInArrow(_stretches, "gram long, bytes long, doc long, pos long").repartitionByRange(*order).sortWithinPartitions(*order)
+    return _stored(stretches.mapInArrow(_compared, "doc long, pos long, size long, whole boolean"))
+
+
+def _repeated_suffixes(texts: DataFrame, stretches: DataFrame) -> DataFrame:
+    """(doc, pos) of the repeated passages in the stretches, each compared by itself."""
+    order = ["lead", "rest", "doc", "pos"]
+    chosen = texts.join(_by_text(stretches, "chosen"), "doc_id").select("doc_id", "text", "chosen")
+    ranges = chosen.mapInArrow(_suffixes, "lead long, rest long, doc long, pos long").repartitionByRange(*order).sortWithinPartitions(*order)
+    return _across_borders(_stored(ranges.mapInArrow(_repeated, "doc long, pos long, border array<long>")))
+
+
 def without_repeats(docs: DataFrame) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept) for every row of docs (doc_id, text).
 
@@ -190,14 +231,10 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     are empty. Rows that share an id do not remove each other's passages; rows
     without an id are left whole.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     texts = docs.where("doc_id is not null")
-    order = ["gram", "bytes", "doc", "pos"]
-    stretches = texts.mapInArrow(_stretches, "gram long, bytes long, doc long, pos long, size long").repartitionByRange(*order).sortWithinPartitions(*order)
-    compared = stretches.mapInArrow(_compared, "doc long, pos long, size long, whole boolean").checkpoint()
-    by_text = lambda rows, name: rows.groupBy(F.col("doc").alias("doc_id")).agg(F.collect_list(F.struct("pos", "size")).alias(name))
-    suffixes = texts.join(by_text(compared.where("not whole"), "chosen"), "doc_id").select("doc_id", "text", "chosen").mapInArrow(_suffixes, "lead long, rest long, doc long, pos long")
-    ranges = suffixes.repartitionByRange("lead", "rest", "doc", "pos").sortWithinPartitions("lead", "rest", "doc", "pos").checkpoint()
-    found = by_text(compared.where("whole").select("doc", "pos", "size").unionAll(_repeats(ranges).withColumn("size", F.lit(1).cast("long"))), "found")
+    # Each step keeps only what it stored, so that Spark can drop its shuffle files before the next has made its own.
+    compared = _repeated_stretches(texts)
+    single = _repeated_suffixes(texts, compared.where("not whole"))
+    found = _by_text(compared.where("whole").select("doc", "pos", "size").unionAll(single.withColumn("size", F.lit(1).cast("long"))), "found")
     return docs.join(found, "doc_id", "left").select("doc_id", "text", "found").mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
