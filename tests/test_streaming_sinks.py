@@ -67,6 +67,22 @@ def test_confusion_stream_replaces_rescored_pairs(spark, tmp_path):
         assert got == want
 
 
+def test_confusion_stream_keeps_its_scorings_in_tables(spark, tmp_path):
+    # made-up prediction-log rows: pairs without a run, a missing and an undefined probability, an older row that comes late
+    schema = "run_id bigint, txn_id bigint, probability double, prediction double, scored_at timestamp"
+    t1, t2 = datetime(2026, 3, 5, 1), datetime(2026, 3, 5, 2)
+    waves = [[(None, 1, 0.2, 0.0, t2), (1, 1, None, 0.0, t2)], [(None, 1, 0.9, 1.0, t1), (1, 1, float("nan"), 1.0, t2)], [(None, 1, 0.2, 1.0, t2)]]
+    labels = spark.createDataFrame([(1, 1)], "txn_id bigint, Class int")
+    src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    found = []
+    for rows in waves:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(src)
+        S.confusion_counts_stream(spark, src, spark.read.parquet(src).schema, labels, out, ckpt)
+        found.append({tuple(r) for r in S.current_counts(spark, out).collect()})
+    assert found == [{(None, 1, 0.0, 1), (1, 1, 0.0, 1)}, {(None, 1, 0.0, 1), (1, 1, 1.0, 1)}, {(None, 1, 1.0, 1), (1, 1, 1.0, 1)}]
+    assert not (tmp_path / "ckpt" / "state").exists()  # no entry per pair in the memory of the executors
+
+
 def test_scores_logged_again_change_no_latency(spark, tmp_path):
     # made-up log rows: batch 1 is retried, transaction 9 never landed
     schema = "batch_id bigint, txn_id bigint, scored_at timestamp"

@@ -19,7 +19,6 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from txnscore.functions.columns import FEATURES, LABEL, count_if, event_hour, is_finite, is_usable
 from txnscore.operators import models as M
@@ -154,83 +153,52 @@ def latest_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_batches(spark, out_dir, [max(published_batches(spark, out_dir))]).drop("batch_id")
 
 
-PAIR_CHANGE_SCHEMA = ("run_id long, txn_id long, old_prediction double, new_prediction double, "
-                      "had_old boolean")
-PAIR_STATE_SCHEMA = "scored_at long, probability double, prediction double"
-
-
-def _rank(value):
-    """Sort key of a nullable double: NULL lowest, NaN highest (Spark's ordering)."""
-    if value is None:
-        return (0, 0.0)
-    return (1, float("inf")) if value != value else (1, value)
-
-
-def _latest_scoring(key, frames, state):
-    """Per (run_id, txn_id): keep the latest scoring in state; emit (old, new) prediction when it changes.
-
-    Pandas turns NULL doubles into NaN, so the null flags travel as their own
-    columns and NULL is restored before comparing.
-    """
-    import pandas as pd
-
-    best = tuple(state.get) if state.exists else None
-    old = best
-    for pdf in frames:
-        cols = zip(pdf["ts"], pdf["probability"], pdf["p_null"], pdf["prediction"], pdf["y_null"])
-        for ts, prob, p_null, pred, y_null in cols:
-            cand = (int(ts), None if p_null else float(prob), None if y_null else float(pred))
-            if best is None or (cand[0], _rank(cand[1]), _rank(cand[2])) > (best[0], _rank(best[1]), _rank(best[2])):
-                best = cand
-    if best is not None and best != old:
-        state.update(best)
-        yield pd.DataFrame({"run_id": [key[0]], "txn_id": [key[1]],
-                            "old_prediction": [None if old is None else old[2]],
-                            "new_prediction": [best[2]], "had_old": [old is not None]})
+def _latest_scorings(rows: DataFrame, name: str) -> DataFrame:
+    """Each pair's latest scoring (ties: higher probability, then higher prediction; nulls are lowest)."""
+    return rows.groupBy("pair").agg(F.max("scoring").alias(name))
 
 
 def confusion_counts_stream(spark: SparkSession, source_dir: str, schema: T.StructType, labels: DataFrame,
                             out_dir: str, checkpoint_dir: str, files_per_batch: int = 1) -> None:
     """Keeps each run's confusion counts current as prediction-log rows stream in.
 
-    A stateful operator keyed by (run_id, txn_id) holds each pair's latest
-    scoring (ties: higher probability, then higher prediction) and emits the
-    old and new prediction whenever a row replaces it. Every micro-batch turns
-    those changes into -1/+1 deltas of (run, label, prediction) cells, using
-    the fixed label table (txn_id, Class), and writes the previous counts
-    plus its deltas as the batch's snapshot, so the work per batch grows with
-    the batch, not with the log.
+    Every micro-batch stores the scorings that are newer than those its (run_id, txn_id)
+    pairs had, each with the prediction it replaces. They become -1/+1 deltas of
+    (run, label, prediction) cells, using the fixed label table (txn_id, Class), and the
+    previous counts plus the deltas are the batch's snapshot. Earlier scorings are looked up
+    only for the pairs of the batch, in the stored tables, so no state is held in memory.
     """
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
               .parquet(source_dir))
-    rows = stream.select("run_id", "txn_id", F.unix_micros("scored_at").alias("ts"),
-                         "probability", F.col("probability").isNull().alias("p_null"),
-                         "prediction", F.col("prediction").isNull().alias("y_null"))
-    changes = (rows.groupBy("run_id", "txn_id")
-               .applyInPandasWithState(_latest_scoring, PAIR_CHANGE_SCHEMA, PAIR_STATE_SCHEMA, "append",
-                                       GroupStateTimeout.NoTimeout))
+    rows = stream.select(F.struct("run_id", "txn_id").alias("pair"),  # as a struct, so that a null run_id equals itself
+                         F.struct("scored_at", "probability", "prediction").alias("scoring"))
     root = out_dir.rstrip("/")
+    scorings = f"{root}/scorings"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in published_batches(batch.sparkSession, root):
+        session = batch.sparkSession
+        if batch_id in published_batches(session, root):
             return
-        labelled = batch.join(labels, "txn_id").where(F.col(LABEL).isNotNull())
-
-        def cell(pred, dn):
-            return F.struct(F.col(LABEL).cast("int").alias("label"), pred.alias("prediction"),
-                            F.lit(dn).cast("long").alias("dn"))
-
-        parts = F.array(F.when(F.col("had_old") & F.col("old_prediction").isNotNull(), cell(F.col("old_prediction"), -1)),
-                        F.when(F.col("new_prediction").isNotNull(), cell(F.col("new_prediction"), 1)))
-        deltas = (labelled.select("run_id", F.explode(parts).alias("c")).where(F.col("c").isNotNull())
-                  .select("run_id", "c.label", "c.prediction", F.col("c.dn").alias("n")))
-        prev = _previous_snapshot(batch.sparkSession, root, batch_id)
+        latest, earlier = _latest_scorings(batch, "new"), [b for b in published_batches(session, scorings) if b < batch_id]
+        if earlier:
+            known = read_batches(session, scorings, earlier).select("pair", F.col("new").alias("scoring"))
+            known = _latest_scorings(known.join(latest.select("pair"), "pair", "left_semi"), "old")
+            changed = latest.join(known, "pair", "left").where("old is null or new > old")
+        else:
+            changed = latest.withColumn("old", F.lit(None).cast(latest.schema["new"].dataType))
+        publish_batch(changed, scorings, batch_id)
+        cells = F.array(F.struct(F.col("old.prediction").alias("prediction"), F.lit(-1).cast("long").alias("n")),
+                        F.struct(F.col("new.prediction").alias("prediction"), F.lit(1).cast("long").alias("n")))
+        deltas = (read_batches(session, scorings, [batch_id]).select("pair.*", F.explode(cells).alias("c"))
+                  .where("c.prediction is not null").join(labels.where(F.col(LABEL).isNotNull()), "txn_id")
+                  .select("run_id", F.col(LABEL).cast("int").alias("label"), "c.prediction", "c.n"))
+        prev = _previous_snapshot(session, root, batch_id)
         merged = deltas if prev is None else prev.select("run_id", "label", "prediction", "n").unionByName(deltas)
         counts = (merged.groupBy("run_id", "label", "prediction").agg(F.sum("n").alias("n"))
                   .where(F.col("n") != 0))
         publish_batch(counts, root, batch_id)
 
-    _run(changes.writeStream.outputMode("append").foreachBatch(write), checkpoint_dir)
+    _run(rows.writeStream.outputMode("append").foreachBatch(write), checkpoint_dir)
 
 
 def _previous_snapshot(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
