@@ -6,6 +6,8 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from txnscore.functions.columns import FEATURES, LABEL
+from txnscore.operators import models as M
 from txnscore.sources.versioned import read_batches
 from txnscore.streaming import jobs as S
 
@@ -96,3 +98,30 @@ def test_scores_logged_again_change_no_latency(spark, tmp_path):
         S.score_latency_stream(spark, src, spark.read.parquet(src).schema, out, ckpt)
         found.append({tuple(r) for r in S.score_latency(spark, out, landed).collect()})
     assert found[1] == found[2] == {(1, 3, 1, at[2], -1.0, 1.0, 3.0), (2, 1, 0, at[6], 5.0, 5.0, 5.0)}
+
+
+def test_streams_look_up_earlier_transactions_in_tables(spark, tmp_path):
+    # made-up transactions: copies in one wave and across waves, one without an id, one row landing late
+    schema = f"txn_id bigint, {', '.join(f'{c} double' for c in FEATURES)}, {LABEL} int"
+
+    def txn(txn_id, time, amount, label):
+        return (txn_id, time, *[float(i) for i in range(28)], amount, label)
+
+    waves = [[txn(1, 10.0, 2.0, 1), txn(1, 10.0, 2.0, 1), txn(2, 4000.0, 3.0, 0), txn(None, 20.0, 1.0, 0)],
+             [txn(1, 10.0, 2.0, 1), txn(3, 30.0, float("inf"), None), txn(None, 20.0, 1.0, 0), txn(4, 40.0, 5.0, 0)],
+             [txn(2, 4000.0, 3.0, 0), txn(4, 40.0, 5.0, 0)]]
+    model = str(tmp_path / "model")
+    M.fit_pipeline("dt", spark.createDataFrame(waves[0], schema)).save(model)
+    src, root = str(tmp_path / "src"), str(tmp_path)
+    totals, scored = [], []
+    for rows in waves:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(src)
+        landed = spark.read.parquet(src).schema
+        S.event_hour_totals_stream(spark, src, landed, f"{root}/hours", f"{root}/hours-ckpt")
+        S.score_stream(spark, src, landed, model, 7, f"{root}/scores", f"{root}/scores-ckpt")
+        totals.append([tuple(r)[1:] for r in S.latest_snapshot(spark, f"{root}/hours").orderBy("event_hour").collect()])
+        scored.append(sorted((r.batch_id, r.txn_id or 0) for r in S.score_log(spark, f"{root}/scores").collect()))
+    assert totals == [[(2, 1, 0, 3.0), (1, 0, 0, 3.0)], [(4, 1, 1, 8.0), (1, 0, 0, 3.0)], [(4, 1, 1, 8.0), (1, 0, 0, 3.0)]]
+    assert scored[0] == [(0, 0), (0, 1), (0, 2)] and scored[1] == scored[2] == [*scored[0], (1, 4)]
+    for name in ("hours", "scores"):
+        assert not (tmp_path / f"{name}-ckpt" / "state").exists()  # no entry per transaction in the memory of the executors

@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -74,23 +74,38 @@ def ingested_rows(spark: SparkSession, out_dir: str) -> DataFrame:
     return C.typed_rows(read_batches(spark, out_dir).where(F.col("outcome") == "accepted"))
 
 
+def _txn() -> Column:
+    return F.struct("txn_id").alias("txn")  # as a struct, so that a null txn_id equals itself
+
+
+def _first_arrivals(batch: DataFrame, seen: str, batch_id: int) -> DataFrame:
+    """One row per ``txn`` of the micro-batch that no earlier batch stored below ``seen`` has.
+
+    The earlier ones are looked up in the stored tables, so no state is held in memory.
+    """
+    session = batch.sparkSession
+    fresh, earlier = batch.dropDuplicates(["txn"]), [b for b in published_batches(session, seen) if b < batch_id]
+    return fresh.join(read_batches(session, seen, earlier).select(_txn()), "txn", "left_anti") if earlier else fresh
+
+
 def score_stream(spark: SparkSession, source_dir: str, schema: T.StructType, model_path: str, run_id: int | None,
                  out_dir: str, checkpoint_dir: str, files_per_batch: int = 1) -> None:
     """Scores usable transactions as they land with a saved pipeline model and appends them to a prediction log.
 
-    Copies are dropped with streaming deduplication on txn_id (its state lives in the
-    checkpoint). Every micro-batch logs run_id, txn_id, score and time once.
+    Transactions that the log has from earlier micro-batches are not scored again. Every
+    micro-batch logs run_id, txn_id, score and time once.
     """
     model = PipelineModel.load(model_path)
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
               .parquet(source_dir))
-    usable = stream.where(is_usable()).select("txn_id", *FEATURES, LABEL).dropDuplicates(["txn_id"])
-    scored = M.score(model, usable, keep=["txn_id"])
+    usable = stream.where(is_usable()).select(_txn(), *FEATURES)
 
-    def build(batch: DataFrame) -> DataFrame:
-        return batch.select(F.lit(run_id).cast("bigint").alias("run_id"), "*", F.current_timestamp().alias("scored_at"))
+    def write(batch: DataFrame, batch_id: int) -> None:
+        scored = M.score(model, _first_arrivals(batch, out_dir, batch_id), keep=["txn.txn_id"])
+        publish_batch(scored.select(F.lit(run_id).cast("bigint").alias("run_id"), "*", F.current_timestamp().alias("scored_at")),
+                      out_dir, batch_id)
 
-    _run(scored.writeStream.outputMode("append").foreachBatch(_batch_writer(out_dir, build)), checkpoint_dir)
+    _run(usable.writeStream.outputMode("append").foreachBatch(write), checkpoint_dir)
 
 
 def score_log(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -131,21 +146,32 @@ def event_hour_totals_stream(spark: SparkSession, source_dir: str, schema: T.Str
                              checkpoint_dir: str, files_per_batch: int = 1) -> None:
     """Keeps per-event-hour totals current; late rows count in their hour, copies of a txn_id once.
 
-    The aggregation state holds one row per event hour; the deduplication
-    state holds the txn_ids seen. Every batch writes the complete current
-    table as its own snapshot.
+    Every micro-batch stores the transactions that no earlier one had. The previous totals
+    plus theirs are the batch's snapshot, the complete current table.
     """
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
               .parquet(source_dir))
-    fin_amount = F.when(is_finite("Amount"), F.col("Amount"))
-    totals = (stream.dropDuplicates(["txn_id"])
-              .groupBy(event_hour("Time").alias("event_hour"))
-              .agg(F.count(F.lit(1)).alias("n_txn"),
-                   F.count(F.when(F.col(LABEL) == 1, 1)).alias("n_fraud"),
-                   F.count(F.when(F.col(LABEL).isNull(), 1)).alias("n_unlabeled"),
-                   F.sum(fin_amount).alias("total_amount")))
-    _run(totals.writeStream.outputMode("complete").foreachBatch(_batch_writer(out_dir, lambda b: b)),
-         checkpoint_dir)
+    rows = stream.select(_txn(), event_hour("Time").alias("event_hour"), LABEL, F.when(is_finite("Amount"), F.col("Amount")).alias("amount"))
+    root = out_dir.rstrip("/")
+    counted = f"{root}/counted"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        if batch_id in published_batches(session, root):
+            return
+        publish_batch(_first_arrivals(batch, counted, batch_id).select("txn.txn_id", "event_hour", LABEL, "amount"), counted, batch_id)
+        totals = (read_batches(session, counted, [batch_id]).groupBy("event_hour")
+                  .agg(F.count(F.lit(1)).alias("n_txn"),
+                       F.count(F.when(F.col(LABEL) == 1, 1)).alias("n_fraud"),
+                       F.count(F.when(F.col(LABEL).isNull(), 1)).alias("n_unlabeled"),
+                       F.sum("amount").alias("total_amount")))
+        prev = _previous_snapshot(session, root, batch_id)
+        if prev is not None:
+            totals = (prev.select(*totals.columns).unionByName(totals).groupBy("event_hour")
+                      .agg(*[F.sum(c).alias(c) for c in totals.columns[1:]]))
+        publish_batch(totals, root, batch_id)
+
+    _run(rows.writeStream.outputMode("append").foreachBatch(write), checkpoint_dir)
 
 
 def latest_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
