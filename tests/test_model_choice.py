@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from txnscore.functions.columns import LABEL, hash_is_train, is_usable
@@ -24,6 +25,17 @@ def test_tuning_chooses_one_model_and_records_it(spark, sf0001):
     assert PipelineModel.load(run.model_path).stages[-1].getMaxDepth() == best[0].depth
 
 
+def test_trials_share_assembled_vectors(spark, sf0001, monkeypatch):
+    assembled, transform = [], VectorAssembler.transform
+    monkeypatch.setattr(VectorAssembler, "transform", lambda self, *args: assembled.append(1) or transform(self, *args))
+    rows = model_choice.gbt_tune_and_select(spark, sf0001).collect()
+    assert len(rows) == 4 and len(assembled) <= 4  # for the trials, the last fit, its scores and its test
+
+
+def test_large_fits_do_not_run_all_at_once():
+    assert [model_choice.fits_at_once(n) for n in (0, 1000, 5_000_000, 9_500_000, 50_000_000)] == [4, 4, 4, 2, 1]
+
+
 def test_balanced_weights_give_both_classes_half(spark):
     rows = spark.createDataFrame([(int(i < 5),) for i in range(100)], f"{LABEL} int").withColumn("w", model_choice.balanced_weight({0: 95, 1: 5}))
     assert {r[LABEL]: round(r.w, 9) for r in rows.groupBy(LABEL).agg(F.sum("w").alias("w")).collect()} == {0: 50.0, 1: 50.0}
