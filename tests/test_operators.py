@@ -8,7 +8,7 @@ import random
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from txnscore.functions.columns import FEATURES
+from txnscore.functions.columns import FEATURES, all_finite, is_finite
 from txnscore.operators import profile as PF
 from txnscore.operators import ranking as R
 from txnscore.operators.artifacts import manifest, metadata_catalog
@@ -323,3 +323,10 @@ def test_small_join_is_the_same_with_and_without_broadcast(spark):
         assert ("BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()) == bool(limit)
         results.append(sorted(map(tuple, joined.collect())))
     assert results[0] == results[1] and len(results[0]) == 500
+
+
+def test_all_finite_equals_is_finite_of_every_column(spark):
+    values = [None, float("nan"), float("inf"), float("-inf"), -0.0, 0.0, 1.7e308, -1.7e308, 5e-324]
+    rows = spark.createDataFrame([(a, b) for a in values for b in values], "a double, b double")
+    got = rows.select(all_finite(["a", "b"]).alias("all"), (is_finite("a") & is_finite("b")).alias("each")).collect()
+    assert [r["all"] for r in got] == [r["each"] for r in got] and sum(r["all"] for r in got) == 25

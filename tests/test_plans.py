@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
-from txnscore.plans import feed, prediction_log, runs, transactions
+from txnscore.functions.columns import FEATURES, LABEL
+from txnscore.plans import feed, prediction_log, runs, training, transactions
 
 PLAIN_JOBS = [
     prediction_log.prediction_log_coverage, prediction_log.run_confusion_counts,
@@ -47,3 +51,12 @@ def test_scans_are_pruned(spark, sf0001):
 def test_random_split_reads_one_column_once(spark, sf0001):
     plan = _plan(transactions.random_split_membership(spark, sf0001))
     assert plan.count("FileScan") == 1 and "ReadSchema: struct<txn_id:bigint>" in plan and "Sort" not in plan
+
+
+def test_training_rows_run_as_compiled_code(spark, tmp_path, capsys):
+    """The JVM interprets methods of over 8000 bytes, which makes every pass over the training rows slow."""
+    path = str(tmp_path / "txns")
+    spark.range(10).select(F.col("id").alias("txn_id"), *[F.rand(1).alias(c) for c in FEATURES], F.lit(1).alias(LABEL)).write.parquet(path)
+    training.prepare(spark, spark.read.parquet(path), None).where("is_train").explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000

@@ -93,15 +93,17 @@ def score_stream(spark: SparkSession, source_dir: str, schema: T.StructType, mod
     """Scores usable transactions as they land with a saved pipeline model and appends them to a prediction log.
 
     Transactions that the log has from earlier micro-batches are not scored again. Every
-    micro-batch logs run_id, txn_id, score and time once.
+    micro-batch logs run_id, txn_id, score and time once. The features are packed into one vector
+    before copies are dropped, as rows of 30 columns take longer to shuffle.
     """
-    model = PipelineModel.load(model_path)
+    *preparing, classifier = PipelineModel.load(model_path).stages
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
               .parquet(source_dir))
     usable = stream.where(is_usable()).select(_txn(), *FEATURES)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        scored = M.score(model, _first_arrivals(batch, out_dir, batch_id), keep=["txn.txn_id"])
+        vectors = PipelineModel(preparing).transform(batch).select("txn", classifier.getFeaturesCol())
+        scored = M.score(classifier, _first_arrivals(vectors, out_dir, batch_id), keep=["txn.txn_id"])
         publish_batch(scored.select(F.lit(run_id).cast("bigint").alias("run_id"), "*", F.current_timestamp().alias("scored_at")),
                       out_dir, batch_id)
 
